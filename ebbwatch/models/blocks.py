@@ -21,7 +21,7 @@ MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 2_000_000
 
 # The most partial results that one task, or the application itself, adds up for one sum.
-FAN_IN = 64
+FAN_IN = 32
 
 
 def partitions_for(n_rows: int, cores: int) -> int:

@@ -1,41 +1,51 @@
 """Gradient-boosted trees under log loss, with leaf penalties, a leaf limit and native nulls.
 
-Spark ML's booster has none of those three, and spends several jobs per tree of one model. Here one
-pass over the rows serves every model and training set at once, and finishes a tree for each.
+Spark ML's booster has none of those three, and spends several jobs on each tree of one model. Here
+a pass over the rows serves many models and training sets, and finishes a few trees for each.
 
-It can do so because consecutive trees overlap: while one tree gets its last level, the next gets
-its last but one, and so on. Upper splits are thus chosen from gradients that are a few trees old.
-Leaf values never are: each is the exact Newton step from the model made of all earlier trees.
+It can do so because consecutive trees overlap: while one gets its last level, later ones get their
+upper levels. Splits are thus chosen from gradients that are some trees old. Leaf values are set
+last and strictly in order, each as a Newton step that accounts for all earlier trees: exactly for
+those of earlier passes, and to second order for those finished in the same pass.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import accumulate, combinations, takewhile
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
+from ebbwatch.models.binning import BinnedRows
 from ebbwatch.models.ensemble import TreeEnsemble
 from ebbwatch.models.growing import (
-    BinnedRows,
     at_leaves,
     best_splits,
     grown,
     histogram,
+    leaf_numbers,
     leaves_of,
     new_tree,
     packed_amounts,
 )
 from ebbwatch.operators.weighting import ClassWeights
+from ebbwatch.session import concurrently
 
 # Gradients are whole multiples of the largest class weight over this number.
 _RESOLUTION = 2.0**22
 _MIN_CURVATURE = 1e-3
 
-# Finished trees are added to the rows' cached log odds every few passes, and every few of those
-# updates are checkpointed, so that a lost executor costs only a short replay.
-_PASSES_PER_UPDATE = 6
-_UPDATES_PER_CHECKPOINT = 8
+# Gradients change fastest at first, so the trees per pass go up by one only after this many trees.
+_RAMP_TREES = 10
+
+# Finished trees are added to the rows' cached log odds once this many have gathered, and every few
+# of those updates are checkpointed, so that a lost executor costs only a short replay.
+_TREES_PER_UPDATE = 12
+_UPDATES_PER_CHECKPOINT = 6
 
 
 @dataclass(frozen=True)
@@ -43,8 +53,8 @@ class BoostSettings:
     """How to boost.
 
     A `leaver_weight` of None balances the classes. `feature_share` is drawn anew for each tree.
-    Without `overlap` a tree starts only when the one before it is finished, which takes up to
-    `max_depth` times as many passes.
+    `overlap` is how many trees a pass may start while others are unfinished. At 0 this is the
+    textbook algorithm, which takes `max_depth` + 1 passes per tree.
     """
 
     rounds: int
@@ -57,21 +67,29 @@ class BoostSettings:
     l2: float = 1.0
     leaver_weight: float | None = None
     seed: int = 42
-    overlap: bool = True
+    overlap: int = 4
 
     def __post_init__(self) -> None:
         if min(self.rounds, self.max_depth, self.max_leaves, self.min_leaf_rows) < 1:
             raise ValueError("rounds, max_depth, max_leaves and min_leaf_rows must be at least 1")
-        if not 0 < self.feature_share <= 1 or self.rate <= 0 or min(self.l1, self.l2) < 0:
-            raise ValueError("need 0 < feature_share <= 1, a positive rate and penalties from 0")
+        if not 0 < self.feature_share <= 1 or self.rate <= 0 or min(self.l1, self.l2, self.overlap) < 0:
+            raise ValueError("need 0 < feature_share <= 1, a positive rate, and l1, l2 and overlap from 0")
+
+
+class _Draft(NamedTuple):
+    """A tree without leaf values yet, and the features it may test."""
+
+    features: np.ndarray
+    tree: np.ndarray
+    is_grown: bool = False
 
 
 @dataclass(frozen=True)
 class _Fit:
     """What a task needs to know about one model on one training set.
 
-    `growing` holds (features, tree) for the unfinished trees, oldest first. `recent` holds the
-    finished trees that the cached log odds do not include yet.
+    `drafts` are the unfinished trees, oldest first. `recent` are the finished trees that the cached
+    log odds do not include yet.
     """
 
     settings: BoostSettings
@@ -79,59 +97,88 @@ class _Fit:
     prior: float
     n_features: int
     n_started: int = 0
-    growing: tuple = ()
-    recent: tuple = ()
+    drafts: tuple[_Draft, ...] = ()
+    recent: tuple[np.ndarray, ...] = ()
 
-    def with_next_tree(self) -> "_Fit":
+    def with_new_drafts(self) -> "_Fit":
+        """Start the trees that are due."""
         settings = self.settings
-        if self.n_started == settings.rounds or (self.growing and not settings.overlap):
-            return self
-        order = np.random.default_rng([settings.seed, self.n_started]).permutation(self.n_features)
-        features = np.sort(order[: max(1, round(settings.feature_share * self.n_features))])
-        growing = (*self.growing, (features, new_tree()))
-        return replace(self, n_started=self.n_started + 1, growing=growing)
-
-    def measure(self, bins: np.ndarray, left: np.ndarray, cached: np.ndarray | float) -> np.ndarray:
-        """The gradient histograms of the growing trees on one block, leaves end to end."""
+        n_due = min(settings.overlap, 1 + self.n_started // _RAMP_TREES) or int(not self.drafts)
+        numbers = range(self.n_started, min(self.n_started + n_due, settings.rounds))
+        n_tried = max(1, round(settings.feature_share * self.n_features))
+        orders = [np.random.default_rng([settings.seed, no]).permutation(self.n_features) for no in numbers]
+        started = [_Draft(np.sort(order[:n_tried]), new_tree()) for order in orders]
+        return replace(self, n_started=numbers.stop, drafts=(*self.drafts, *started))
+
+    def measure(self, bins: np.ndarray, left: np.ndarray, cached: np.ndarray | float) -> dict:
+        """One block's sums: histograms for the growing trees, and leaf sums for the finishing ones."""
         log_odds = self.prior + _add_trees(cached, self.recent, bins)
         probability = 0.5 + 0.5 * np.tanh(log_odds / 2)
-        weight = np.where(left, self.weights[1], self.weights[0]) * (_RESOLUTION / max(self.weights))
+        weight = np.where(left, self.weights[1], self.weights[0]) / self._unit
         gradient = np.rint(weight * (probability - left))
-        amounts = packed_amounts(gradient, np.rint(weight * probability * (1 - probability)))
-        parts = [histogram(tree, bins, features, amounts) for features, tree in self.growing]
-        return np.concatenate(parts, axis=1)
-
-    def advance(self, sums: np.ndarray) -> tuple[tuple, np.ndarray | None]:
-        """Grow each tree by a level. Returns those still growing, and the oldest if it is done."""
-        settings, unit = self.settings, max(self.weights) / _RESOLUTION
-
-        def pull(amounts: np.ndarray) -> np.ndarray:
-            gradient = amounts[1] * unit
-            return np.clip(gradient, -settings.l1, settings.l1) - gradient
-
-        def curvature(amounts: np.ndarray) -> np.ndarray:
-            return amounts[2] * unit + max(settings.l2, _MIN_CURVATURE)
-
-        def quality(amounts: np.ndarray) -> np.ndarray:
-            return pull(amounts) ** 2 / curvature(amounts)
-
-        def leaf_value(amounts: np.ndarray) -> np.ndarray:
-            return settings.rate * pull(amounts) / curvature(amounts)
-
-        ends = np.cumsum([len(leaves_of(tree)) for _, tree in self.growing])
-        growing = []
-        for (features, tree), own in zip(self.growing, np.split(sums, ends[:-1], axis=1)):
-            splits = best_splits(own, features, quality, settings.min_leaf_rows)
-            larger = grown(tree, splits, leaf_value, settings.max_depth, settings.max_leaves)
-            growing.append((features, larger))
-
-        before, oldest = self.growing[0][1], growing[0][1]
-        is_full = (
-            oldest["depth"].max() == settings.max_depth or len(leaves_of(oldest)) == settings.max_leaves
-        )
-        if is_full or len(oldest) == len(before):
-            return tuple(growing[1:]), oldest
-        return tuple(growing), None
+        curvature = np.rint(weight * probability * (1 - probability))
+
+        sums = {}
+        amounts = packed_amounts(gradient, curvature)
+        if growing := [draft for draft in self.drafts if not draft.is_grown]:
+            parts = [histogram(draft.tree, bins, draft.features, amounts) for draft in growing]
+            sums["histograms"] = np.concatenate(parts, axis=1)
+        reached = [(leaf_numbers(tree, bins), len(leaves_of(tree))) for tree in self._finishing]
+        for no, (leaf, n_leaves) in enumerate(reached):
+            sums[no] = np.stack([np.bincount(leaf, amount, n_leaves) for amount in (gradient, curvature)])
+        for earlier, later in combinations(range(len(reached)), 2):
+            (column, n_columns), (row, n_rows) = reached[earlier], reached[later]
+            shared = np.bincount(row * n_columns + column, curvature, n_rows * n_columns)
+            sums[earlier, later] = shared.reshape(n_rows, n_columns)
+        return {name: values.astype(np.int64, copy=False) for name, values in sums.items()}
+
+    def advance(self, sums: dict) -> tuple[list[np.ndarray], list[tuple]]:
+        """From the sums over all rows: the trees now finished, and the remaining drafts."""
+        finished = self._with_leaf_values(sums)
+        drafts = self._deepened(sums["histograms"]) if "histograms" in sums else self.drafts
+        return finished, [tuple(draft) for draft in drafts[len(finished) :]]
+
+    @property
+    def _unit(self) -> float:
+        return max(self.weights) / _RESOLUTION
+
+    @property
+    def _finishing(self) -> list[np.ndarray]:
+        ready = takewhile(lambda draft: draft.is_grown, self.drafts[: max(1, self.settings.overlap)])
+        return [draft.tree for draft in ready]
+
+    def _newton(self, gradient: np.ndarray, curvature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The penalised Newton step for summed amounts, and twice the loss that it saves."""
+        l1, l2 = self.settings.l1, max(self.settings.l2, _MIN_CURVATURE)
+        gradient = gradient * self._unit
+        pull = np.clip(gradient, -l1, l1) - gradient
+        step = pull / (curvature * self._unit + l2)
+        return step, step * pull
+
+    def _with_leaf_values(self, sums: dict) -> list[np.ndarray]:
+        """Trees finishing in one pass move each other's gradients through the curvature they share."""
+        trees, values = [tree.copy() for tree in self._finishing], []
+        for no, tree in enumerate(trees):
+            gradient, curvature = sums[no]
+            moved = sum((sums[earlier, no] * value).sum(axis=1) for earlier, value in enumerate(values))
+            values.append(self.settings.rate * self._newton(gradient + moved, curvature)[0])
+            tree["value"][leaves_of(tree)] = values[-1]
+        return trees
+
+    def _deepened(self, histograms: np.ndarray) -> list[_Draft]:
+        settings = self.settings
+        max_depth, max_leaves = settings.max_depth, settings.max_leaves
+        splits = best_splits(histograms, lambda sums: self._newton(*sums[1:])[1], settings.min_leaf_rows)
+        sizes = [0 if draft.is_grown else len(leaves_of(draft.tree)) for draft in self.drafts]
+        drafts = []
+        for draft, size, end in zip(self.drafts, sizes, accumulate(sizes)):
+            if not draft.is_grown:
+                own = splits.of_leaves(slice(end - size, end))
+                tree, _ = grown(draft.tree, own, draft.features, max_leaves)
+                is_full = tree["depth"].max() == max_depth or len(leaves_of(tree)) == max_leaves
+                draft = _Draft(draft.features, tree, bool(is_full) or len(tree) == len(draft.tree))
+            drafts.append(draft)
+        return drafts
 
 
 class _LogOdds:
@@ -172,35 +219,17 @@ class _LogOdds:
 
 
 def boost(binned: BinnedRows, models: Sequence[BoostSettings]) -> dict[int, list[TreeEnsemble]]:
-    """Fit every model on every training set. The ensembles score log odds of leaving."""
-    fits = {
-        (set_no, model_no): _new_fit(settings, *counts, len(binned.features))
-        for set_no, counts in binned.class_counts.items()
-        for model_no, settings in enumerate(models)
-    }
-    priors = {key: fit.prior for key, fit in fits.items()}
-    finished = {key: [] for key in fits}
-    log_odds, n_passes = _LogOdds(binned.blocks), 0
-    try:
-        while fits:
-            if n_passes and n_passes % _PASSES_PER_UPDATE == 0:
-                log_odds.add({key: fit.recent for key, fit in fits.items()})
-                fits = {key: replace(fit, recent=()) for key, fit in fits.items()}
-            for key, (growing, tree) in _run_pass(binned, log_odds.blocks, fits).items():
-                done = () if tree is None else (tree,)
-                finished[key] += done
-                fit = replace(fits[key], growing=growing, recent=fits[key].recent + done)
-                fits[key] = fit.with_next_tree()
-            fits = {key: fit for key, fit in fits.items() if fit.growing}
-            log_odds.release_superseded()
-            n_passes += 1
-    finally:
-        log_odds.release()
+    """Fit every model on every training set. The ensembles score log odds of leaving.
 
-    for key, trees in finished.items():
-        trees[0]["value"] += priors[key]
+    If the rows alone cannot occupy all cores, the models are trained in several groups at once.
+    """
+    cores = binned.spark.sparkContext.defaultParallelism
+    n_groups = min(len(models), math.ceil(cores / binned.blocks.getNumPartitions()))
+    numbered = list(enumerate(models))
+    groups = [partial(_boost_group, binned, dict(numbered[no::n_groups])) for no in range(n_groups)]
+    trees = {key: own for group in concurrently(binned.spark, groups) for key, own in group.items()}
     return {
-        set_no: [binned.to_ensemble(set_no, finished[set_no, no]) for no in range(len(models))]
+        set_no: [binned.to_ensemble(set_no, trees[set_no, model_no]) for model_no, _ in numbered]
         for set_no in binned.class_counts
     }
 
@@ -213,6 +242,34 @@ def fit_boosted(
         return boost(binned, models)[0]
 
 
+def _boost_group(binned: BinnedRows, models: dict[int, BoostSettings]) -> dict[tuple[int, int], list]:
+    """The trees of each (training set, model), with the prior folded into the first."""
+    fits = {
+        (set_no, model_no): _new_fit(settings, *counts, len(binned.features))
+        for set_no, counts in binned.class_counts.items()
+        for model_no, settings in models.items()
+    }
+    priors = {key: fit.prior for key, fit in fits.items()}
+    trees = {key: [] for key in fits}
+    log_odds = _LogOdds(binned.blocks)
+    try:
+        while fits:
+            if any(len(fit.recent) >= _TREES_PER_UPDATE for fit in fits.values()):
+                log_odds.add({key: fit.recent for key, fit in fits.items()})
+                fits = {key: replace(fit, recent=()) for key, fit in fits.items()}
+            for key, (finished, drafts) in _run_pass(binned, log_odds.blocks, fits).items():
+                trees[key] += finished
+                drafts, recent = tuple(map(_Draft._make, drafts)), (*fits[key].recent, *finished)
+                fits[key] = replace(fits[key], drafts=drafts, recent=recent).with_new_drafts()
+            fits = {key: fit for key, fit in fits.items() if fit.drafts}
+            log_odds.release_superseded()
+    finally:
+        log_odds.release()
+    for key, prior in priors.items():
+        trees[key][0]["value"] += prior
+    return trees
+
+
 def _new_fit(settings: BoostSettings, n_rows: int, n_leavers: int, n_features: int) -> _Fit:
     if settings.leaver_weight is None:
         weights = ClassWeights.balanced(n_rows, n_leavers)
@@ -220,7 +277,7 @@ def _new_fit(settings: BoostSettings, n_rows: int, n_leavers: int, n_features: i
         weights = ClassWeights(leaver=settings.leaver_weight)
     # Half a row stands in for an absent class, to keep the log odds finite.
     odds = weights.leaver * max(n_leavers, 0.5) / (weights.stayer * max(n_rows - n_leavers, 0.5))
-    return _Fit(settings, tuple(weights), float(np.log(odds)), n_features).with_next_tree()
+    return _Fit(settings, tuple(weights), math.log(odds), n_features).with_new_drafts()
 
 
 def _run_pass(binned: BinnedRows, blocks: RDD, fits: dict[tuple[int, int], _Fit]) -> dict:

@@ -1,124 +1,36 @@
-"""Growing many trees at once, a level per pass, over binned rows that stay on the executors.
+"""The arithmetic of growing a tree by one level, from histograms of binned rows.
 
-In a pass every partition sums a few amounts per tree leaf, feature and bin. Spark adds those
-histograms up, and the totals decide the next splits. All amounts are integers, so the totals, and
+While a tree grows, its thresholds are bin numbers. All summed amounts are integers, so totals, and
 with them the trees, do not depend on row order, partitioning or task retries.
 """
 
-import math
-from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ebbwatch.models.blocks import BLOCK_ROWS, FAN_IN, numpy_blocks, partitions_for
-from ebbwatch.models.ensemble import LEAF, NODE, TreeEnsemble
-from ebbwatch.operators.distributions import value_counts
-from ebbwatch.operators.ordering import running_totals
-from ebbwatch.operators.reshaping import stack_columns
-from ebbwatch.schema import KEY, LABEL
+from ebbwatch.models.binning import WIDTH
+from ebbwatch.models.blocks import BLOCK_ROWS
+from ebbwatch.models.ensemble import LEAF, NODE
 
-# Bin 0 holds the nulls, and the values fill up to MAX_BINS more.
-MAX_BINS = 32
-WIDTH = MAX_BINS + 1
-
-_SET = "_training_set"
 _COUNT_BITS = BLOCK_ROWS.bit_length()
 _ROUNDING_NOISE = 1e-11
 
 
-@dataclass(frozen=True)
-class BinnedRows:
-    """One or more training sets with each feature reduced to the number of its quantile bin.
-
-    An element of `blocks` is (set number, features-by-rows bin numbers, labels, hashed keys). Each
-    set lies in `n_shards` partitions of its own. As a context manager, it frees the cached blocks.
-    """
-
-    blocks: RDD
-    features: Sequence[str]
-    edges: dict[int, np.ndarray]
-    class_counts: dict[int, tuple[int, int]]
-    n_shards: int
-
-    @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        features: Sequence[str],
-        sets: str | None = None,
-        n_shards: int | None = None,
-    ) -> "BinnedRows":
-        """Bin the rows. The column `sets` numbers separate training sets from 0; else there is one."""
-        rows = rows.select((F.col(sets) if sets else F.lit(0)).alias(_SET), KEY, LABEL, *features)
-        counted = rows.groupBy(_SET).agg(F.count("*"), F.sum(LABEL)).collect()
-        if not counted:
-            raise ValueError("there are no rows to train on")
-        class_counts = {number: (n_rows, n_leavers) for number, n_rows, n_leavers in counted}
-        edges = _bin_edges(rows, features, class_counts)
-
-        n_sets, largest = max(class_counts) + 1, max(class_counts.values())[0]
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        n_shards = n_shards or partitions_for(largest, cores // n_sets)
-        shard = F.col(_SET) * n_shards + F.pmod(F.xxhash64(KEY), F.lit(n_shards))
-        placed = rows.repartitionById(n_sets * n_shards, shard.cast("int"))
-
-        def to_bins(block: np.ndarray) -> tuple:
-            number, labels, hashes, values = int(block[0, 0]), block[1], block[2], block[3:]
-            bins = 1 + np.stack([np.searchsorted(*pair) for pair in zip(edges[number], values)])
-            bins[np.isnan(values)] = 0
-            return number, bins.astype(np.uint8), labels == 1, hashes.astype(np.uint64)
-
-        # 53 bits of the hash survive the trip as a double.
-        hashed = placed.withColumn(KEY, F.shiftrightunsigned(F.xxhash64(KEY), 11))
-        blocks = numpy_blocks(hashed, [_SET, LABEL, KEY, *features]).map(to_bins)
-        blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        return cls(blocks, features, edges, class_counts, n_shards)
-
-    def __enter__(self) -> "BinnedRows":
-        return self
-
-    def __exit__(self, *exception: object) -> None:
-        self.blocks.unpersist()
-
-    def reduce(self, histograms: RDD, decide: Callable, n_keys: int) -> dict:
-        """Add up (key, histogram) pairs and return `decide(key, total)` for each key.
-
-        A key belongs to one training set. Its partial sums are merged FAN_IN at a time, and the
-        decision is taken where the total arises, so only the decisions travel back.
-        """
-        partials, n_parts = histograms.mapPartitions(_sum_by_key), self.n_shards
-        if 1 < n_parts <= FAN_IN // n_keys:
-            return {key: decide(key, total) for key, total in _sum_by_key(partials.collect())}
-        while n_parts > 1:
-            n_parts = math.ceil(n_parts / FAN_IN)
-            partials = _merged(partials, n_parts, min(n_keys * n_parts, partials.getNumPartitions()))
-        return dict(partials.map(lambda pair: (pair[0], decide(*pair))).collect())
-
-    def to_ensemble(self, set_no: int, trees: Iterable[np.ndarray]) -> TreeEnsemble:
-        """Finished trees, with the bin numbers in their thresholds turned back into values."""
-        finished = [tree.copy() for tree in trees]
-        for tree in finished:
-            splits = tree["feature"] != LEAF
-            bins = tree["threshold"][splits].astype(int)
-            tree["threshold"][splits] = self.edges[set_no][tree["feature"][splits], bins - 1]
-        return TreeEnsemble(self.features, finished)
-
-
 class Splits(NamedTuple):
     """The best split of each leaf. `left` and `total` hold the amounts on its left and in all."""
 
     gain: np.ndarray
-    feature: np.ndarray
+    feature_slot: np.ndarray
     last_left_bin: np.ndarray
     null_left: np.ndarray
     left: np.ndarray
     total: np.ndarray
 
+    def of_leaves(self, which: slice | np.ndarray) -> "Splits":
+        """The splits of some of the leaves."""
+        return Splits(*[field[..., which] for field in self])
+
 
 def new_tree() -> np.ndarray:
     """A tree that is a single leaf."""
@@ -129,25 +41,32 @@ def new_tree() -> np.ndarray:
 
 def leaves_of(tree: np.ndarray) -> np.ndarray:
     """The positions of a tree's leaves."""
-    return np.flatnonzero(tree["feature"] == LEAF)
+    return (tree["feature"] == LEAF).nonzero()[0]
 
 
 def at_leaves(tree: np.ndarray, bins: np.ndarray, per_node: np.ndarray) -> np.ndarray:
     """For each binned row, the entry of `per_node` for the leaf that the row reaches."""
     n_rows = bins.shape[1]
+    if len(tree) == 1:
+        return np.full(n_rows, per_node[0])
     goes_left = np.arange(WIDTH) <= tree["threshold"][:, None]
     goes_left[:, 0] = tree["null_left"]
-    onward = np.where(goes_left, tree["left"][:, None], tree["right"][:, None]).ravel()
-    onward = onward.astype(np.intp) * WIDTH
-    start = np.repeat(np.maximum(tree["feature"], 0).astype(np.intp) * n_rows, WIDTH)
+    # A row's place is its node times WIDTH, so adding its bin gives its cell in the `onward` table.
+    onward = np.where(goes_left, tree["left"][:, None], tree["right"][:, None]).ravel() * np.intp(WIDTH)
+    start = (np.maximum(tree["feature"], 0) * np.intp(n_rows)).repeat(WIDTH)
     cells, rows = bins.ravel(), np.arange(n_rows)
     at = onward.take(bins[tree["feature"][0]])
     for _ in range(1, tree["depth"].max()):
         at = onward.take(at + cells.take(start.take(at) + rows))
-    return np.repeat(per_node, WIDTH).take(at)
+    return per_node.repeat(WIDTH).take(at)
 
 
-def packed_amounts(signed: np.ndarray, unsigned: np.ndarray | float = 0.0) -> np.ndarray:
+def leaf_numbers(tree: np.ndarray, bins: np.ndarray, spacing: int = 1) -> np.ndarray:
+    """Which leaf each row reaches, counting only leaves, times `spacing`."""
+    return at_leaves(tree, bins, ((tree["feature"] == LEAF).cumsum() - 1) * spacing)
+
+
+def packed_amounts(signed: np.ndarray, unsigned: np.ndarray | float) -> np.ndarray:
     """A row count and two whole amounts per row in one complex number, to be summed in one go.
 
     A block's sums stay exact while `unsigned` is below 2^22 and `signed` within 2^37.
@@ -155,126 +74,81 @@ def packed_amounts(signed: np.ndarray, unsigned: np.ndarray | float = 0.0) -> np
     return signed + 1j * (unsigned * 2.0**_COUNT_BITS + 1)
 
 
-def histogram(
-    tree: np.ndarray, bins: np.ndarray, features: Sequence[int], amounts: np.ndarray
-) -> np.ndarray:
+def histogram(tree: np.ndarray, bins: np.ndarray, features: Sequence[int], amounts: np.ndarray) -> np.ndarray:
     """Sums indexed by amount (rows, signed, unsigned), leaf, feature and bin."""
-    is_leaf = tree["feature"] == LEAF
-    first_cell = at_leaves(tree, bins, (np.cumsum(is_leaf) - 1) * WIDTH)
-    sums = np.zeros((len(features), is_leaf.sum() * WIDTH), complex)
-    for cells, feature in zip(sums, features):
+    first_cell, n_leaves = leaf_numbers(tree, bins, WIDTH), (len(tree) + 1) // 2
+    packed = np.zeros((len(features), n_leaves * WIDTH), complex)
+    for cells, feature in zip(packed, features):
         np.add.at(cells, first_cell + bins[feature], amounts)
-    sums = sums.reshape(len(features), -1, WIDTH).swapaxes(0, 1)
-    shared = sums.imag.astype(np.int64)
-    return np.stack([shared & (2**_COUNT_BITS - 1), sums.real.astype(np.int64), shared >> _COUNT_BITS])
+    packed = packed.reshape(len(features), n_leaves, WIDTH).swapaxes(0, 1)
+    sums = np.empty((3, *packed.shape), np.int64)
+    sums[1], sums[2] = packed.real, packed.imag
+    sums[0] = sums[2] & (2**_COUNT_BITS - 1)
+    sums[2] >>= _COUNT_BITS
+    return sums
 
 
 def best_splits(
     sums: np.ndarray,
-    features: np.ndarray,
     quality: Callable[[np.ndarray], np.ndarray],
     min_leaf_rows: int,
     tried: np.ndarray | bool = True,
 ) -> Splits:
-    """For each leaf, the split that raises the summed `quality` of its rows the most.
+    """For each leaf of a histogram, the split that raises the summed `quality` of its rows the most.
 
     A split follows an occupied bin; `tried` can narrow those down by leaf, feature and bin. Nulls
     are tried on both sides, and where there are none they will follow the majority.
     """
+    n_amounts, n_leaves, n_features, _ = sums.shape
     running = sums.cumsum(axis=-1)
-    total = running[:, :, 0, -1]
-    cells = np.flatnonzero((sums[0] > 0) & (np.arange(WIDTH) > 0) & tried)
-    with_nulls = running.reshape(len(sums), -1).take(cells, axis=1)
-    nulls = sums[..., 0].reshape(len(sums), -1).take(cells // WIDTH, axis=1)
-    left = np.stack([with_nulls - nulls, with_nulls], axis=1)
-    right = total.take(cells // (len(features) * WIDTH), axis=1)[:, None] - left
+    total, nulls = running[:, :, 0, -1], sums[..., 0]
+    candidates = (sums[0] > 0) & (np.arange(WIDTH) > 0) & tried
 
     after = np.full((sums[0].size, 2), -np.inf)
-    large_enough = np.minimum(left[0], right[0]) >= min_leaf_rows
-    after[cells] = np.where(large_enough, quality(left) + quality(right), -np.inf).T
-    after = after.reshape(total.shape[1], -1)
-
-    leaves, before = np.arange(len(after)), quality(total)
-    slot, place, side = np.unravel_index(after.argmax(axis=1), (len(features), WIDTH, 2))
-    own_nulls = sums[:, leaves, slot, 0]
-    chosen = running[:, leaves, slot, place] - own_nulls * (1 - side)
+    for null_left, allowed in enumerate([candidates & (nulls[0] > 0)[..., None], candidates]):
+        cells = np.flatnonzero(allowed)
+        left = running.reshape(n_amounts, -1).take(cells, axis=1)
+        if not null_left:
+            left -= nulls.reshape(n_amounts, -1).take(cells // WIDTH, axis=1)
+        right = total.take(cells // (n_features * WIDTH), axis=1) - left
+        large_enough = np.minimum(left[0], right[0]) >= min_leaf_rows
+        after[cells, null_left] = np.where(large_enough, quality(left) + quality(right), -np.inf)
+
+    after, leaves, before = after.reshape(n_leaves, -1), np.arange(n_leaves), quality(total)
+    best = after.argmax(axis=1)
+    slot, place, null_left = np.unravel_index(best, (n_features, WIDTH, 2))
+    own_nulls = nulls[:, leaves, slot]
+    left = running[:, leaves, slot, place] - own_nulls * (1 - null_left)
     return Splits(
-        gain=after.max(axis=1) - before - _ROUNDING_NOISE * np.abs(before),
-        feature=features[slot],
+        gain=after[leaves, best] - before - _ROUNDING_NOISE * np.abs(before),
+        feature_slot=slot,
         last_left_bin=place,
-        null_left=np.where(own_nulls[0] > 0, side == 1, 2 * chosen[0] >= total[0]),
-        left=chosen,
+        null_left=np.where(own_nulls[0] > 0, null_left == 1, 2 * left[0] >= total[0]),
+        left=left,
         total=total,
     )
 
 
 def grown(
-    tree: np.ndarray,
-    splits: Splits,
-    leaf_value: Callable[[np.ndarray], np.ndarray],
-    max_depth: int,
-    max_leaves: int,
-) -> np.ndarray:
-    """The tree after its gainful splits, best first while leaves remain, with fresh leaf values."""
+    tree: np.ndarray, splits: Splits, features: np.ndarray, max_leaves: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The tree after its gainful splits, best first while leaves remain, and the new nodes' amounts."""
     leaves = leaves_of(tree)
-    gainful = np.flatnonzero((splits.gain > 0) & (tree["depth"][leaves] < max_depth))
-    taken = gainful[np.argsort(-splits.gain[gainful], kind="stable")][: max_leaves - len(leaves)]
-    parents = leaves[taken]
-    lefts = len(tree) + np.arange(len(taken))
-    rights = lefts + len(taken)
+    n_taken = min(np.count_nonzero(splits.gain > 0), max_leaves - len(leaves))
+    order = np.argsort(-splits.gain, kind="stable")[:n_taken]
+    taken, parents = splits.of_leaves(order), leaves[order]
+    amounts = np.concatenate([taken.left, taken.total - taken.left], axis=1)
+    places = len(tree) + np.arange(2 * n_taken)
 
-    result = np.zeros(len(tree) + 2 * len(taken), NODE)
+    result = np.zeros(len(tree) + 2 * n_taken, NODE)
     result[: len(tree)] = tree
+    result["cover"][leaves] = splits.total[0]
+    result["feature"][parents] = features[taken.feature_slot]
+    result["threshold"][parents] = taken.last_left_bin
+    result["null_left"][parents] = taken.null_left
+    result["left"][parents], result["right"][parents] = places[:n_taken], places[n_taken:]
     children = result[len(tree) :]
-    children["feature"] = LEAF
-    children["left"] = children["right"] = np.arange(len(tree), len(result))
-    children["depth"] = np.tile(tree["depth"][parents] + 1, 2)
-    result["feature"][parents] = splits.feature[taken]
-    result["threshold"][parents] = splits.last_left_bin[taken]
-    result["null_left"][parents] = splits.null_left[taken]
-    result["left"][parents], result["right"][parents] = lefts, rights
-
-    measured = np.concatenate([leaves, lefts, rights])
-    on_left = splits.left[:, taken]
-    amounts = np.concatenate([splits.total, on_left, splits.total[:, taken] - on_left], axis=1)
-    result["cover"][measured], result["value"][measured] = amounts[0], leaf_value(amounts)
-    return result
-
-
-def _bin_edges(
-    rows: DataFrame, features: Sequence[str], sets: Iterable[int]
-) -> dict[int, np.ndarray]:
-    """Per set, a features-by-bins table of upper edges at exact quantiles.
-
-    A feature with few values gets a bin for each. The last bin is open at the top.
-    """
-    series = [_SET, "column_name"]
-    counts = value_counts(stack_columns(rows, features, [_SET]), series)
-    ranked = running_totals(counts, ["value"], {"n": F.col("n"), "values": F.lit(1)}, series)
-    ends_bin = f"({MAX_BINS} * (n_before + n)) div n_total > ({MAX_BINS} * n_before) div n_total"
-    inner = ranked.where(f"n_before + n < n_total and (values_total <= {MAX_BINS} or {ends_bin})")
-
-    found = {(number, feature): [] for number in sets for feature in features}
-    for number, feature, value in inner.select(*series, "value").collect():
-        found[number, feature].append(value)
-    edges = {number: np.full((len(features), MAX_BINS), np.finfo(float).max) for number in sets}
-    for (number, feature), values in found.items():
-        edges[number][features.index(feature), : len(values)] = sorted(values)
-    return edges
-
-
-def _sum_by_key(pairs: Iterable[tuple[Hashable, np.ndarray]]) -> Iterator:
-    totals = {}
-    for key, sums in pairs:
-        totals[key] = totals[key] + sums if key in totals else sums
-    return iter(totals.items())
-
-
-def _merged(partials: RDD, n_parts: int, n_partitions: int) -> RDD:
-    """Shuffle partial sums into at most `n_parts` per key."""
-
-    def address(index: int, pairs: Iterable) -> Iterator:
-        return (((key, index % n_parts), sums) for key, sums in pairs)
-
-    merged = partials.mapPartitionsWithIndex(address).reduceByKey(np.add, n_partitions)
-    return merged.map(lambda pair: (pair[0][0], pair[1]))
+    children["feature"], children["cover"] = LEAF, amounts[0]
+    children["left"] = children["right"] = places
+    children["depth"] = np.concatenate(2 * [tree["depth"][parents] + 1])
+    return result, amounts

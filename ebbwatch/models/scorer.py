@@ -35,6 +35,11 @@ class ChurnScorer:
         ensemble = TreeEnsemble.from_table(nodes)
         return cls(FeatureBuilder.fit(snapshot), ensemble)
 
+    @staticmethod
+    def is_saved_in(store: ResultStore) -> bool:
+        """Whether a store holds a completely saved scorer."""
+        return "manifest" in store.names() and store.has("manifest")
+
     @classmethod
     def load(cls, store: ResultStore, version: int | None = None) -> "ChurnScorer":
         """Restore a saved scorer, by default the newest. The training rows are not needed."""

@@ -5,9 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.arithmetic import ratio_or_zero
+from ebbwatch.functions.arithmetic import quoted, ratio_or_zero
 from ebbwatch.functions.metrics import confusion_cells, measure, measures, predict_above
 from ebbwatch.operators.ordering import running_totals
+from ebbwatch.operators.reshaping import with_all_keys
 from ebbwatch.schema import DECISION_THRESHOLD, KEY, LABEL
 from ebbwatch.sources.scratch import materialize
 
@@ -18,8 +19,9 @@ SWEEP_PERCENTS = (40, 45, 50, 55, 60)
 
 def with_outcomes(scores: DataFrame, customers: DataFrame, filled: Sequence[str] = ()) -> DataFrame:
     """Logged scores of known customers, keeping the rows where the `filled` columns are."""
-    known = scores.dropna(subset=list(filled)) if filled else scores
-    return known.join(customers, KEY)
+    for column in filled:
+        scores = scores.where(F.col(column).isNotNull())
+    return scores.join(customers, KEY)
 
 
 def stack_scores(rows: DataFrame, scores: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
@@ -158,6 +160,50 @@ def all_thresholds(rows: DataFrame, score: str, goal: float = QUALITY_GOAL) -> D
     )
 
 
+def campaign_gains(rows: DataFrame, score: str, percents: Sequence[int] = range(5, 101, 5)) -> DataFrame:
+    """How many leavers are reached by contacting the top percents of customers by score.
+
+    Tied customers are contacted together, so a campaign takes the lowest score that keeps it within
+    its budget. `lift` is the churn rate among those contacted over the overall rate.
+    """
+    reach = outcomes_by_score(rows, score).selectExpr(
+        f"{quoted(score)} as score",
+        "leavers_total - leavers_before as reached",
+        "leavers_total - leavers_before + stayers_total - stayers_before as contacted",
+        "leavers_total",
+        "leavers_total + stayers_total as n_total",
+    )
+    gains = (
+        reach.withColumn("budget_pct", F.explode(F.lit(list(percents))))
+        .where("100 * contacted <= budget_pct * n_total")
+        .groupBy("budget_pct")
+        .agg(
+            F.min("score").alias("lowest_score"),
+            F.max("contacted").alias("n_contacted"),
+            F.max("reached").alias("n_leavers_reached"),
+            F.expr("try_divide(max(reached), max(leavers_total))").alias("leaver_share"),
+            F.expr("max(contacted) / max(n_total)").alias("contacted_share"),
+        )
+        .withColumn("lift", F.col("leaver_share") / F.col("contacted_share"))
+        .drop("contacted_share")
+    )
+    return with_all_keys(gains, "budget_pct", percents, zeros=["n_contacted", "n_leavers_reached"])
+
+
+def calibration(rows: DataFrame, score: str, by: Sequence[str] = (), n_bands: int = 10) -> DataFrame:
+    """The mean probability beside the real churn rate, in equally wide bands of probability."""
+    band = F.least(F.floor(F.col(score) * n_bands), F.lit(n_bands - 1)).cast("int")
+    return (
+        rows.where(F.col(score).isNotNull())
+        .groupBy(*by, band.alias("band"))
+        .agg(
+            F.count("*").alias("n"),
+            F.avg(score).alias("mean_probability"),
+            F.avg(LABEL).alias("churn_rate"),
+        )
+    )
+
+
 def segment_quality(
     rows: DataFrame, segments: Sequence[str], score: str, threshold: float
 ) -> DataFrame:

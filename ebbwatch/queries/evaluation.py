@@ -59,6 +59,22 @@ def score_spread_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return Distribution.of(values, ["model", LABEL]).box_plots(slack=1e-9)
 
 
+def score_violins_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density curves of each logged model's probabilities for stayers and for leavers."""
+    values = _probabilities_by_model(spark, data_dir).withColumnRenamed("probability", "value")
+    return Distribution.of(values, ["model", LABEL]).violins()
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far class weighting has moved each logged model's probabilities from real churn rates."""
+    return evaluation.calibration(_probabilities_by_model(spark, data_dir), "probability", ["model"])
+
+
+def retention_campaign_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leavers that a campaign reaches by contacting the top 5%, 10% and so on by score."""
+    return evaluation.campaign_gains(scored_customers(spark, data_dir), SCORE_IN_USE)
+
+
 def score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike the logged models' probabilities are, pair by pair."""
     return ensembles.variant_correlations(read_table(spark, data_dir, "past_scores"))

@@ -86,6 +86,28 @@ from (select *, {PRECISION}, {RECALL}, {F1} from counts)
 
 SCORE_SPREAD_BY_CLASS = box_plots(_BY_MODEL, "model, exited", slack=1e-9)
 
+SCORE_VIOLINS_BY_CLASS = f"""
+select * exclude (bandwidth) from {exact_densities(_BY_MODEL, "model, exited", 100, 2)}
+"""
+
+SCORE_CALIBRATION = f"""
+select model, least(floor(value * 10), 9)::int band, count(*) n, avg(value) mean_probability,
+    avg(exited) churn_rate
+from {_BY_MODEL} where value is not null group by 1, 2
+"""
+
+RETENTION_CAMPAIGN_GAINS = f"""
+with placed as (
+    select exited, p_partial, count(*) over (order by p_partial desc) place, count(*) over () n
+    from {SCORED}),
+    budgets as (select *, unnest(range(5, 101, 5))::int budget_pct from placed)
+select budget_pct, min(p_partial) filter (contacted) lowest_score, count(*) filter (contacted) n_contacted,
+    count(*) filter (contacted and exited = 1) n_leavers_reached,
+    sum(exited) filter (contacted) / nullif(sum(exited), 0) leaver_share,
+    avg(exited) filter (contacted) / nullif(avg(exited), 0) lift
+from (select *, 100 * place <= budget_pct * n contacted from budgets) group by 1
+"""
+
 _PAIRS = " union all ".join(
     f"""
     select '{a}' model_a, '{b}' model_b, count(p_{a} + p_{b}) n_pairs,

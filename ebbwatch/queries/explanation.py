@@ -1,12 +1,16 @@
-"""Why the deployed model scores customers as it does."""
+"""Why a model scores customers as it does."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.models import attribution
+from ebbwatch.models.linear import fit_logistic
+from ebbwatch.operators.features import TrainingSet
+from ebbwatch.operators.imputation import column_means
+from ebbwatch.operators.reshaping import stack_columns
 from ebbwatch.operators.splitting import row_at
 from ebbwatch.queries.inputs import customers, deployed_scorer, new_customers
-from ebbwatch.schema import KEY, LIST_THRESHOLD
+from ebbwatch.schema import KEY, LIST_THRESHOLD, MODEL_FEATURES
 from ebbwatch.sources.tables import spread
 
 
@@ -39,3 +43,14 @@ def high_churn_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     likely = scorer.score(spread(new_customers(spark, data_dir))).where(F.col("probability") > LIST_THRESHOLD)
     reasons = attribution.strongest_reasons(likely, scorer.ensemble, [KEY, "probability"])
     return reasons.select(KEY, "reason_no", "feature", "feature_value", "contribution", "probability")
+
+
+def linear_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each new customer's log odds under the logistic baseline, as a base plus one term per feature."""
+    training = TrainingSet.of(customers(spark, data_dir))
+    rows = training.standardised()
+    model = fit_logistic(rows, MODEL_FEATURES, training.class_weights)
+    means = column_means(rows, MODEL_FEATURES)
+    terms = {**model.contributions(means), attribution.BASE: F.lit(model.margin_at(means))}
+    explained = training.standardised(new_customers(spark, data_dir)).withColumns(terms)
+    return stack_columns(explained, list(terms), [KEY], name="feature", value="contribution")

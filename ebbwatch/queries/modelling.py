@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +18,10 @@ from ebbwatch.models.linear import fit_linear_svm, fit_logistic
 from ebbwatch.models.naive_bayes import NaiveBayes
 from ebbwatch.models.neighbours import APPROXIMATE_REACH, NEIGHBOUR_COUNTS, NeighbourIndex, vote
 from ebbwatch.models.selection import select_by_logistic, select_by_tree
+from ebbwatch.models.spark_ml import ChurnClassifier, leaving_probability
 from ebbwatch.operators.features import FeatureBuilder, TrainingSet
 from ebbwatch.operators.reshaping import stack_columns
+from ebbwatch.operators.weighting import ClassWeights
 from ebbwatch.plans.final_model import RECALL_SETTINGS
 from ebbwatch.plans.spot_check import FAST_BOOSTING, SLOW_BOOSTING
 from ebbwatch.queries.inputs import customers, new_customers
@@ -128,6 +131,15 @@ def boosted_trees_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def auto_encoded_classifier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New customers scored by a Spark ML random forest on automatically encoded features."""
+    train = customers(spark, data_dir)
+    weights = ClassWeights.balanced(*train.agg(F.count("*"), F.sum(LABEL)).first())
+    forest = RandomForestClassifier(numTrees=21, maxDepth=6, impurity="entropy", weightCol="weight", seed=42)
+    model = ChurnClassifier(forest).fit(train.withColumn("weight", weights.column()))
+    return _scores(model.transform(new_customers(spark, data_dir)), leaving_probability())
+
+
 def gaussian_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """New customers' log odds under Gaussian naive Bayes."""
     model, rows = _naive_bayes(spark, data_dir)

@@ -1,6 +1,7 @@
 """Comparing a Spark result with what DuckDB computes from the same Parquet files."""
 
 import math
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -45,7 +46,7 @@ def _kind(data_type: pa.DataType) -> str:
 
 
 def _curve(row: dict) -> tuple:
-    return tuple(value for value in row.values() if isinstance(value, str))
+    return tuple(row[column] for column in takewhile(lambda column: column != "point_no", row))
 
 
 def _sorted_rows(table: pa.Table) -> list[dict]:
