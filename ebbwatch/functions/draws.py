@@ -20,6 +20,12 @@ def uniform_draw(key: str, seed: str | int) -> Column:
     return F.conv(F.substring(shuffle_key(key, seed), 1, 8), 16, 10).cast("bigint") / 2.0**32
 
 
+def draw_below(key: str, seed: str | int, share: float) -> Column:
+    """Whether the uniform draw is below a share. Comparing hex digits saves converting them."""
+    limit = math.ceil(share * 2**32)
+    return F.lit(True) if limit >= 2**32 else shuffle_key(key, seed) < f"{limit:08x}"
+
+
 def normal_draw(key: str, seed: str | int) -> Column:
     """A standard normal draw, by the Box-Muller transform of two uniform draws."""
     radius = F.sqrt(-2 * F.log(1 - uniform_draw(key, f"{seed}|radius")))

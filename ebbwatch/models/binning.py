@@ -7,24 +7,27 @@ up, and the totals decide the next level of every tree that is being grown.
 import math
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.models.blocks import FAN_IN, numpy_blocks, partitions_for
+from ebbwatch.functions.vectors import feature_array
+from ebbwatch.models.blocks import BLOCK_ROWS, FAN_IN, numpy_blocks, partitions_for
 from ebbwatch.models.ensemble import LEAF, TreeEnsemble
-from ebbwatch.operators.distributions import value_counts
-from ebbwatch.operators.ordering import running_totals
-from ebbwatch.operators.reshaping import stack_columns
+from ebbwatch.operators.quantiles import summarise_values
 from ebbwatch.schema import KEY, LABEL
-from ebbwatch.sources.scratch import materialize
 
 # Bin 0 holds the nulls, and the values fill up to MAX_BINS more.
 MAX_BINS = 32
 WIDTH = MAX_BINS + 1
 
+# A bin's edge may miss its quantile by this share of the rows.
+_EDGE_TOLERANCE = 0.5 / MAX_BINS
+
+_SHARDS_PER_INPUT = 16
 _SET = "_training_set"
 
 
@@ -49,28 +52,19 @@ class BinnedRows:
     ) -> "BinnedRows":
         """Bin the rows. The column `sets` numbers separate training sets from 0; else there is one."""
         spark = rows.sparkSession
-        rows = rows.select((F.col(sets) if sets else F.lit(0)).alias(_SET), KEY, LABEL, *features)
-        counted = rows.groupBy(_SET).agg(F.count("*"), F.sum(LABEL)).collect()
-        if not counted:
-            raise ValueError("there are no rows to train on")
-        class_counts = {number: (n_rows, n_leavers) for number, n_rows, n_leavers in counted}
-
+        # 53 bits of the key's hash survive the trip to the tasks as a double.
+        hashed_key = F.shiftrightunsigned(F.xxhash64(KEY), 11).alias(KEY)
+        rows = rows.select((F.col(sets) if sets else F.lit(0)).alias(_SET), LABEL, hashed_key, *features)
+        class_counts, edges = _counts_and_edges(rows, features)
         n_sets, largest = max(class_counts) + 1, max(class_counts.values())[0]
         n_shards = n_shards or partitions_for(largest, spark.sparkContext.defaultParallelism // n_sets)
-        shard = F.col(_SET) * n_shards + F.pmod(F.xxhash64(KEY), F.lit(n_shards))
-        placed = materialize(rows.repartitionById(n_sets * n_shards, shard.cast("int")))
-        edges = _bin_edges(placed, features, class_counts)
-
-        def to_bins(block: np.ndarray) -> tuple:
-            number, labels, hashes, values = int(block[0, 0]), block[1], block[2], block[3:]
-            bins = 1 + np.stack([np.searchsorted(*pair) for pair in zip(edges[number], values)])
-            bins[np.isnan(values)] = 0
-            return number, bins.astype(np.uint8), labels == 1, hashes.astype(np.uint64)
-
-        # 53 bits of the hash survive the trip as a double.
-        hashed = placed.withColumn(KEY, F.shiftrightunsigned(F.xxhash64(KEY), 11))
-        blocks = numpy_blocks(hashed, [_SET, LABEL, KEY, *features]).map(to_bins)
-        blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        blocks = (
+            numpy_blocks(rows, rows.columns)
+            .mapPartitionsWithIndex(partial(_binned_pieces, edges=edges, n_shards=n_shards))
+            .partitionBy(n_sets * n_shards, int)
+            .mapPartitions(partial(_joined_pieces, n_shards=n_shards))
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
         return cls(spark, blocks, features, edges, class_counts, n_shards)
 
     def __enter__(self) -> "BinnedRows":
@@ -103,24 +97,53 @@ class BinnedRows:
         return TreeEnsemble(self.features, finished)
 
 
-def _bin_edges(rows: DataFrame, features: Sequence[str], sets: Iterable[int]) -> dict[int, np.ndarray]:
-    """Per set, a features-by-bins table of upper edges at exact quantiles.
+def _counts_and_edges(rows: DataFrame, features: Sequence[str]) -> tuple[dict, dict]:
+    """Per set: its rows and leavers, and a features-by-bins table of upper edges.
 
     A feature with few values gets a bin for each. The last bin is open at the top.
     """
-    series = [_SET, "column_name"]
-    counts = value_counts(stack_columns(rows, features, [_SET]), series)
-    ranked = running_totals(counts, ["value"], {"n": F.col("n"), "values": F.lit(1)}, series)
-    ends_bin = f"({MAX_BINS} * (n_before + n)) div n_total > ({MAX_BINS} * n_before) div n_total"
-    inner = ranked.where(f"n_before + n < n_total and (values_total <= {MAX_BINS} or {ends_bin})")
-
-    found = {(number, feature): [] for number in sets for feature in features}
-    for number, feature, value in inner.select(*series, "value").collect():
-        found[number, feature].append(value)
-    edges = {number: np.full((len(features), MAX_BINS), np.finfo(float).max) for number in sets}
-    for (number, feature), values in found.items():
-        edges[number][features.index(feature), : len(values)] = sorted(values)
-    return edges
+    cells = F.posexplode(feature_array([*features, LABEL])).alias("position", "value")
+    values = rows.select(_SET, cells).where(F.col("value").isNotNull())
+    shares = np.arange(1, MAX_BINS) / MAX_BINS
+    summaries = summarise_values(values, [_SET, "position"], shares, _EDGE_TOLERANCE)
+    if not summaries:
+        raise ValueError("there are no rows to train on")
+
+    class_counts = {}
+    edges = {int(number): np.full((len(features), MAX_BINS), np.finfo(float).max) for number, _ in summaries}
+    for (number, position), summary in summaries.items():
+        buckets = summary.buckets
+        if position == len(features):
+            class_counts[int(number)] = summary.n, int(buckets.n[buckets.low == 1].sum())
+        else:
+            tops = (buckets if len(buckets) <= MAX_BINS else summary.around(shares)[::2]).high.unique()
+            inner = tops[tops < summary.extremes[1]]
+            edges[number][position, : len(inner)] = inner
+    return class_counts, edges
+
+
+def _binned_pieces(index: int, blocks: Iterable[np.ndarray], edges: dict, n_shards: int) -> Iterator:
+    """Bin one input partition's rows and deal them out, by key, to a few of their set's shards."""
+    n_ways = min(n_shards, _SHARDS_PER_INPUT)
+    for block in blocks:
+        for number in np.unique(block[0]).astype(int).tolist():
+            _, labels, hashes, *values = block[:, block[0] == number]
+            bins = 1 + np.stack([np.searchsorted(*pair) for pair in zip(edges[number], values)])
+            bins[np.isnan(values)] = 0
+            columns = bins.astype(np.uint8), labels == 1, hashes.astype(np.uint64)
+            ways = columns[2] % n_ways
+            for way in np.unique(ways).tolist():
+                partition = number * n_shards + (index * n_ways + way) % n_shards
+                yield partition, [column.compress(ways == way, axis=-1) for column in columns]
+
+
+def _joined_pieces(pieces: Iterable[tuple[int, list]], n_shards: int) -> Iterator[tuple]:
+    """One shard's pieces as full blocks."""
+    if pieces := list(pieces):
+        columns = [np.concatenate(parts, axis=-1) for parts in zip(*[piece for _, piece in pieces])]
+        n_blocks = math.ceil(len(columns[1]) / BLOCK_ROWS)
+        for parts in zip(*[np.array_split(column, n_blocks, axis=-1) for column in columns]):
+            yield pieces[0][0] // n_shards, *map(np.ascontiguousarray, parts)
 
 
 def _added(first: dict, second: dict) -> dict:

@@ -34,6 +34,7 @@ from ebbwatch.models.growing import (
 )
 from ebbwatch.operators.weighting import ClassWeights
 from ebbwatch.session import concurrently
+from ebbwatch.sources.scratch import shared_folder
 
 # Gradients are whole multiples of the largest class weight over this number.
 _RESOLUTION = 2.0**22
@@ -223,6 +224,7 @@ def boost(binned: BinnedRows, models: Sequence[BoostSettings]) -> dict[int, list
 
     If the rows alone cannot occupy all cores, the models are trained in several groups at once.
     """
+    shared_folder(binned.spark)
     cores = binned.spark.sparkContext.defaultParallelism
     n_groups = min(len(models), math.ceil(cores / binned.blocks.getNumPartitions()))
     numbered = list(enumerate(models))

@@ -4,13 +4,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import PCA
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.functions.arithmetic import linear_form
-from ebbwatch.functions.vectors import feature_vector
-from ebbwatch.operators.imputation import column_means
-from ebbwatch.sources.scratch import materialize
+from ebbwatch.models.blocks import numpy_blocks, tree_sum
 from ebbwatch.sources.tables import small_table
 
 PLANE = ("pc1", "pc2")
@@ -28,13 +26,20 @@ class PrincipalComponents:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], k: int = 2) -> "PrincipalComponents":
         """The first `k` components of features without nulls. They are centred, not scaled."""
-        narrow = materialize(rows.select(*features))
-        vectors = narrow.select(feature_vector(features).alias("features"))
-        fitted = PCA(k=k, inputCol="features").fit(vectors)
-        loadings = fitted.pc.toArray().T
+        size = len(features)
+        blocks = numpy_blocks(rows, features).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            totals = blocks.map(lambda block: np.append(block.sum(axis=1), block.shape[1]))
+            *sums, n_rows = tree_sum(totals, np.zeros(size + 1))
+            means = np.array(sums) / n_rows
+            centred = blocks.map(lambda block: block - means[:, None])
+            scatter = tree_sum(centred.map(lambda block: block @ block.T), np.zeros((size, size)))
+        finally:
+            blocks.unpersist()
+        spreads, directions = np.linalg.eigh(scatter)
+        loadings = directions.T[::-1][:k]
         largest = np.take_along_axis(loadings, np.abs(loadings).argmax(axis=1)[:, None], axis=1)
-        means = np.array(list(column_means(narrow, features).values()))
-        return cls(features, means, loadings * np.sign(largest), fitted.explainedVariance.toArray())
+        return cls(features, means, loadings * np.sign(largest), spreads[::-1][:k] / (spreads.sum() or 1.0))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per component, counted from 1, and feature."""

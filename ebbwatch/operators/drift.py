@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.operators.ordering import running_totals
-from ebbwatch.operators.reshaping import stack_columns, with_all_keys
+from ebbwatch.operators.reshaping import union_named, with_all_keys
 from ebbwatch.sources.scratch import materialize
 
+_SIDES = ("train", "feed")
+
 
 def attribute_drift(
     train: DataFrame, feed: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
@@ -19,39 +21,38 @@ def attribute_drift(
     distance. It is null if either side has no value.
     """
     columns = [*numeric, *categorical]
-    both = train.select(*columns, F.lit(True).alias("is_train")).unionByName(
-        feed.select(*columns, F.lit(False).alias("is_train"))
+    both = union_named("side", {"train": train.select(columns), "feed": feed.select(columns)})
+    cells = [
+        F.struct(
+            F.lit(column).alias("attribute"),
+            (F.col(column) if column in numeric else F.lit(None)).cast("double").alias("number"),
+            (F.lit(None) if column in numeric else F.col(column)).cast("string").alias("level"),
+        )
+        for column in columns
+    ]
+    counts = materialize(
+        both.select("side", F.inline(F.array(*cells)))
+        .where("number is not null or level is not null")
+        .groupBy("attribute", "number", "level")
+        .agg(*[F.count_if(F.col("side") == side).alias(side) for side in _SIDES])
     )
-    distances = _largest_gaps(both, numeric).unionByName(_total_variations(both, categorical))
+    is_numeric = F.col("number").isNotNull()
+    distances = _largest_gaps(counts.where(is_numeric)).union(_total_variations(counts.where(~is_numeric)))
     return with_all_keys(distances, "attribute", columns, zeros=["n_train", "n_feed"])
 
 
-def _side_counts(both: DataFrame, columns: Sequence[str], as_type: str) -> DataFrame:
-    values = stack_columns(both, columns, ["is_train"], name="attribute", as_type=as_type)
-    return values.groupBy("attribute", "value").agg(
-        F.count_if("is_train").alias("train"), F.count_if(~F.col("is_train")).alias("feed")
-    )
-
-
-def _summarise(counts: DataFrame, distance: str) -> DataFrame:
-    return counts.groupBy("attribute").agg(
-        F.sum("train").alias("n_train"),
-        F.sum("feed").alias("n_feed"),
-        F.expr(distance).alias("distance"),
-    )
+def _largest_gaps(counts: DataFrame) -> DataFrame:
+    running = running_totals(counts, ["number"], {side: F.col(side) for side in _SIDES}, ["attribute"])
+    train, feed = (F.expr(f"try_divide({side}_before + {side}, {side}_total)") for side in _SIDES)
+    return _summarise(running, F.max(F.abs(train - feed)))
 
 
-def _largest_gaps(both: DataFrame, columns: Sequence[str]) -> DataFrame:
-    amounts = {"train": F.col("train"), "feed": F.col("feed")}
-    counts = running_totals(_side_counts(both, columns, "double"), ["value"], amounts, ["attribute"])
-    gap = "try_divide(train_before + train, train_total) - try_divide(feed_before + feed, feed_total)"
-    return _summarise(counts, f"max(abs({gap}))")
+def _total_variations(counts: DataFrame) -> DataFrame:
+    per_attribute = counts.groupBy("attribute").agg(*[F.sum(side).alias(f"{side}_total") for side in _SIDES])
+    train, feed = (F.try_divide(side, f"{side}_total") for side in _SIDES)
+    return _summarise(counts.join(F.broadcast(per_attribute), "attribute"), F.sum(F.abs(train - feed)) / 2)
 
 
-def _total_variations(both: DataFrame, columns: Sequence[str]) -> DataFrame:
-    counts = materialize(_side_counts(both, columns, "string"))
-    per_attribute = counts.groupBy("attribute").agg(
-        F.sum("train").alias("train_total"), F.sum("feed").alias("feed_total")
-    )
-    gap = "try_divide(train, train_total) - try_divide(feed, feed_total)"
-    return _summarise(counts.join(F.broadcast(per_attribute), "attribute"), f"sum(abs({gap})) / 2")
+def _summarise(counts: DataFrame, distance: Column) -> DataFrame:
+    sizes = [F.sum(side).alias(f"n_{side}") for side in _SIDES]
+    return counts.groupBy("attribute").agg(*sizes, distance.alias("distance"))

@@ -13,6 +13,7 @@ from ebbwatch.sources.scratch import materialize
 
 _SLICE = "_slice"
 _GROUP = "_group"
+_WHOLE = "_whole"
 
 
 def running_totals(
@@ -28,21 +29,26 @@ def running_totals(
     the whole group. `order` must not tie within a group.
 
     Slices come from range partitioning, which is checkpointed because its boundaries are sampled.
-    A caller who knows an evenly filled number that never falls along `order` passes it as `slices`
+    A caller who knows an evenly filled value that never falls along `order` passes it as `slices`
     and saves that step.
     """
-    grouped = rows.withColumn(_GROUP, F.struct(*by) if by else F.lit(0))
+    if not by:
+        whole = running_totals(rows.withColumn(_WHOLE, F.lit(0)), order, amounts, [_WHOLE], slices)
+        return whole.drop(_WHOLE)
     if slices is None:
-        ranged = grouped.repartitionByRange(*by, *order)
-        sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+        sliced = materialize(rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
+        # Hashing would put several slices into one task and leave other tasks idle.
+        placed = sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), _SLICE)
     else:
-        sliced = grouped.withColumn(_SLICE, slices)
+        sliced = placed = rows.withColumn(_SLICE, slices)
+    # As one struct, group keys that are null still match each other in the join.
+    group_key = F.struct(*by).alias(_GROUP)
 
     group = Window.partitionBy(_GROUP).orderBy(_SLICE)
     earlier_slices = group.rowsBetween(Window.unboundedPreceding, -1)
     all_slices = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (
-        sliced.groupBy(_GROUP, _SLICE)
+        sliced.groupBy(group_key, _SLICE)
         .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
         .select(
             _GROUP,
@@ -52,7 +58,7 @@ def running_totals(
         )
     )
 
-    in_slice = Window.partitionBy(_GROUP, _SLICE).orderBy(*order)
+    in_slice = Window.partitionBy(_SLICE, *by).orderBy(*order)
     earlier_rows = in_slice.rowsBetween(Window.unboundedPreceding, -1)
     local = {f"{name}_before": F.sum(amount).over(earlier_rows) for name, amount in amounts.items()}
     shifted = {
@@ -60,7 +66,8 @@ def running_totals(
         for name in amounts
     }
     return (
-        sliced.withColumns(local)
+        placed.withColumns(local)
+        .select("*", group_key)
         .join(offsets, [_GROUP, _SLICE])
         .withColumns(shifted)
         .drop(_GROUP, _SLICE, *[f"_offset_{name}" for name in amounts])

@@ -117,7 +117,7 @@ def sketch_columns(rows: DataFrame) -> DataFrame:
 
 def describe_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each column."""
-    summary = column_distribution(rows, columns).summary()
+    summary = column_distribution(rows, columns).summary
     return with_all_keys(summary, "column_name", columns, zeros=["n"])
 
 

@@ -1,5 +1,6 @@
 """Repeatable samples, train/validation/test splits and cross-validation folds."""
 
+import math
 from bisect import bisect_left
 from collections.abc import Sequence
 from itertools import accumulate
@@ -7,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.draws import shuffle_key, uniform_draw
+from ebbwatch.functions.draws import draw_below, shuffle_key
 from ebbwatch.operators.ordering import with_rank
 from ebbwatch.schema import KEY, LABEL
 from ebbwatch.session import shuffle_partitions
@@ -26,10 +27,10 @@ _SLICE_DIGITS = 4
 
 def sample_share(rows: DataFrame, share: float, seed: str | int = "sample") -> DataFrame:
     """About `share` of the rows, each chosen independently of all others."""
-    return rows.where(uniform_draw(KEY, seed) < share)
+    return rows.where(draw_below(KEY, seed, share))
 
 
-def first_rows(rows: DataFrame, order: Sequence[Column | str], n: int, number: str) -> DataFrame:
+def first_rows(rows: DataFrame, order: Sequence[str], n: int, number: str) -> DataFrame:
     """The first `n` rows in the given order, numbered from 1 in the column `number`."""
     entry = F.struct(F.struct(*order).alias("place"), F.struct(*rows.columns).alias("record"))
     return (
@@ -41,7 +42,7 @@ def first_rows(rows: DataFrame, order: Sequence[Column | str], n: int, number: s
     )
 
 
-def row_at(rows: DataFrame, order: Sequence[Column | str], position: int) -> DataFrame:
+def row_at(rows: DataFrame, order: Sequence[str], position: int) -> DataFrame:
     """The row at a position, counted from 1, or no row if the table is shorter."""
     numbered = first_rows(rows, order, position, "_position")
     return numbered.where(F.col("_position") == position).drop("_position")
@@ -49,16 +50,16 @@ def row_at(rows: DataFrame, order: Sequence[Column | str], position: int) -> Dat
 
 def sample_rows(rows: DataFrame, n: int, seed: str | int = SEED) -> DataFrame:
     """Exactly `n` rows (all, if there are fewer), with their `draw_no`."""
-    return first_rows(rows, [shuffle_key(KEY, seed), KEY], n, "draw_no")
+    shuffled = rows.withColumn("_digest", shuffle_key(KEY, seed))
+    return first_rows(shuffled, ["_digest", KEY], n, "draw_no").drop("_digest")
 
 
 def with_split(customers: DataFrame, seed: int = SEED) -> DataFrame:
     """Add `split` from each customer's own draw. Sizes are approximate; nothing is shuffled."""
     test_end = TEST_PERCENT / 100
     val_end = (100 * TEST_PERCENT + (100 - TEST_PERCENT) * VAL_PERCENT) / 10_000
-    draw = uniform_draw(KEY, seed)
-    split = F.when(draw >= val_end, "train").when(draw < test_end, "test").otherwise("val")
-    return customers.withColumn("split", split)
+    held_out = F.when(draw_below(KEY, seed, test_end), "test").otherwise("val")
+    return customers.withColumn("split", F.when(draw_below(KEY, seed, val_end), held_out).otherwise("train"))
 
 
 def in_split(*names: str) -> Column:
@@ -136,8 +137,8 @@ def with_exact_split(customers: DataFrame, seed: int = SEED) -> DataFrame:
 
 def with_fold(customers: DataFrame, n_folds: int = N_FOLDS, seed: int = SEED) -> DataFrame:
     """Add `fold`, dealing each class out in shuffled order so that folds keep the class ratio."""
-    n_slices = 4 * shuffle_partitions(customers.sparkSession)
-    slices = F.floor(uniform_draw(KEY, seed) * n_slices)
-    order = [shuffle_key(KEY, seed), KEY]
-    dealt = with_rank(customers, "fold", order, by=[LABEL], first=0, slices=slices)
-    return dealt.withColumn("fold", (F.col("fold") % n_folds).cast("int"))
+    n_digits = math.ceil(math.log(16 * shuffle_partitions(customers.sparkSession), 16))
+    slices = F.substring("_digest", 1, n_digits)
+    shuffled = customers.withColumn("_digest", shuffle_key(KEY, seed))
+    dealt = with_rank(shuffled, "fold", ["_digest", KEY], by=[LABEL], first=0, slices=slices)
+    return dealt.withColumn("fold", (F.col("fold") % n_folds).cast("int")).drop("_digest")

@@ -17,6 +17,7 @@ from ebbwatch.schema import (
     NUMERIC_ATTRIBUTES,
     SCORE_IN_USE,
 )
+from ebbwatch.sources.scratch import materialize
 from ebbwatch.sources.store import ResultStore
 from ebbwatch.sources.tables import read_table
 
@@ -54,15 +55,13 @@ def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_spread_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers of each logged model's probabilities for stayers and for leavers."""
-    values = _probabilities_by_model(spark, data_dir).withColumnRenamed("probability", "value")
     # Logged scores are short decimals and can lie exactly on a fence; the slack keeps those inside.
-    return Distribution.of(values, ["model", LABEL]).box_plots(slack=1e-9)
+    return _score_distribution(spark, data_dir).box_plots(slack=1e-9)
 
 
 def score_violins_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density curves of each logged model's probabilities for stayers and for leavers."""
-    values = _probabilities_by_model(spark, data_dir).withColumnRenamed("probability", "value")
-    return Distribution.of(values, ["model", LABEL]).violins()
+    return _score_distribution(spark, data_dir).violins()
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,3 +130,9 @@ def _likelier_outcome() -> Column:
 
 def _probabilities_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.stack_scores(scored_customers(spark, data_dir, ()), LOGGED_SCORES, [LABEL])
+
+
+def _score_distribution(spark: SparkSession, data_dir: str) -> Distribution:
+    matched = materialize(scored_customers(spark, data_dir, ()).select(LABEL, *LOGGED_SCORES.values()))
+    stacked = evaluation.stack_scores(matched, LOGGED_SCORES, [LABEL])
+    return Distribution.of(stacked.withColumnRenamed("probability", "value"), ["model", LABEL])

@@ -23,7 +23,8 @@ def sample_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_fixed_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten scored customers, drawn repeatably, for a look by eye."""
-    sample = splitting.sample_rows(scored_customers(spark, data_dir), 10)
+    drawn = splitting.sample_rows(scored_customers(spark, data_dir).select(KEY, SCORE_IN_USE), 10)
+    sample = customers(spark, data_dir).join(F.broadcast(drawn), KEY)
     return sample.select(KEY, "draw_no", *ATTRIBUTES, LABEL, SCORE_IN_USE)
 
 
