@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.vectors import feature_array
-from ebbwatch.models.blocks import BLOCK_ROWS, FAN_IN, numpy_blocks, partitions_for
+from ebbwatch.models.blocks import BLOCK_ROWS, FAN_IN, numpy_blocks
 from ebbwatch.models.ensemble import LEAF, TreeEnsemble
 from ebbwatch.operators.quantiles import summarise_values
 from ebbwatch.schema import KEY, LABEL
@@ -27,7 +27,11 @@ WIDTH = MAX_BINS + 1
 # A bin's edge may miss its quantile by this share of the rows.
 _EDGE_TOLERANCE = 0.5 / MAX_BINS
 
-_SHARDS_PER_INPUT = 16
+# Large inputs are trained on where they lie. Small ones tend to come in too few partitions or in too
+# many, so they are rearranged into even shards, none so small that scheduling it would dominate.
+_MAX_REARRANGED_ROWS = 20_000_000
+_MIN_SHARD_ROWS = 10_000
+
 _SET = "_training_set"
 
 
@@ -36,7 +40,7 @@ class BinnedRows:
     """One or more training sets with each feature reduced to the number of its quantile bin.
 
     An element of `blocks` is (set number, features-by-rows bin numbers, labels, hashed keys). Each
-    set lies in `n_shards` partitions of its own. As a context manager, it frees the cached blocks.
+    set lies in at most `n_shards` partitions. As a context manager, it frees the cached blocks.
     """
 
     spark: SparkSession
@@ -56,15 +60,17 @@ class BinnedRows:
         hashed_key = F.shiftrightunsigned(F.xxhash64(KEY), 11).alias(KEY)
         rows = rows.select((F.col(sets) if sets else F.lit(0)).alias(_SET), LABEL, hashed_key, *features)
         class_counts, edges = _counts_and_edges(rows, features)
-        n_sets, largest = max(class_counts) + 1, max(class_counts.values())[0]
-        n_shards = n_shards or partitions_for(largest, spark.sparkContext.defaultParallelism // n_sets)
-        blocks = (
-            numpy_blocks(rows, rows.columns)
-            .mapPartitionsWithIndex(partial(_binned_pieces, edges=edges, n_shards=n_shards))
-            .partitionBy(n_sets * n_shards, int)
-            .mapPartitions(partial(_joined_pieces, n_shards=n_shards))
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
+        blocks = numpy_blocks(rows, rows.columns).flatMap(partial(_binned, edges=edges))
+
+        cores = spark.sparkContext.defaultParallelism
+        n_sets, (largest, _) = max(class_counts) + 1, max(class_counts.values())
+        if n_shards is None and largest > _MAX_REARRANGED_ROWS:
+            n_shards = blocks.getNumPartitions()
+        else:
+            n_shards = n_shards or max(1, min(cores, FAN_IN, largest // (_MIN_SHARD_ROWS * n_sets)))
+            dealt = blocks.flatMap(partial(_dealt, n_shards=n_shards)).partitionBy(n_sets * n_shards, int)
+            blocks = dealt.values().mapPartitions(_rejoined)
+        blocks.persist(StorageLevel.MEMORY_AND_DISK)
         return cls(spark, blocks, features, edges, class_counts, n_shards)
 
     def __enter__(self) -> "BinnedRows":
@@ -122,28 +128,32 @@ def _counts_and_edges(rows: DataFrame, features: Sequence[str]) -> tuple[dict, d
     return class_counts, edges
 
 
-def _binned_pieces(index: int, blocks: Iterable[np.ndarray], edges: dict, n_shards: int) -> Iterator:
-    """Bin one input partition's rows and deal them out, by key, to a few of their set's shards."""
-    n_ways = min(n_shards, _SHARDS_PER_INPUT)
-    for block in blocks:
-        for number in np.unique(block[0]).astype(int).tolist():
-            _, labels, hashes, *values = block[:, block[0] == number]
-            bins = 1 + np.stack([np.searchsorted(*pair) for pair in zip(edges[number], values)])
-            bins[np.isnan(values)] = 0
-            columns = bins.astype(np.uint8), labels == 1, hashes.astype(np.uint64)
-            ways = columns[2] % n_ways
-            for way in np.unique(ways).tolist():
-                partition = number * n_shards + (index * n_ways + way) % n_shards
-                yield partition, [column.compress(ways == way, axis=-1) for column in columns]
-
-
-def _joined_pieces(pieces: Iterable[tuple[int, list]], n_shards: int) -> Iterator[tuple]:
-    """One shard's pieces as full blocks."""
-    if pieces := list(pieces):
-        columns = [np.concatenate(parts, axis=-1) for parts in zip(*[piece for _, piece in pieces])]
-        n_blocks = math.ceil(len(columns[1]) / BLOCK_ROWS)
-        for parts in zip(*[np.array_split(column, n_blocks, axis=-1) for column in columns]):
-            yield pieces[0][0] // n_shards, *map(np.ascontiguousarray, parts)
+def _binned(matrix: np.ndarray, edges: dict[int, np.ndarray]) -> Iterator[tuple]:
+    """One block for each set that has rows in the matrix."""
+    for number in np.unique(matrix[0]).astype(int).tolist():
+        _, labels, hashes, *values = matrix.compress(matrix[0] == number, axis=1)
+        bins = 1 + np.stack([np.searchsorted(*pair) for pair in zip(edges[number], values)])
+        bins[np.isnan(values)] = 0
+        yield number, bins.astype(np.uint8), labels == 1, hashes.astype(np.uint64)
+
+
+def _dealt(block: tuple, n_shards: int) -> Iterator[tuple[int, tuple]]:
+    """A block's rows divided by key, each part with the number of the partition it goes to."""
+    number, *columns = block
+    shards = columns[-1] % n_shards
+    for shard in np.unique(shards).tolist():
+        part = [column.compress(shards == shard, axis=-1) for column in columns]
+        yield number * n_shards + shard, (number, *part)
+
+
+def _rejoined(parts: Iterable[tuple]) -> Iterator[tuple]:
+    """One shard's parts as full blocks."""
+    if parts := list(parts):
+        numbers, *pieces = zip(*parts)
+        columns = [np.concatenate(piece, axis=-1) for piece in pieces]
+        n_blocks = math.ceil(len(columns[-1]) / BLOCK_ROWS)
+        for block in zip(*[np.array_split(column, n_blocks, axis=-1) for column in columns]):
+            yield numbers[0], *map(np.ascontiguousarray, block)
 
 
 def _added(first: dict, second: dict) -> dict:

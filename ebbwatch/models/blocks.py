@@ -16,20 +16,10 @@ from ebbwatch.functions.arithmetic import quoted
 
 BLOCK_ROWS = 2**15
 
-# A smaller partition costs more to schedule than to compute; a larger one strains a task's memory.
-MIN_PARTITION_ROWS = 10_000
-MAX_PARTITION_ROWS = 2_000_000
-
 # The most partial results that one task, or the application itself, adds up for one sum.
 FAN_IN = 32
 
 
-def partitions_for(n_rows: int, cores: int) -> int:
-    """How many partitions keep the cores busy with this many training rows."""
-    worthwhile = min(cores, math.ceil(n_rows / MIN_PARTITION_ROWS))
-    return max(1, worthwhile, math.ceil(n_rows / MAX_PARTITION_ROWS))
-
-
 def numpy_blocks(rows: DataFrame, columns: Sequence[str]) -> RDD:
     """Columns-by-rows matrices of doubles, at most BLOCK_ROWS rows each, with NaN for null."""
     n_columns = len(columns)

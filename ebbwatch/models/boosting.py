@@ -45,8 +45,8 @@ _RAMP_TREES = 10
 
 # Finished trees are added to the rows' cached log odds once this many have gathered, and every few
 # of those updates are checkpointed, so that a lost executor costs only a short replay.
-_TREES_PER_UPDATE = 12
-_UPDATES_PER_CHECKPOINT = 6
+_TREES_PER_UPDATE = 20
+_UPDATES_PER_CHECKPOINT = 4
 
 
 @dataclass(frozen=True)

@@ -2,14 +2,13 @@
 
 import math
 from bisect import bisect_left
-from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.draws import draw_below, shuffle_key
-from ebbwatch.operators.ordering import with_rank
+from ebbwatch.operators.ordering import first_rows, with_rank
 from ebbwatch.schema import KEY, LABEL
 from ebbwatch.session import shuffle_partitions
 
@@ -30,24 +29,6 @@ def sample_share(rows: DataFrame, share: float, seed: str | int = "sample") -> D
     return rows.where(draw_below(KEY, seed, share))
 
 
-def first_rows(rows: DataFrame, order: Sequence[str], n: int, number: str) -> DataFrame:
-    """The first `n` rows in the given order, numbered from 1 in the column `number`."""
-    entry = F.struct(F.struct(*order).alias("place"), F.struct(*rows.columns).alias("record"))
-    return (
-        rows.orderBy(*order)
-        .limit(n)
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .select(F.posexplode("entries"))
-        .select((F.col("pos") + 1).alias(number), "col.record.*")
-    )
-
-
-def row_at(rows: DataFrame, order: Sequence[str], position: int) -> DataFrame:
-    """The row at a position, counted from 1, or no row if the table is shorter."""
-    numbered = first_rows(rows, order, position, "_position")
-    return numbered.where(F.col("_position") == position).drop("_position")
-
-
 def sample_rows(rows: DataFrame, n: int, seed: str | int = SEED) -> DataFrame:
     """Exactly `n` rows (all, if there are fewer), with their `draw_no`."""
     shuffled = rows.withColumn("_digest", shuffle_key(KEY, seed))

@@ -1,7 +1,9 @@
 """Customer updates from the feed: copies, unusable records, and the latest per customer."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +11,16 @@ from ebbwatch.schema import ATTRIBUTES, KEY, LABEL
 
 
 def without_copies(feed: DataFrame) -> DataFrame:
-    """Each update once. Rows that share an update_id are redeliveries of the same record.
+    """Each update once. Rows that share an update_id are redeliveries of the same record."""
+    if not feed.isStreaming:
+        return feed.distinct()
 
-    A stream remembers only the ids. A table is grouped on all its columns instead, which hashes
-    where picking one row per id would sort.
-    """
-    return feed.dropDuplicates(["update_id"]) if feed.isStreaming else feed.distinct()
+    # A stream remembers only ids, and Spark would send it every copy, so tasks thin them out first.
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["update_id"].to_numpy(), return_index=True)[1])
+
+    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates(["update_id"])
 
 
 def is_usable() -> Column:

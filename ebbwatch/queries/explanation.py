@@ -7,8 +7,8 @@ from ebbwatch.models import attribution
 from ebbwatch.models.linear import fit_logistic
 from ebbwatch.operators.features import TrainingSet
 from ebbwatch.operators.imputation import column_means
+from ebbwatch.operators.ordering import row_at
 from ebbwatch.operators.reshaping import stack_columns
-from ebbwatch.operators.splitting import row_at
 from ebbwatch.queries.inputs import customers, deployed_scorer, new_customers
 from ebbwatch.schema import KEY, LIST_THRESHOLD, MODEL_FEATURES
 from ebbwatch.sources.tables import spread

@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL that the reference statements share."""
+"""Pieces of DuckDB SQL that the statements beside the analyses share."""
 
 from ebbwatch.schema import ATTRIBUTES, MODEL_FEATURES, NUMERIC_ATTRIBUTES
 

@@ -33,7 +33,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    """The tables with 10,000 customers, enough to judge a model by."""
+    """The tables with 10,000 customers, enough to measure a model by."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

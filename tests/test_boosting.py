@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ebbwatch.models import boosting
+from ebbwatch.models import binning, boosting
 from ebbwatch.models.binning import BinnedRows
 from ebbwatch.models.blocks import FAN_IN
 from ebbwatch.models.boosting import BoostSettings, boost, fit_boosted
@@ -93,6 +93,20 @@ def test_the_model_is_identical_under_any_partitioning(training, n_shards):
     assert as_bytes(sharded) == as_bytes(fit_boosted(rows, names, [settings])[0])
 
 
+def test_large_inputs_are_trained_on_in_place_with_the_same_result(training, monkeypatch):
+    rows, names = training
+    rows = rows.withColumn("half", F.col(KEY) % 2).repartition(3)
+
+    def fit():
+        with BinnedRows.of(rows, names, sets="half") as binned:
+            models = boost(binned, [replace(SETTINGS, rounds=3)])
+            return binned.blocks.getNumPartitions(), [as_bytes(model) for (model,) in models.values()]
+
+    _, rearranged = fit()
+    monkeypatch.setattr(binning, "_MAX_REARRANGED_ROWS", 100)
+    assert fit() == (3, rearranged)
+
+
 def test_models_trained_together_equal_those_trained_alone(training):
     rows, names = training
     models = [replace(SETTINGS, rounds=25), replace(SETTINGS, rounds=4, leaver_weight=None)]

@@ -20,6 +20,7 @@ from ebbwatch.plans.reporting import LIST_TABLE, report_likely_leavers
 from ebbwatch.plans.spot_check import spot_check
 from ebbwatch.queries import inputs
 from ebbwatch.schema import CONTINUOUS_FEATURES, KEY, LABEL
+from ebbwatch.sources.extracts import HEADER
 from tests.brute_force import roc_area
 from tests.comparison import run_sql
 from tests.made_up import frame
@@ -200,3 +201,7 @@ def test_a_stopped_training_run_resumes_and_ends_as_an_unbroken_one(spark, small
     for finished in ("ingest_extracts", "explore", "engineer_features", "spot_check", "search"):
         monkeypatch.setattr(training_run, finished, power_cut)
     assert run("resumed").equals(unbroken)
+
+    (delivery / "late.csv").write_text(HEADER)
+    with pytest.raises(ValueError, match="other files"):
+        run("resumed")

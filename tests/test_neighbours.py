@@ -45,6 +45,9 @@ def test_a_deep_index_is_exact_with_ties_twins_and_a_crowded_cell(spark):
     assert found.distance.tolist() == distances.ravel().tolist()
     assert found.neighbour_exited.tolist() == labels[positions].ravel().tolist()
 
+    shortened = index.search(askers, reach=0.5).orderBy(KEY, "neighbour_no").toPandas()
+    assert len(shortened) == len(found) and (shortened.distance <= 2 * found.distance + 1e-9).all()
+
 
 def test_fewer_points_than_neighbours_are_all_returned(spark):
     rows, names = feature_frame(spark, *learnable(3))

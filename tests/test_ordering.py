@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ebbwatch.operators.ordering import running_totals, with_rank
+from ebbwatch.operators.ordering import row_at, running_totals, with_rank
 
 
 @pytest.fixture
@@ -35,3 +35,8 @@ def test_ranks_have_no_gaps(skewed, own_slices):
 
 def test_ranking_nothing_gives_nothing(skewed):
     assert with_rank(skewed.where("id < 0"), "place", ["id"]).collect() == []
+
+
+def test_a_position_past_the_end_gives_no_row(spark):
+    assert row_at(spark.range(7), ["id"], 8).collect() == []
+    assert row_at(spark.range(9), ["id"], 8).collect() == [(7,)]

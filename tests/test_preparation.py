@@ -39,11 +39,6 @@ def test_new_customers_move_nobody_to_another_split(spark):
     assert set(before) < set(splitting.with_split(numbered(spark, 400)).collect())
 
 
-def test_a_position_past_the_end_gives_no_row(spark):
-    assert splitting.row_at(numbered(spark, 7), [KEY], 8).collect() == []
-    assert splitting.row_at(numbered(spark, 9), [KEY], 8).first()[KEY] == 7
-
-
 def test_halves_round_to_even(spark):
     rounded = spark.range(1).select([two_decimals(F.lit(value)) for value in (0.125, 0.375, -0.125)])
     assert tuple(rounded.first()) == (0.12, 0.38, -0.12)
