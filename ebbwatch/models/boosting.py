@@ -111,12 +111,12 @@ class _Fit:
         started = [_Draft(np.sort(order[:n_tried]), new_tree()) for order in orders]
         return replace(self, n_started=numbers.stop, drafts=(*self.drafts, *started))
 
-    def measure(self, bins: np.ndarray, left: np.ndarray, cached: np.ndarray | float) -> dict:
+    def measure(self, bins: np.ndarray, labels: np.ndarray, cached: np.ndarray | float) -> dict:
         """One block's sums: histograms for the growing trees, and leaf sums for the finishing ones."""
         log_odds = self.prior + _add_trees(cached, self.recent, bins)
         probability = 0.5 + 0.5 * np.tanh(log_odds / 2)
-        weight = np.where(left, self.weights[1], self.weights[0]) / self._unit
-        gradient = np.rint(weight * (probability - left))
+        weight = np.where(labels, self.weights[1], self.weights[0]) / self._unit
+        gradient = np.rint(weight * (probability - labels))
         curvature = np.rint(weight * probability * (1 - probability))
 
         sums = {}
@@ -195,13 +195,13 @@ class _LogOdds:
         shared = self.blocks.context.broadcast(trees)
 
         def update(block: tuple) -> tuple:
-            set_no, bins, left, cached = block
+            set_no, bins, labels, cached = block
             added = {
                 key: _add_trees(cached.get(key, 0.0), recent, bins)
                 for key, recent in shared.value.items()
                 if key[0] == set_no
             }
-            return set_no, bins, left, added
+            return set_no, bins, labels, added
 
         self._superseded = self.blocks
         self.blocks = self.blocks.map(update).persist(StorageLevel.MEMORY_AND_DISK)
@@ -284,10 +284,10 @@ def _new_fit(settings: BoostSettings, n_rows: int, n_leavers: int, n_features: i
 
 def _run_pass(binned: BinnedRows, blocks: RDD, fits: dict[tuple[int, int], _Fit]) -> dict:
     def measure(block: tuple) -> Iterator:
-        set_no, bins, left, cached = block
+        set_no, bins, labels, cached = block
         for key, fit in fits.items():
             if key[0] == set_no:
-                yield key, fit.measure(bins, left, cached.get(key, 0.0))
+                yield key, fit.measure(bins, labels, cached.get(key, 0.0))
 
     return binned.reduce(blocks.flatMap(measure), lambda key, sums: fits[key].advance(sums), len(fits))
 
