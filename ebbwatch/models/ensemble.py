@@ -106,7 +106,11 @@ class TreeEnsemble:
 
 
 def scores_of(ensembles: Sequence[TreeEnsemble]) -> Column:
-    """An array with each ensemble's score. They share their features, which are sent only once."""
+    """An array with each ensemble's score. They share their features, which are sent only once.
+
+    Trees are walked for whole Arrow batches at a time. As nested CASE expressions, even twenty trees
+    are too much code for the JVM to compile well, and take twice as long.
+    """
     forests = [ensemble.trees for ensemble in ensembles]
 
     def walk_trees(vectors: pa.Array) -> pa.Array:

@@ -6,7 +6,7 @@ window runs inside each slice, and each slice is offset by the totals of the sli
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ebbwatch.sources.scratch import materialize
@@ -29,48 +29,33 @@ def running_totals(
     the whole group. `order` must not tie within a group.
 
     Slices come from range partitioning, which is checkpointed because its boundaries are sampled.
-    A caller who knows an evenly filled value that never falls along `order` passes it as `slices`
-    and saves that step.
+    With only a few groups, a caller who knows an evenly filled value that never falls along `order`
+    can pass it as `slices` and save that step.
     """
     if not by:
         whole = running_totals(rows.withColumn(_WHOLE, F.lit(0)), order, amounts, [_WHOLE], slices)
         return whole.drop(_WHOLE)
     if slices is None:
         sliced = materialize(rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
+        n_slices = sliced.rdd.getNumPartitions()
+        if n_slices <= 1:
+            return _within_slices(sliced, order, amounts, by).drop(_SLICE)
         # Hashing would put several slices into one task and leave other tasks idle.
-        placed = sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), _SLICE)
+        placed = sliced.repartitionById(n_slices, _SLICE)
     else:
         sliced = placed = rows.withColumn(_SLICE, slices)
-    # As one struct, group keys that are null still match each other in the join.
-    group_key = F.struct(*by).alias(_GROUP)
-
-    group = Window.partitionBy(_GROUP).orderBy(_SLICE)
-    earlier_slices = group.rowsBetween(Window.unboundedPreceding, -1)
-    all_slices = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        sliced.groupBy(group_key, _SLICE)
-        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-        .select(
-            _GROUP,
-            _SLICE,
-            *[F.sum(name).over(earlier_slices).alias(f"_offset_{name}") for name in amounts],
-            *[F.sum(name).over(all_slices).alias(f"{name}_total") for name in amounts],
-        )
-    )
 
-    in_slice = Window.partitionBy(_SLICE, *by).orderBy(*order)
-    earlier_rows = in_slice.rowsBetween(Window.unboundedPreceding, -1)
-    local = {f"{name}_before": F.sum(amount).over(earlier_rows) for name, amount in amounts.items()}
-    shifted = {
-        f"{name}_before": F.zeroifnull(f"{name}_before") + F.zeroifnull(f"_offset_{name}")
-        for name in amounts
-    }
+    offsets = _offsets(sliced, amounts, by)
+    corrected = {}
+    for name in amounts:
+        corrected[f"{name}_before"] = F.col(f"{name}_before") + F.zeroifnull(f"_earlier_{name}")
+        corrected[f"{name}_total"] = F.coalesce(f"_all_{name}", f"{name}_total")
     return (
-        placed.withColumns(local)
-        .select("*", group_key)
-        .join(offsets, [_GROUP, _SLICE])
-        .withColumns(shifted)
-        .drop(_GROUP, _SLICE, *[f"_offset_{name}" for name in amounts])
+        _within_slices(placed, order, amounts, by)
+        .withColumn(_GROUP, F.struct(*by))
+        .join(F.broadcast(offsets), [_GROUP, _SLICE], "left")
+        .withColumns(corrected)
+        .drop(*offsets.columns)
     )
 
 
@@ -104,3 +89,40 @@ def row_at(rows: DataFrame, order: Sequence[str], position: int) -> DataFrame:
     """The row at a position, counted from 1, or no row if the table is shorter."""
     numbered = first_rows(rows, order, position, "_position")
     return numbered.where(F.col("_position") == position).drop("_position")
+
+
+def _within_slices(
+    sliced: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column], by: Sequence[str]
+) -> DataFrame:
+    earlier, everything = _frames(Window.partitionBy(_SLICE, *by).orderBy(*order))
+    totals = {}
+    for name, amount in amounts.items():
+        totals[f"{name}_before"] = F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+        totals[f"{name}_total"] = F.sum(amount).over(everything)
+    return sliced.withColumns(totals)
+
+
+def _offsets(sliced: DataFrame, amounts: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
+    """For the groups that span several slices: their totals in earlier slices and in all.
+
+    A range holds at most two such groups, its first and its last, so this table is as small as the
+    number of slices however many groups there are. As one struct, null keys match in a join too.
+    """
+    earlier, everything = _frames(Window.partitionBy(_GROUP).orderBy(_SLICE))
+    return (
+        sliced.groupBy(F.struct(*by).alias(_GROUP), _SLICE)
+        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+        .select(
+            _GROUP,
+            _SLICE,
+            F.count("*").over(everything).alias("_n_slices"),
+            *[F.sum(name).over(earlier).alias(f"_earlier_{name}") for name in amounts],
+            *[F.sum(name).over(everything).alias(f"_all_{name}") for name in amounts],
+        )
+        .where(F.col("_n_slices") > 1)
+    )
+
+
+def _frames(window: WindowSpec) -> tuple[WindowSpec, WindowSpec]:
+    first, last = Window.unboundedPreceding, Window.unboundedFollowing
+    return window.rowsBetween(first, -1), window.rowsBetween(first, last)

@@ -35,8 +35,13 @@ def spread(scanned: DataFrame) -> DataFrame:
     return scanned.repartition(cores) if 0 < len(scanned.inputFiles()) < cores else scanned
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow form of a schema string."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows (coefficients, labels, settings) as a table that takes no task to read."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    columns = arrow_schema(schema)
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, columns), schema)

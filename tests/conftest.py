@@ -1,5 +1,5 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +10,7 @@ from ebbwatch.sources.store import ResultStore
 from ebbwatch.sources.tables import read_table
 from tests.made_up import write_awkward_tables
 
-# Small shuffles are not merged into one partition, so that even a few rows cross partition borders.
-TEST_SETTINGS = {
-    "spark.driver.memory": "6g",
-    "spark.sql.shuffle.partitions": "8",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+TEST_SETTINGS = {"spark.driver.memory": "6g", "spark.sql.shuffle.partitions": "8"}
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +42,9 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory, small_dir: str) -> str
 
 @pytest.fixture(params=["small_dir", "awkward_dir"])
 def any_dir(request: pytest.FixtureRequest) -> str:
+    """The small tables as they come, and the awkward ones spread over many partitions."""
+    if request.param == "awkward_dir":
+        request.getfixturevalue("many_partitions")
     return request.getfixturevalue(request.param)
 
 
@@ -61,11 +59,27 @@ def store(spark: SparkSession, tmp_path) -> ResultStore:
 
 
 @pytest.fixture
-def no_broadcasts(spark: SparkSession) -> Iterator[None]:
-    """Treat every lookup table as too large to broadcast."""
-    settings = (BROADCAST_LIMIT_SETTING, "spark.sql.autoBroadcastJoinThreshold")
-    for setting in settings:
-        spark.conf.set(setting, "-1")
-    yield
-    for setting in settings:
+def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Change session settings for one test."""
+    changed = []
+
+    def change(setting: str, value: str) -> None:
+        changed.append(setting)
+        spark.conf.set(setting, value)
+
+    yield change
+    for setting in changed:
         spark.conf.unset(setting)
+
+
+@pytest.fixture
+def many_partitions(configure) -> None:
+    """Keep small shuffles from being merged, so that even a few rows cross partition borders."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def no_broadcasts(configure, many_partitions) -> None:
+    """Treat every lookup table as too large to broadcast."""
+    configure(BROADCAST_LIMIT_SETTING, "-1")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -51,6 +51,7 @@ def assert_counts_add_up(results):
     assert (results.tp + results.fn == results.n_leavers).all()
 
 
+@pytest.mark.usefixtures("many_partitions")
 def test_the_report_is_written_in_rank_order_and_replaced_by_a_rerun(spark, awkward_dir, store):
     scorer, everyone = inputs.deployed_scorer(spark, awkward_dir), inputs.customers(spark, awkward_dir)
     for threshold in (0.0, 0.7):

@@ -30,6 +30,7 @@ def prepared_by_sql(data_dir):
     return prepare(train), prepare(features_by_sql(data_dir, "holdout_customers"))
 
 
+@pytest.mark.usefixtures("many_partitions")
 def test_a_deep_index_is_exact_with_ties_twins_and_a_crowded_cell(spark):
     points, labels = learnable(4500)
     queries, _ = learnable(600, seed=1)

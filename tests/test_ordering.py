@@ -8,7 +8,7 @@ from ebbwatch.operators.ordering import row_at, running_totals, with_rank
 
 
 @pytest.fixture
-def skewed(spark):
+def skewed(spark, many_partitions):
     """Most rows in one group, some in a null group, and a few alone."""
     pick = random.Random(1)
     rows = [(pick.choice(["hot"] * 6 + [None, f"g{no}"]), no, pick.randrange(9)) for no in range(600)]

@@ -71,6 +71,7 @@ def test_one_value_has_no_deviation(customers):
     assert row.std is None and row.min_value == row.q1 == row.median == row.q3 == row.max_value
 
 
+@pytest.mark.usefixtures("many_partitions")
 def test_the_roc_area_equals_the_share_of_ordered_pairs(spark):
     generator = np.random.default_rng(1)
     table = pd.DataFrame({"probability": generator.integers(0, 20, 400) / 20})
