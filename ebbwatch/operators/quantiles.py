@@ -1,8 +1,8 @@
 """Exact quantiles without sorting or shuffling the values.
 
 One scan counts the values in logarithmic buckets. That tells which bucket holds each wanted rank,
-and further scans subdivide only those buckets, until each holds a single value. Two scans settle
-a million rows and four a trillion. Only bucket counts ever leave a task, whereas Spark's own
+and further scans subdivide only those buckets, until each holds a single value. Each scan narrows
+the search about a thousandfold. Only bucket counts ever leave a task, whereas Spark's own
 `percentile` gathers all of a column's distinct values in one.
 """
 
@@ -71,8 +71,8 @@ def summarise_values(
     Series are named by the `by` columns and must be few, such as columns, cohorts or models. With a
     `tolerance`, a bucket holding at most that share of its series is fine enough.
     """
-    scaled = f"floor((log2(abs(value)) + {_OCTAVES_BELOW_ONE}) * {_BUCKETS_PER_OCTAVE})"
-    coarse = F.expr(f"case when value > 0 then {scaled} when value < 0 then -{scaled} else 0 end")
+    magnitude = f"(log2(abs(value)) + {_OCTAVES_BELOW_ONE}) * {_BUCKETS_PER_OCTAVE}"
+    coarse = F.expr(f"coalesce(bigint(sign(value) * {magnitude}), 0)")
     # Adding zero turns -0.0 into 0.0, so that no bucket's ends depend on which of them came first.
     bucketed = values.select(*by, (F.col("value") + 0.0).alias("value"), coarse.alias("coarse"))
     moments = F.avg("value").alias("centre"), F.var_pop("value").alias("variance")
@@ -107,7 +107,9 @@ def _subdivide(
     table = small_table(bucketed.sparkSession, rows, f"{keys}, size bigint, start double, stop double")
     n_parts = max(_MIN_PARTS, _BUCKET_BUDGET // len(rows))
     part = F.expr(f"if(size <= {n_parts}, value, floor((value - start) / (stop - start) * {n_parts}))")
-    inside = bucketed.join(F.broadcast(table), [*by, "coarse"]).where("value between start and stop")
+    # This filter is implied by the join, but discards most values at a fraction of its cost.
+    nearby = bucketed.where(f"coarse in ({', '.join({str(row[len(by)]) for row in rows})})")
+    inside = nearby.join(F.broadcast(table), [*by, "coarse"]).where("value between start and stop")
     return _count(inside, by, [F.col("start"), part])
 
 
