@@ -72,7 +72,7 @@ def summarise_values(
     `tolerance`, a bucket holding at most that share of its series is fine enough.
     """
     magnitude = f"(log2(abs(value)) + {_OCTAVES_BELOW_ONE}) * {_BUCKETS_PER_OCTAVE}"
-    coarse = F.expr(f"coalesce(bigint(sign(value) * {magnitude}), 0)")
+    coarse = F.expr(f"coalesce(floor(sign(value) * {magnitude}), 0)")
     # Adding zero turns -0.0 into 0.0, so that no bucket's ends depend on which of them came first.
     bucketed = values.select(*by, (F.col("value") + 0.0).alias("value"), coarse.alias("coarse"))
     moments = F.avg("value").alias("centre"), F.var_pop("value").alias("variance")
