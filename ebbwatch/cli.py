@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,20 +34,19 @@ STAGES: dict[str, Callable[[DataFrame, ResultStore], DataFrame]] = {
     "features": engineer_features,
     "baselines": compare_baselines,
     "spot-check": spot_check,
-    "random-search": lambda customers, store: tuning.search(customers, tuning.random_candidates(), store),
-    "grid-search": lambda customers, store: tuning.search(customers, tuning.grid_candidates(), store),
+    "random-search": tuning.search_at_random,
+    "grid-search": tuning.search_grid,
     "ensembles": experiment_with_ensembles,
     "final-model": build_final_model,
     "rehearsal": rehearse_deployment,
 }
 
-# Each streaming job, and the table whose files it reads.
 STREAMS = {
-    "scores": "customer_feed",
-    "list": "customer_feed",
-    "drift": "customer_feed",
-    "metrics": "past_scores",
-    "surnames": "bank_customers",
+    "scores": scoring.score_feed,
+    "list": scoring.keep_list_current,
+    "drift": monitoring.track_weekly_drift,
+    "metrics": monitoring.track_daily_metrics,
+    "surnames": count_surnames,
 }
 
 ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -63,7 +62,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ebbwatch").setLevel(logging.INFO)
-    result = args.run(args, ResultStore(build_session(args.master), args.output))
+    spark = build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
+    result = args.run(args, ResultStore(spark, args.output))
     if result is not None:
         result.show()
 
@@ -96,19 +96,16 @@ def _merge(args: argparse.Namespace, store: ResultStore) -> DataFrame:
 
 def _stream(args: argparse.Namespace, store: ResultStore) -> None:
     spark = store.spark
-    arrivals = read_stream(spark, args.input, STREAMS[args.name])
     match args.name:
-        case "scores":
-            queries = scoring.score_feed(arrivals, _scorer(args, spark), store, args.every)
-        case "list":
-            queries = scoring.keep_list_current(arrivals, _scorer(args, spark), store, args.every)
+        case "scores" | "list":
+            table, needs = "customer_feed", [_scorer(args, spark)]
         case "drift":
-            queries = monitoring.track_weekly_drift(arrivals, _snapshot(args, spark), store, args.every)
+            table, needs = "customer_feed", [_snapshot(args, spark)]
         case "metrics":
-            queries = monitoring.track_daily_metrics(arrivals, _snapshot(args, spark), store, args.every)
+            table, needs = "past_scores", [_snapshot(args, spark)]
         case _:
-            queries = count_surnames(arrivals, store, args.every)
-    await_all(queries)
+            table, needs = "bank_customers", []
+    await_all(STREAMS[args.name](read_stream(spark, args.input, table), *needs, store, args.every))
 
 
 def _analyse(args: argparse.Namespace, store: ResultStore) -> DataFrame:
@@ -133,24 +130,31 @@ def _scorer(args: argparse.Namespace, spark: SparkSession) -> ChurnScorer:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("ebbwatch", description="Customer-attrition analytics on Spark.")
     parser.add_argument("--master", help="Spark master, if spark-submit does not set it")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, summary: str, reads: str, names: Sequence[str] = ()):
-        added = commands.add_parser(name, help=summary, description=summary)
+    def command(
+        name: str, run: Callable, summary: str, reads: str, choices: Mapping[str, Callable] | None = None
+    ) -> argparse.ArgumentParser:
+        added = commands.add_parser(
+            name, help=summary, description=summary, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         added.set_defaults(run=run)
-        if names:
-            added.add_argument("name", choices=names, metavar="name", help=", ".join(names))
+        if choices:
+            added.add_argument("name", choices=choices, metavar="name", help="one of the names below")
+            purposes = [f"{choice}\n    {job.__doc__.splitlines()[0]}" for choice, job in choices.items()]
+            added.epilog = "\n".join(purposes)
         added.add_argument("--input", required=True, help=reads)
         added.add_argument("--output", required=True, help="folder for the results")
         return added
 
     command("train", _train, "run the whole workflow, resuming if it was stopped", "folder of CSV files")
     command("ingest", _ingest, "load CSV files and set bad lines aside", "folder of CSV files")
-    command("stage", _stage, "run one stage of the workflow", "labelled customer table", list(STAGES))
-    command("analyse", _analyse, "run one ready-made analysis", "folder of the tables", sorted(ANALYSES))
+    command("stage", _stage, "run one stage of the workflow", "labelled customer table", STAGES)
+    command("analyse", _analyse, "run one ready-made analysis", "folder of the tables", ANALYSES)
     report = command("report", _report, "write the ranked list of likely leavers", "customer table")
     merge = command("merge", _merge, "merge a feed into the stored customer table", "customer feed")
-    stream = command("stream", _stream, "run a streaming job", "folder where files arrive", list(STREAMS))
+    stream = command("stream", _stream, "run a streaming job", "folder where files arrive", STREAMS)
 
     report.add_argument("--threshold", type=float, default=LIST_THRESHOLD, help="probability to exceed")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")

@@ -26,8 +26,7 @@ class ChurnScorer:
     def train(cls, customers: DataFrame, settings: BoostSettings) -> "ChurnScorer":
         """Fit the surname rates and the trees on labelled customers."""
         builder = FeatureBuilder.fit(customers, rounded=True)
-        rows = builder.build(customers, trained_on=True)
-        return cls(builder, *fit_boosted(rows, MODEL_FEATURES, [settings]))
+        return cls(builder, *fit_boosted(builder.training_rows(customers), MODEL_FEATURES, [settings]))
 
     @classmethod
     def from_nodes(cls, nodes: DataFrame, snapshot: DataFrame) -> "ChurnScorer":

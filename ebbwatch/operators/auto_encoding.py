@@ -151,8 +151,9 @@ class AutoEncoder:
             if encoding == "target":
                 # A null is no level, so it has no label of its own to leave out.
                 own = trained_on is not False and F.lit(trained_on) & value.isNotNull()
-                rows = self.targets[column].encode(rows, f"_rate_{column}", own)
-                features.append((column, two_decimals(F.col(f"_rate_{column}"))))
+                target = self.targets[column]
+                rows = target.encode(rows, **{f"_rate_{column}": two_decimals(target.rate(own))})
+                features.append((column, F.col(f"_rate_{column}")))
             elif encoding == "label":
                 levels = F.lit(self.listed_levels[column]).cast("array<string>")
                 code = F.coalesce(F.array_position(levels, value) - 1, F.lit(UNSEEN))

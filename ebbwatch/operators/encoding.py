@@ -106,23 +106,21 @@ class TargetEncoding:
         """Everything that was fitted, in the form `from_counts` takes."""
         return self.counts.table
 
-    def encode(
-        self,
-        rows: DataFrame,
-        output: str,
-        trained_on: Column | bool = False,
-        frequency: str | None = None,
-    ) -> DataFrame:
-        """Add the churn rate of each row's value, or of all training rows if it has none.
-
-        Rows marked by `trained_on` took part in the fit and leave their own label out of both
-        rates. With `frequency`, the value's number of training rows is added under that name.
+    def frequency(self) -> Column:
+        """For `encode`: the number of training rows with a row's value; 0 if null or unseen."""
+        return F.zeroifnull("level_rows")
+
+    def rate(self, trained_on: Column | bool = False) -> Column:
+        """For `encode`: the churn rate of a row's value, or of all training rows if it has none.
+
+        Rows marked by `trained_on` took part in the fit and leave their own label out of both.
         """
-        level = F.zeroifnull("level_rows"), F.zeroifnull("level_leavers")
-        overall = F.lit(self.n_rows), F.lit(self.n_leavers)
-        added = {frequency: level[0]} if frequency else {}
-        added[output] = _churn_rate(level, overall, trained_on)
-        return self.counts.attach(rows).withColumns(added).drop("level_rows", "level_leavers")
+        level = self.frequency(), F.zeroifnull("level_leavers")
+        return _churn_rate(level, (F.lit(self.n_rows), F.lit(self.n_leavers)), trained_on)
+
+    def encode(self, rows: DataFrame, **outputs: Column) -> DataFrame:
+        """Look the rows' values up once, and add the named frequencies and rates."""
+        return self.counts.attach(rows).withColumns(outputs).drop("level_rows", "level_leavers")
 
 
 def level_outcomes(customers: DataFrame, column: str) -> DataFrame:

@@ -83,11 +83,24 @@ class FeatureBuilder:
         """The weights that balance the training customers' classes."""
         return ClassWeights.balanced(self.surnames.n_rows, self.surnames.n_leavers)
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether features can be added without shuffling the rows."""
+        return self.surnames.counts.is_broadcast
+
     def build(self, rows: DataFrame, trained_on: Column | bool = False) -> DataFrame:
         """Add the features. Rows marked by `trained_on` leave their own label out of them."""
-        encoded = self.surnames.encode(rows, "surname_enc", trained_on)
+        encoded = self.surnames.encode(rows, surname_enc=self.surnames.rate(trained_on))
         return with_model_features(encoded, self.rounded)
 
+    def training_rows(self, train: DataFrame) -> DataFrame:
+        """Key, label and features of the customers that were fitted on, cheap to read again and again.
+
+        Deriving features is cheap with a broadcast lookup. After a shuffle they are kept instead.
+        """
+        rows = self.build(train, trained_on=True).select(KEY, LABEL, *MODEL_FEATURES)
+        return rows if self.is_broadcast else materialize(rows)
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -101,7 +114,7 @@ class TrainingSet:
     def of(cls, customers: DataFrame, rounded: bool = False) -> "TrainingSet":
         """Fit the surname rates and then the feature statistics."""
         builder = FeatureBuilder.fit(customers, rounded)
-        rows = builder.build(customers, trained_on=True)
+        rows = builder.training_rows(customers)
         return cls(builder, Scaler.fit(rows, MODEL_FEATURES), rows)
 
     @property

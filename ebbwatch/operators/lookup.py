@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.arithmetic import quoted
 from ebbwatch.session import shuffle_partitions
 from ebbwatch.sources.scratch import materialize
 
@@ -38,10 +39,15 @@ class Lookup:
         table = materialize(table)
         return cls(table, key, table.agg(table_bytes(key, len(table.columns) - 1)).first()[0])
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the table is small enough to be sent to every executor."""
+        limit = self.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+        return self.size_bytes <= int(limit)
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the table's columns to the rows; they are null for a null or unknown key."""
-        limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        if self.size_bytes <= int(limit):
+        if self.is_broadcast:
             joined = rows.join(F.broadcast(self.table), self.key, "left")
         else:
             joined = self._salted_join(rows)
@@ -50,9 +56,9 @@ class Lookup:
     def _salted_join(self, rows: DataFrame) -> DataFrame:
         """A shuffle join that spreads the rows of hot and null keys over all partitions."""
         n_salts = shuffle_partitions(rows.sparkSession)
-        fingerprint = F.xxhash64(self.key)
-        fingerprints = rows.select(fingerprint.alias("fingerprint"))
-        is_hot = fingerprint.isin(fingerprints.freqItems(["fingerprint"], HOT_SHARE).first()[0])
+        fingerprint = f"xxhash64({quoted(self.key)})"
+        (hot,) = rows.selectExpr(f"{fingerprint} as key").freqItems(["key"], HOT_SHARE).first()
+        is_hot = F.expr(f"{fingerprint} in ({', '.join(map(str, hot))})" if hot else "false")
 
         salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
         last_salt = F.when(is_hot, n_salts - 1).otherwise(0)

@@ -22,7 +22,7 @@ _BUCKETS_PER_OCTAVE = 64
 _OCTAVES_BELOW_ONE = 1100
 
 # A later scan reports at most this many buckets, or at least cuts each open one into so many parts.
-_BUCKET_BUDGET = 2**18
+_BUCKET_BUDGET = 2**15
 _MIN_PARTS = 64
 
 _EXTENT = ["coarse", "n", "low", "high"]

@@ -20,8 +20,7 @@ SPLITS = ("train", "val", "test")
 TEST_PERCENT = 10
 VAL_PERCENT = 12
 
-# Shuffle keys are uniform, so their first hex digits cut a table into 65,536 even slices.
-_SLICE_DIGITS = 4
+_MAX_SLICE_DIGITS = 5
 
 
 def sample_share(rows: DataFrame, share: float, seed: str | int = "sample") -> DataFrame:
@@ -78,13 +77,7 @@ def with_exact_split(customers: DataFrame, seed: int = SEED) -> DataFrame:
     the last test and the last validation customer; only those are ranked, and every other row is
     placed by comparison.
     """
-    digest = shuffle_key(KEY, seed)
-    placed = customers.withColumns(
-        {
-            "_place": F.struct(digest.alias("digest"), KEY),
-            "_slice": F.substring(digest, 1, _SLICE_DIGITS),
-        }
-    )
+    placed = _shuffled(customers, seed).withColumn("_place", F.struct("_digest", KEY))
     sizes = placed.groupBy("_slice").count().toArrow().sort_by("_slice").to_pydict()
     ends = [0, *accumulate(sizes["count"])]
     if ends[-1] == 0:
@@ -104,7 +97,7 @@ def with_exact_split(customers: DataFrame, seed: int = SEED) -> DataFrame:
         .select("_slice", "_rank", "_place.*")
     )
     places = {
-        (slice_name, rank): F.struct(F.lit(text).alias("digest"), F.lit(key).alias(KEY))
+        (slice_name, rank): F.struct(F.lit(text).alias("_digest"), F.lit(key).alias(KEY))
         for slice_name, rank, text, key in candidates.collect()
     }
     place = F.col("_place")
@@ -113,13 +106,18 @@ def with_exact_split(customers: DataFrame, seed: int = SEED) -> DataFrame:
         .when(place > places[last_test], "val")
         .otherwise("test")
     )
-    return placed.withColumn("split", split).drop("_place", "_slice")
+    return placed.withColumn("split", split).drop("_digest", "_slice", "_place")
 
 
 def with_fold(customers: DataFrame, n_folds: int = N_FOLDS, seed: int = SEED) -> DataFrame:
     """Add `fold`, dealing each class out in shuffled order so that folds keep the class ratio."""
-    n_digits = math.ceil(math.log(16 * shuffle_partitions(customers.sparkSession), 16))
-    slices = F.substring("_digest", 1, n_digits)
-    shuffled = customers.withColumn("_digest", shuffle_key(KEY, seed))
-    dealt = with_rank(shuffled, "fold", ["_digest", KEY], by=[LABEL], first=0, slices=slices)
-    return dealt.withColumn("fold", (F.col("fold") % n_folds).cast("int")).drop("_digest")
+    shuffled = _shuffled(customers, seed)
+    dealt = with_rank(shuffled, "fold", ["_digest", KEY], by=[LABEL], first=0, slices=F.col("_slice"))
+    return dealt.withColumn("fold", (F.col("fold") % n_folds).cast("int")).drop("_digest", "_slice")
+
+
+def _shuffled(rows: DataFrame, seed: int) -> DataFrame:
+    """Add the shuffle key, and its first digits as even slices: 16 or more per partition, up to a million."""
+    n_digits = min(_MAX_SLICE_DIGITS, 1 + math.ceil(math.log(shuffle_partitions(rows.sparkSession), 16)))
+    keyed = rows.withColumn("_digest", shuffle_key(KEY, seed))
+    return keyed.withColumn("_slice", F.substring("_digest", 1, n_digits))

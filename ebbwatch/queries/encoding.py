@@ -43,7 +43,8 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_and_frequency_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """New customers' surnames as their frequency and churn rate among the training customers."""
     encoding = TargetEncoding.fit(customers(spark, data_dir), "surname")
-    encoded = encoding.encode(new_customers(spark, data_dir), "surname_mean", frequency="surname_freq")
+    rows = new_customers(spark, data_dir)
+    encoded = encoding.encode(rows, surname_freq=encoding.frequency(), surname_mean=encoding.rate())
     rounded = two_decimals(F.col("surname_mean")).alias("surname_mean_rounded")
     return encoded.select(KEY, "surname_freq", "surname_mean", rounded)
 
@@ -52,7 +53,8 @@ def leave_one_out_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training customer's surname as the churn rate of the others who bear it."""
     train = customers(spark, data_dir)
     encoding = TargetEncoding.fit(train, "surname")
-    encoded = encoding.encode(train, "surname_enc", trained_on=True, frequency="surname_freq")
+    rate = encoding.rate(trained_on=True)
+    encoded = encoding.encode(train, surname_freq=encoding.frequency(), surname_enc=rate)
     rounded = two_decimals(F.col("surname_enc")).alias("surname_enc_rounded")
     return encoded.select(KEY, "surname_freq", "surname_enc", rounded)
 
@@ -61,7 +63,7 @@ def target_encoding_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly the plain and the leave-one-out surname rate correlate with the label."""
     train = customers(spark, data_dir)
     encoding = TargetEncoding.fit(train, "surname")
-    both = encoding.encode(encoding.encode(train, "plain"), "leave_one_out", trained_on=True)
+    both = encoding.encode(train, plain=encoding.rate(), leave_one_out=encoding.rate(trained_on=True))
     pairs = [("plain", LABEL), ("leave_one_out", LABEL), ("plain", "leave_one_out")]
     return pair_correlations(both, pairs).selectExpr("a as series_a", "b as series_b", "correlation")
 
@@ -95,7 +97,7 @@ def ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
     surnames = TargetEncoding.fit(customers(spark, data_dir), "surname")
     needed = ["surname", "age", "tenure", "balance", "num_of_products", "estimated_salary"]
     updates = without_copies(feed(spark, data_dir).select("update_id", KEY, *needed))
-    derived = surnames.encode(updates, "rate").withColumns(derived_features(F.col("rate")))
+    derived = surnames.encode(updates, **derived_features(surnames.rate()))
     return derived.select("update_id", KEY, *DERIVED_FEATURES)
 
 
@@ -103,12 +105,12 @@ def standard_scale_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One standardised feature vector per training and new customer."""
     training = TrainingSet.of(customers(spark, data_dir))
     ResultStore.scratch(spark, "scaling").write("scaler", training.scaler.to_table(spark))
+    vector = feature_array(MODEL_FEATURES).alias("features")
     sources = {
-        "train": training.standardised(),
-        "holdout": training.standardised(new_customers(spark, data_dir)),
+        "train": training.standardised().select(KEY, vector),
+        "holdout": training.standardised(new_customers(spark, data_dir)).select(KEY, vector),
     }
-    vector = feature_array(MODEL_FEATURES).alias("features")
-    return union_named("source", sources).select("source", KEY, vector)
+    return union_named("source", sources)
 
 
 def scale_selected_rounded(spark: SparkSession, data_dir: str) -> DataFrame:

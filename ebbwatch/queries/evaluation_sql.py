@@ -1,4 +1,4 @@
-"""The evaluation of logged scores stated in DuckDB's SQL."""
+"""The evaluation of logged scores stated in DuckDB's SQL, given at least one scored customer."""
 
 from ebbwatch.queries.inputs_sql import (
     ATTRIBUTE_LIST,

@@ -51,14 +51,12 @@ def spot_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty random parameter combinations for the booster, ranked by cross-validated F1."""
-    store = ResultStore.scratch(spark, "random-search")
-    return tuning.search(customers(spark, data_dir), tuning.random_candidates(), store)
+    return tuning.search_at_random(customers(spark, data_dir), ResultStore.scratch(spark, "random-search"))
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """A grid of eighteen feature shares and leaf penalties, ranked by cross-validated F1."""
-    store = ResultStore.scratch(spark, "grid-search")
-    results = tuning.search(customers(spark, data_dir), tuning.grid_candidates(), store)
+    results = tuning.search_grid(customers(spark, data_dir), ResultStore.scratch(spark, "grid-search"))
     return results.select(*tuning.GRID_SPACE, "n_scored", "fold_f1", "mean_f1", "std_f1", "f1_rank")
 
 

@@ -120,7 +120,7 @@ def boosted_trees_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """New customers scored by a fast-learning, a slow-learning and a recall-oriented booster."""
     train = customers(spark, data_dir)
     builder = FeatureBuilder.fit(train, rounded=True)
-    models = fit_boosted(builder.build(train, trained_on=True), MODEL_FEATURES, [*SHORT_BOOSTERS.values()])
+    models = fit_boosted(builder.training_rows(train), MODEL_FEATURES, [*SHORT_BOOSTERS.values()])
     by_model = F.map_from_arrays(F.lit(list(SHORT_BOOSTERS)), "scores")
     return (
         builder.build(new_customers(spark, data_dir))
@@ -178,7 +178,7 @@ def _scores(rows: DataFrame, probability: Column) -> DataFrame:
 def _forest_scores(spark: SparkSession, data_dir: str, settings: ForestSettings) -> DataFrame:
     train = customers(spark, data_dir)
     builder = FeatureBuilder.fit(train, rounded=True)
-    forest = fit_forest(builder.build(train, trained_on=True), MODEL_FEATURES, settings)
+    forest = fit_forest(builder.training_rows(train), MODEL_FEATURES, settings)
     return _scores(builder.build(new_customers(spark, data_dir)), F.least(forest.score(), F.lit(1.0)))
 
 

@@ -20,7 +20,7 @@ def surname_counts(store: ResultStore) -> StreamedTable:
 def count_surnames(
     customers: DataFrame, store: ResultStore, every: str | None = None
 ) -> list[StreamingQuery]:
-    """Keep `surname_counts` current."""
+    """Keep `surname_counts`, from which surnames are encoded, current as labelled customers arrive."""
     counts = level_outcomes(customers, "surname")
     return [start(counts, surname_counts(store).write, store, "surname_counts", every)]
 

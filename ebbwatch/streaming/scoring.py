@@ -1,11 +1,14 @@
 """Scoring the customer feed as it arrives."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ebbwatch.models.scorer import ChurnScorer
 from ebbwatch.operators.updates import latest_updates, unusable_updates, without_copies
 from ebbwatch.schema import KEY, LIST_THRESHOLD, TABLE_TYPES, ddl
+from ebbwatch.sources.scratch import materialize
 from ebbwatch.sources.store import ResultStore
 from ebbwatch.streaming.running import start
 from ebbwatch.streaming.tables import StreamedTable
@@ -32,11 +35,7 @@ def score_feed(
     feed: DataFrame, scorer: ChurnScorer, store: ResultStore, every: str | None = None
 ) -> list[StreamingQuery]:
     """Append each update's score to `feed_scores` exactly once, however often it is delivered."""
-
-    def write(updates: DataFrame, batch_id: int) -> None:
-        scores = scorer.score(updates).select("update_id", KEY, "probability", "prediction")
-        feed_scores(store).write(scores, batch_id)
-
+    write = partial(_write_scores, scorer, feed_scores(store))
     return [start(without_copies(feed), write, store, "scores", every)]
 
 
@@ -47,11 +46,15 @@ def keep_list_current(
 
     The stream's state holds each customer's latest update, so one that arrives late changes nothing.
     """
-
-    def write(latest: DataFrame, batch_id: int) -> None:
-        likely_leavers(store).write(scorer.score(latest).select(KEY, "update_id", "probability"), batch_id)
-
+    write = partial(_write_scores, scorer, likely_leavers(store))
     return [
         start(latest_updates(feed), write, store, "likely_leavers", every),
         start(unusable_updates(feed), quarantine(store).write, store, "quarantine", every),
     ]
+
+
+def _write_scores(scorer: ChurnScorer, table: StreamedTable, records: DataFrame, batch_id: int) -> None:
+    if not scorer.builder.is_broadcast:
+        # A shuffled lookup reads the batch twice, and the stream's state must be updated only once.
+        records = materialize(records)
+    table.write(scorer.score(records), batch_id)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ebbwatch.sources.store import ResultStore
 from ebbwatch.sources.tables import small_table
@@ -30,8 +31,8 @@ class StreamedTable:
     snapshot_every: int = 20
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
-        """Record one batch's rows."""
-        self._write_part(_CHANGES, changes, batch_id)
+        """Record one batch's rows; columns that the table does not have are left out."""
+        self._write_part(_CHANGES, changes.to(StructType.fromDDL(self.schema)), batch_id)
         if self.keys and (batch_id + 1) % self.snapshot_every == 0:
             self._write_part(_SNAPSHOT, self.read(), batch_id)
 

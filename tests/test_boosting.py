@@ -120,18 +120,18 @@ def test_models_trained_together_equal_those_trained_alone(training):
 def test_losing_every_cached_block_changes_nothing(spark, training, monkeypatch):
     settings = replace(SETTINGS, rounds=110, max_depth=2)
     (undisturbed,) = fit_boosted(*training, [settings])
-    run_pass, n_passes = boosting._run_pass, 0
+    run_pass, states = boosting._run_pass, []
 
-    def run_after_losses(*arguments):
-        nonlocal n_passes
-        n_passes += 1
-        if n_passes % 5 == 0:
+    def run_after_losses(binned, blocks, fits):
+        states.append(blocks)
+        if len(states) % 5 == 0:
             for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
                 cached.unpersist(True)
-        return run_pass(*arguments)
+        return run_pass(binned, blocks, fits)
 
     monkeypatch.setattr(boosting, "_run_pass", run_after_losses)
     assert as_bytes(fit_boosted(*training, [settings])[0]) == as_bytes(undisturbed)
+    assert any(state.isCheckpointed() for state in states)
 
 
 def test_training_leaves_nothing_cached_and_scores_as_the_trees_say(spark, training):

@@ -70,7 +70,8 @@ def test_a_label_never_reaches_its_own_encoding(spark):
         names = ["Ash", "Ash", "Ash", "Elm", None, None]
         records = [{KEY: no, "surname": names[no], LABEL: label} for no, label in enumerate(labels)]
         train = frame(spark, "bank_customers", records)
-        rates = TargetEncoding.fit(train, "surname").encode(train, "rate", trained_on=True)
+        encoding = TargetEncoding.fit(train, "surname")
+        rates = encoding.encode(train, rate=encoding.rate(trained_on=True))
         return [row.rate for row in rates.orderBy(KEY).collect()]
 
     labels = [1, 0, 1, 1, 0, 0]

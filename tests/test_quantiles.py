@@ -26,7 +26,7 @@ def values(spark):
     return spark.createDataFrame(table).repartition(4)
 
 
-@pytest.mark.parametrize("budget", [1, 2**18])
+@pytest.mark.parametrize("budget", [1, 2**15])
 def test_quantiles_are_exact_however_often_buckets_must_be_split(values, budget, monkeypatch):
     monkeypatch.setattr(quantiles, "_BUCKET_BUDGET", budget)
     summaries = summarise_values(values, ["series"], SHARES)
