@@ -7,8 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.arithmetic import sigmoid
 from ebbwatch.models.boosting import BoostSettings
+from ebbwatch.models.forests import RANDOM_FOREST, fit_forest
+from ebbwatch.models.naive_bayes import NaiveBayes
+from ebbwatch.models.neighbours import NeighbourIndex, vote
 from ebbwatch.models.scorer import ChurnScorer
+from ebbwatch.operators.features import TrainingSet
 from ebbwatch.operators.splitting import in_split, with_fold, with_split
 from ebbwatch.plans import merging, retraining, training_run, tuning
 from ebbwatch.plans.baselines import compare_baselines
@@ -19,8 +24,9 @@ from ebbwatch.plans.preparation import TableEncodings, prepare_tables
 from ebbwatch.plans.reporting import LIST_TABLE, report_likely_leavers
 from ebbwatch.plans.spot_check import spot_check
 from ebbwatch.queries import inputs
-from ebbwatch.schema import CONTINUOUS_FEATURES, KEY, LABEL
+from ebbwatch.schema import CONTINUOUS_FEATURES, KEY, LABEL, MODEL_FEATURES
 from ebbwatch.sources.extracts import HEADER
+from ebbwatch.sources.scratch import materialize
 from tests.brute_force import roc_area
 from tests.comparison import run_sql
 from tests.made_up import frame
@@ -46,6 +52,11 @@ def read_list(store):
     return rows
 
 
+def f1_of(scores):
+    flagged = scores.probability > 0.5
+    return 2 * scores[LABEL][flagged].sum() / (flagged.sum() + scores[LABEL].sum())
+
+
 def assert_counts_add_up(results):
     assert (results.tp + results.fp + results.fn + results.tn == results.n_rows).all()
     assert (results.tp + results.fn == results.n_leavers).all()
@@ -90,7 +101,7 @@ def test_the_baselines_beat_chance_on_validation_rows(many_customers, store):
     assert store.read("classification_reports").count() == 24
 
 
-def test_the_spot_check_scores_every_customer_once_with_every_model(customers, store):
+def test_the_spot_check_scores_everyone_once_as_models_fitted_on_their_own_would(customers, store):
     results = spot_check(customers, store, tree_counts=(3, 8)).toPandas()
     assert len(results) == 30 and results.model.nunique() == 15
     assert (results.n_scored == customers.count()).all()
@@ -99,6 +110,20 @@ def test_the_spot_check_scores_every_customer_once_with_every_model(customers, s
     assert results.mean_score.to_numpy() == pytest.approx(scores.mean(axis=1))
     assert results.std_score.to_numpy() == pytest.approx(scores.std(axis=1))
 
+    folded = materialize(with_fold(customers))
+    training, held_out = TrainingSet.of(folded.where("fold != 2"), rounded=True), folded.where("fold = 2")
+    forest = fit_forest(training.rows, MODEL_FEATURES, replace(RANDOM_FOREST, n_trees=3))
+    bayes = NaiveBayes.fit(training.filled(), MODEL_FEATURES)
+    index = NeighbourIndex.build(training.for_distances(), MODEL_FEATURES, 5)
+    on_their_own = {
+        "rf_3": training.builder.build(held_out).withColumn("probability", forest.score()),
+        "gauss_nb": training.filled(held_out).withColumn("probability", sigmoid(bayes.gaussian())),
+        "knn_5": vote(index.search(training.for_distances(held_out)), [5]).join(held_out, KEY),
+    }
+    by_model = results[results.metric == "f1"].set_index("model").fold_scores
+    for model, scored in on_their_own.items():
+        assert by_model[model][2] == pytest.approx(f1_of(scored.toPandas()))
+
 
 def test_candidates_are_distinct_and_repeatable():
     assert len(set(tuning.random_candidates())) == 20 and len(set(tuning.grid_candidates())) == 18
@@ -114,9 +139,7 @@ def test_a_fold_score_equals_training_without_that_fold_by_hand(customers, store
 
     folded = with_fold(customers)
     scores = ChurnScorer.train(folded.where("fold != 3"), SHORT).score(folded.where("fold = 3")).toPandas()
-    flagged = scores.probability > 0.5
-    f1 = 2 * scores[LABEL][flagged].sum() / (flagged.sum() + scores[LABEL].sum())
-    assert results[1].fold_f1[3] == pytest.approx(f1)
+    assert results[1].fold_f1[3] == pytest.approx(f1_of(scores))
 
 
 def test_all_five_ensemble_candidates_rank_validation_customers_well(many_customers, store):
