@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.vectors import feature_array
 from ebbwatch.models.blocks import BLOCK_ROWS, FAN_IN, numpy_blocks
 from ebbwatch.models.ensemble import LEAF, TreeEnsemble
-from ebbwatch.operators.quantiles import summarise_values
+from ebbwatch.operators.quantiles import ValueSummary, summarise_values
 from ebbwatch.schema import KEY, LABEL
 
 # Bin 0 holds the nulls, and the values fill up to MAX_BINS more.
 MAX_BINS = 32
 WIDTH = MAX_BINS + 1
 
-# A bin's edge may miss its quantile by this share of the rows.
+# The quantiles at which bins end, and the share of the rows by which an edge may miss its own.
+_EDGE_SHARES = np.arange(1, MAX_BINS) / MAX_BINS
 _EDGE_TOLERANCE = 0.5 / MAX_BINS
 
 # Large inputs are trained on where they lie. Small ones tend to come in too few partitions or in too
@@ -104,30 +105,37 @@ class BinnedRows:
 
 
 def _counts_and_edges(rows: DataFrame, features: Sequence[str]) -> tuple[dict, dict]:
-    """Per set: its rows and leavers, and a features-by-bins table of upper edges.
-
-    A feature with few values gets a bin for each. The last bin is open at the top.
-    """
+    """Per set: its rows and leavers, and a features-by-bins table of upper edges, the last one open."""
     cells = F.posexplode(feature_array([*features, LABEL])).alias("position", "value")
     values = rows.select(_SET, cells).where(F.col("value").isNotNull())
-    shares = np.arange(1, MAX_BINS) / MAX_BINS
-    summaries = summarise_values(values, [_SET, "position"], shares, _EDGE_TOLERANCE)
+    summaries = summarise_values(values, [_SET, "position"], _EDGE_SHARES, _EDGE_TOLERANCE)
     if not summaries:
         raise ValueError("there are no rows to train on")
 
     class_counts = {}
     edges = {int(number): np.full((len(features), MAX_BINS), np.finfo(float).max) for number, _ in summaries}
     for (number, position), summary in summaries.items():
-        buckets = summary.buckets
         if position == len(features):
-            class_counts[int(number)] = summary.n, int(buckets.n[buckets.low == 1].sum())
+            class_counts[int(number)] = summary.n, int(summary.buckets.n[summary.buckets.low == 1].sum())
         else:
-            tops = (buckets if len(buckets) <= MAX_BINS else summary.around(shares)[::2]).high.unique()
-            inner = tops[tops < summary.extremes[1]]
+            inner = _inner_edges(summary)
             edges[number][position, : len(inner)] = inner
     return class_counts, edges
 
 
+def _inner_edges(summary: ValueSummary) -> np.ndarray:
+    """An edge after each quantile, or after each value if there are few.
+
+    Edges lie halfway to the next value, so a rule does not hinge on a feature's last digit.
+    """
+    buckets = summary.buckets
+    tops = buckets if len(buckets) <= MAX_BINS else summary.around(_EDGE_SHARES)[::2]
+    places = np.setdiff1d(tops.index, [len(buckets) - 1])
+    below, above = buckets.high.to_numpy()[places], buckets.low.to_numpy()[places + 1]
+    halfway = below / 2 + above / 2
+    return np.where(halfway < above, halfway, below)
+
+
 def _binned(matrix: np.ndarray, edges: dict[int, np.ndarray]) -> Iterator[tuple]:
     """One block for each set that has rows in the matrix."""
     for number in np.unique(matrix[0]).astype(int).tolist():

@@ -53,7 +53,7 @@ def test_the_rule_table_counts_the_customers_who_reach_each_node(spark, any_dir)
         rows = reaching.pop(node.node_no)
         assert (node.n_rows, node.n_leavers) == (len(rows), rows[LABEL].sum())
         if node.feature is not None:
-            goes_left = rows[node.feature] <= node.threshold + 1e-12 * abs(node.threshold)
+            goes_left = rows[node.feature] <= node.threshold
             reaching |= {2 * node.node_no: rows[goes_left], 2 * node.node_no + 1: rows[~goes_left]}
     assert not reaching
 
