@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.models.scorer import ChurnScorer
-from ebbwatch.plans import merging, tuning
+from ebbwatch.plans import merging, retraining, tuning
 from ebbwatch.plans.baselines import compare_baselines
 from ebbwatch.plans.ensembles import experiment_with_ensembles
 from ebbwatch.plans.exploration import explore
@@ -94,6 +94,13 @@ def _merge(args: argparse.Namespace, store: ResultStore) -> DataFrame:
     return merged.groupBy("action").count()
 
 
+def _retrain(args: argparse.Namespace, store: ResultStore) -> DataFrame:
+    original, arrived = _snapshot(args, store.spark), read_as(store.spark, args.input, "holdout_customers")
+    if not retraining.has_model(store):
+        retraining.train_first_version(original, store)
+    return retraining.train_next_version(original, arrived, store)
+
+
 def _stream(args: argparse.Namespace, store: ResultStore) -> None:
     spark = store.spark
     match args.name:
@@ -154,12 +161,13 @@ def _parser() -> argparse.ArgumentParser:
     command("analyse", _analyse, "run one ready-made analysis", "folder of the tables", ANALYSES)
     report = command("report", _report, "write the ranked list of likely leavers", "customer table")
     merge = command("merge", _merge, "merge a feed into the stored customer table", "customer feed")
+    retrain = command("retrain", _retrain, "add a version of the logistic model", "customers labelled since")
     stream = command("stream", _stream, "run a streaming job", "folder where files arrive", STREAMS)
 
     report.add_argument("--threshold", type=float, default=LIST_THRESHOLD, help="probability to exceed")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     for takes_model in (report, stream):
         takes_model.add_argument("--model", help="saved model folder, or a node table with --snapshot")
-    for takes_snapshot in (report, merge, stream):
+    for takes_snapshot in (report, merge, retrain, stream):
         takes_snapshot.add_argument("--snapshot", help="labelled customer table")
     return parser

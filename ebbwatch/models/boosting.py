@@ -224,6 +224,7 @@ def boost(binned: BinnedRows, models: Sequence[BoostSettings]) -> dict[int, list
 
     If the rows alone cannot occupy all cores, the models are trained in several groups at once.
     """
+    # Without a folder for checkpoints, fail now rather than many passes in.
     shared_folder(binned.spark)
     cores = binned.spark.sparkContext.defaultParallelism
     n_groups = min(len(models), math.ceil(cores / binned.blocks.getNumPartitions()))

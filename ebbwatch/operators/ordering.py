@@ -30,7 +30,7 @@ def running_totals(
 
     Slices come from range partitioning, which is checkpointed because its boundaries are sampled.
     With only a few groups, a caller who knows an evenly filled value that never falls along `order`
-    can pass it as `slices` and save that step.
+    can pass it as `slices` and save that step; the rows are then read twice.
     """
     if not by:
         whole = running_totals(rows.withColumn(_WHOLE, F.lit(0)), order, amounts, [_WHOLE], slices)

@@ -20,7 +20,8 @@ SPLITS = ("train", "val", "test")
 TEST_PERCENT = 10
 VAL_PERCENT = 12
 
-_MAX_SLICE_DIGITS = 5
+# At most 65,536 slices, which bounds the slice counts that are collected or broadcast.
+_MAX_SLICE_DIGITS = 4
 
 
 def sample_share(rows: DataFrame, share: float, seed: str | int = "sample") -> DataFrame:
@@ -117,7 +118,7 @@ def with_fold(customers: DataFrame, n_folds: int = N_FOLDS, seed: int = SEED) ->
 
 
 def _shuffled(rows: DataFrame, seed: int) -> DataFrame:
-    """Add the shuffle key, and its first digits as even slices: 16 or more per partition, up to a million."""
+    """Add the shuffle key, and its first digits as even slices, several for each partition."""
     n_digits = min(_MAX_SLICE_DIGITS, 1 + math.ceil(math.log(shuffle_partitions(rows.sparkSession), 16)))
     keyed = rows.withColumn("_digest", shuffle_key(KEY, seed))
     return keyed.withColumn("_slice", F.substring("_digest", 1, n_digits))

@@ -32,9 +32,14 @@ class LogisticScorer:
         return standardised(self.scaler, self.builder.build(customers, trained_on))
 
 
+def has_model(store: ResultStore) -> bool:
+    """Whether a first version has been saved completely."""
+    return store.has("coefficients")
+
+
 def train_first_version(customers: DataFrame, store: ResultStore) -> DataFrame:
     """Fit and save the model with its encodings and scaling; return its coefficients."""
-    if store.has("coefficients"):
+    if has_model(store):
         raise FileExistsError(f"{store.root} already holds a model; update it or use a new folder")
     training = TrainingSet.of(customers)
     model = fit_logistic(training.standardised(), MODEL_FEATURES, training.class_weights)
@@ -48,7 +53,7 @@ def train_next_version(original: DataFrame, arrived: DataFrame, store: ResultSto
 
     `original` are the customers of the first version and `arrived` all that were labelled since.
     Surname rates, scaling and class weights stay as they are, so coefficients remain comparable.
-    The result equals a fresh fit on all the rows, but takes only two or three passes.
+    The result equals a fresh fit on all the rows, in fewer passes.
     """
     saved = LogisticScorer.load(store)
     columns = [*MODEL_FEATURES, LABEL]

@@ -32,3 +32,9 @@ def test_an_analysis_is_written_and_shown(small_dir, store, capsys):
 def test_a_stream_works_off_the_files_that_are_there(awkward_dir, store):
     main(["stream", "surnames", "--input", table_path(awkward_dir, "bank_customers"), "--output", store.root])
     assert sum(row.level_rows for row in surname_counts(store).read().collect()) == 300
+
+
+def test_retraining_starts_with_a_first_version(small_dir, store):
+    snapshot, arrived = table_path(small_dir, "bank_customers"), table_path(small_dir, "holdout_customers")
+    main(["retrain", "--snapshot", snapshot, "--input", arrived, "--output", store.root])
+    assert store.latest_version("coefficients") == 2
