@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.arithmetic import quoted
@@ -19,6 +19,11 @@ _ROW_OVERHEAD_BYTES = 32
 _SALT = "_salt"
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The measured size in bytes up to which a table is sent to every executor."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def table_bytes(key: str, n_values: int) -> Column:
     """An aggregate for the size in memory of a table with a key and some numbers per row."""
     key_bytes = F.zeroifnull(F.octet_length(F.col(key).cast("string")))
@@ -42,8 +47,7 @@ class Lookup:
     @property
     def is_broadcast(self) -> bool:
         """Whether the table is small enough to be sent to every executor."""
-        limit = self.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        return self.size_bytes <= int(limit)
+        return self.size_bytes <= broadcast_limit(self.table.sparkSession)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the table's columns to the rows; they are null for a null or unknown key."""
