@@ -68,6 +68,17 @@ def map_slices(frame: DataFrame, function: Callable[[pa.RecordBatch], Sequence],
     return frame.mapInArrow(run, schema)
 
 
+def map_text_column(name: str, function: Callable[[pa.Array], np.ndarray]) -> Column:
+    """A number for each text, computed on the same small slices."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        parts = [function(rows[0]) for rows in _slices(pa.record_batch([texts], names=["text"]))]
+        return pa.array(np.concatenate([[], *parts]))
+
+    # Marked nondeterministic only so that using the number twice does not compute it twice.
+    return F.arrow_udf(run, "double").asNondeterministic()(text_or_empty(name))
+
+
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     sizes = np.full(batch.num_rows, _ROW_OVERHEAD_BYTES)
     for column in batch.columns:
