@@ -1,12 +1,17 @@
 """Ready-made corpus analyses of `(spark, data_dir)`, each over whole tables and whole texts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.contamination import benchmark_overlap
 from ebbwatch.llm.mixing import cycling_weights, plan_mix
 from ebbwatch.llm.near_duplicates import near_duplicate_groups
+from ebbwatch.llm.personal_data import CERTAIN_KINDS, KINDS, PersonalDataDetector
+from ebbwatch.llm.personal_formats import starter_examples
+from ebbwatch.llm.quality import KEEP_FROM, QualityModel
 from ebbwatch.llm.repeated_spans import remove_repeated_spans
+from ebbwatch.llm.sparse import is_held_out
+from ebbwatch.llm.toxicity import ToxicityModel
 from ebbwatch.llm.url_rules import ALLOW, BLOCK, judge_urls, rule_table
 from ebbwatch.llm.words import split_words
 from ebbwatch.sources.tables import table_path
@@ -26,6 +31,16 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that classifiers may learn from: all but the held-out fifth."""
+    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def span_list(spans: Column) -> Column:
+    """Spans as `kind:start:end`, joined by commas."""
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one to keep."""
     return near_duplicate_groups(read_corpus_table(spark, data_dir))
@@ -61,3 +76,33 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good, and whether its label was kept from the classifier."""
+    docs = read_corpus_table(spark, data_dir)
+    model = QualityModel.train(docs, training_labels(spark, data_dir))
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= KEEP_FROM).cast("int"))
+
+
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's severity from 0 (clean) to 3, and whether its label was kept from the model."""
+    docs = read_corpus_table(spark, data_dir)
+    model = ToxicityModel.train_on_flags(docs, training_labels(spark, data_dir))
+    return model.grade(docs).withColumn("held_out", is_held_out())
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's strict matches, counted and digested, and all its spans of personal data."""
+
+    def of_kind(kind: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"] == kind)
+
+    detector = PersonalDataDetector.train(starter_examples(spark))
+    return detector.detect(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in CERTAIN_KINDS],
+        F.sha2(span_list(F.concat(*map(of_kind, CERTAIN_KINDS))), 256).alias("base_sha256"),
+        span_list(F.concat(*map(of_kind, KINDS))).alias("spans"),
+    )
