@@ -1,78 +1,83 @@
-"""Binned training rows that stay on the executors, and the passes that tree models make over them.
-
-In a pass every partition sums a few amounts per tree leaf, feature and bin. Spark adds those sums
-up, and the totals decide the next level of every tree that is being grown.
-"""
+"""Training rows for tree models, with each feature reduced to the number of its bin."""
 
 import math
-from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.vectors import feature_array
-from ebbwatch.models.blocks import BLOCK_ROWS, FAN_IN, numpy_blocks
+from ebbwatch.models.blocks import numpy_blocks
 from ebbwatch.models.ensemble import LEAF, TreeEnsemble
-from ebbwatch.operators.quantiles import ValueSummary, summarise_values
+from ebbwatch.operators.quantiles import fine_buckets
 from ebbwatch.schema import KEY, LABEL
 
-# Bin 0 holds the nulls, and the values fill up to MAX_BINS more.
-MAX_BINS = 32
-WIDTH = MAX_BINS + 1
-
-# The quantiles at which bins end, and the share of the rows by which an edge may miss its own.
-_EDGE_SHARES = np.arange(1, MAX_BINS) / MAX_BINS
-_EDGE_TOLERANCE = 0.5 / MAX_BINS
+# The most bins that a feature's values get. Nulls have one more, bin 0.
+MAX_BINS_SETTING = "spark.ebbwatch.maxBins"
+DEFAULT_MAX_BINS = 255
 
-# Large inputs are trained on where they lie. Small ones tend to come in too few partitions or in too
-# many, so they are rearranged into even shards, none so small that scheduling it would dominate.
-_MAX_REARRANGED_ROWS = 20_000_000
-_MIN_SHARD_ROWS = 10_000
+# A training set gets one partition for every so many rows, which are about 3 MB once binned.
+PARTITION_ROWS_SETTING = "spark.ebbwatch.trainingRowsPerPartition"
+DEFAULT_PARTITION_ROWS = 2**17
 
 _SET = "_training_set"
 
 
+@dataclass(frozen=True)
+class Bins:
+    """The bins of one training set, feature after feature: each one's smallest value and upper edge."""
+
+    widths: np.ndarray
+    lows: np.ndarray
+    edges: np.ndarray
+
+    @classmethod
+    def of(cls, buckets: Sequence[pd.DataFrame | None], max_bins: int) -> "Bins":
+        """From each feature's ordered value buckets, or None where it is always null."""
+        lows, edges = zip(*[_lows_and_edges(own, max_bins) for own in buckets])
+        return cls(np.array([len(own) for own in lows]), np.concatenate(lows), np.concatenate(edges))
+
+    def places(self, features: np.ndarray, bins: np.ndarray) -> np.ndarray:
+        """Where these bins of these features are in `lows` and `edges`."""
+        return (self.widths.cumsum() - self.widths)[features] + bins
+
+    def numbers(self, values: np.ndarray) -> np.ndarray:
+        """The bin of each value in a features-by-rows matrix."""
+        edges = np.split(self.edges, self.widths.cumsum()[:-1])
+        numbers = 1 + np.stack([np.searchsorted(own[1:], row) for own, row in zip(edges, values)])
+        return np.where(np.isnan(values), 0, numbers).astype(np.min_scalar_type(self.widths.max() - 1))
+
+
 @dataclass(frozen=True)
 class BinnedRows:
-    """One or more training sets with each feature reduced to the number of its quantile bin.
+    """One or more training sets, cached on the executors, each in partitions of its own.
 
-    An element of `blocks` is (set number, features-by-rows bin numbers, labels, hashed keys). Each
-    set lies in at most `n_shards` partitions. As a context manager, it frees the cached blocks.
+    An element of `blocks` is (set number, features-by-rows bin numbers, labels, hashed keys). As a
+    context manager, it frees the cached blocks.
     """
 
     spark: SparkSession
     blocks: RDD
     features: Sequence[str]
-    edges: dict[int, np.ndarray]
+    bins: dict[int, Bins]
     class_counts: dict[int, tuple[int, int]]
-    n_shards: int
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, features: Sequence[str], sets: str | None = None, n_shards: int | None = None
-    ) -> "BinnedRows":
-        """Bin the rows. The column `sets` numbers separate training sets from 0; else there is one."""
+    def of(cls, rows: DataFrame, features: Sequence[str], sets: str | None = None) -> "BinnedRows":
+        """Bin the rows. The column `sets` numbers separate training sets; without it there is one."""
         spark = rows.sparkSession
         # 53 bits of the key's hash survive the trip to the tasks as a double.
         hashed_key = F.shiftrightunsigned(F.xxhash64(KEY), 11).alias(KEY)
         rows = rows.select((F.col(sets) if sets else F.lit(0)).alias(_SET), LABEL, hashed_key, *features)
-        class_counts, edges = _counts_and_edges(rows, features)
-        blocks = numpy_blocks(rows, rows.columns).flatMap(partial(_binned, edges=edges))
-
-        cores = spark.sparkContext.defaultParallelism
-        n_sets, (largest, _) = max(class_counts) + 1, max(class_counts.values())
-        if n_shards is None and largest > _MAX_REARRANGED_ROWS:
-            n_shards = blocks.getNumPartitions()
-        else:
-            n_shards = n_shards or max(1, min(cores, FAN_IN, largest // (_MIN_SHARD_ROWS * n_sets)))
-            dealt = blocks.flatMap(partial(_dealt, n_shards=n_shards)).partitionBy(n_sets * n_shards, int)
-            blocks = dealt.values().mapPartitions(_rejoined)
-        blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        return cls(spark, blocks, features, edges, class_counts, n_shards)
+        class_counts, bins = _counts_and_bins(rows, features)
+        blocks = numpy_blocks(_partitioned(rows, class_counts), rows.columns).map(partial(_binned, bins))
+        return cls(spark, blocks.persist(StorageLevel.MEMORY_AND_DISK), features, bins, class_counts)
 
     def __enter__(self) -> "BinnedRows":
         return self
@@ -80,106 +85,71 @@ class BinnedRows:
     def __exit__(self, *exception: object) -> None:
         self.blocks.unpersist()
 
-    def reduce(self, measured: RDD, decide: Callable, n_keys: int) -> dict:
-        """Add up (key, named sums) pairs and return `decide(key, totals)` for each key.
-
-        A key belongs to one training set. Its partial sums are merged FAN_IN at a time, and the
-        decision is taken where the totals arise, so only the decisions travel back.
-        """
-        partials, n_parts = measured.mapPartitions(_sum_by_key), self.n_shards
-        if 1 < n_parts <= FAN_IN // n_keys:
-            return {key: decide(key, totals) for key, totals in _sum_by_key(partials.collect())}
-        while n_parts > 1:
-            n_parts = math.ceil(n_parts / FAN_IN)
-            partials = _merged(partials, n_parts, min(n_keys * n_parts, partials.getNumPartitions()))
-        return dict(partials.map(lambda pair: (pair[0], decide(*pair))).collect())
-
     def to_ensemble(self, set_no: int, trees: Iterable[np.ndarray]) -> TreeEnsemble:
         """Finished trees, with the bin numbers in their thresholds turned back into values."""
-        finished = [tree.copy() for tree in trees]
+        finished, bins = [tree.copy() for tree in trees], self.bins[set_no]
         for tree in finished:
             splits = tree["feature"] != LEAF
-            bins = tree["threshold"][splits].astype(int)
-            tree["threshold"][splits] = self.edges[set_no][tree["feature"][splits], bins - 1]
+            places = bins.places(tree["feature"][splits], tree["threshold"][splits].astype(int))
+            tree["threshold"][splits] = bins.edges[places]
         return TreeEnsemble(self.features, finished)
 
 
-def _counts_and_edges(rows: DataFrame, features: Sequence[str]) -> tuple[dict, dict]:
-    """Per set: its rows and leavers, and a features-by-bins table of upper edges, the last one open."""
+def _counts_and_bins(rows: DataFrame, features: Sequence[str]) -> tuple[dict, dict]:
+    """Per set: its numbers of rows and leavers, and its bins."""
+    max_bins = int(rows.sparkSession.conf.get(MAX_BINS_SETTING, str(DEFAULT_MAX_BINS)))
     cells = F.posexplode(feature_array([*features, LABEL])).alias("position", "value")
-    values = rows.select(_SET, cells).where(F.col("value").isNotNull())
-    summaries = summarise_values(values, [_SET, "position"], _EDGE_SHARES, _EDGE_TOLERANCE)
-    if not summaries:
+    buckets = fine_buckets(rows.select(_SET, cells).where("value is not null"), [_SET, "position"], max_bins)
+    if not buckets:
         raise ValueError("there are no rows to train on")
 
-    class_counts = {}
-    edges = {int(number): np.full((len(features), MAX_BINS), np.finfo(float).max) for number, _ in summaries}
-    for (number, position), summary in summaries.items():
-        if position == len(features):
-            class_counts[int(number)] = summary.n, int(summary.buckets.n[summary.buckets.low == 1].sum())
-        else:
-            inner = _inner_edges(summary)
-            edges[number][position, : len(inner)] = inner
-    return class_counts, edges
-
-
-def _inner_edges(summary: ValueSummary) -> np.ndarray:
-    """An edge after each quantile, or after each value if there are few.
-
-    Edges lie halfway to the next value, so a rule does not hinge on a feature's last digit.
-    """
-    buckets = summary.buckets
-    tops = buckets if len(buckets) <= MAX_BINS else summary.around(_EDGE_SHARES)[::2]
-    places = np.setdiff1d(tops.index, [len(buckets) - 1])
-    below, above = buckets.high.to_numpy()[places], buckets.low.to_numpy()[places + 1]
+    class_counts, bins = {}, {}
+    for number in sorted({int(number) for number, _ in buckets}):
+        labels = buckets[number, len(features)]
+        class_counts[number] = int(labels.n.sum()), int(labels.n[labels.low == 1].sum())
+        bins[number] = Bins.of([buckets.get((number, position)) for position in range(len(features))], max_bins)
+    return class_counts, bins
+
+
+def _lows_and_edges(buckets: pd.DataFrame | None, max_bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """One feature's bins. Edges lie halfway to the next value, so no rule hinges on a last digit."""
+    if buckets is None:
+        return np.array([np.nan]), np.array([np.nan])
+    counts, lows, highs = (buckets[column].to_numpy() for column in ("n", "low", "high"))
+    ends = _bin_ends(counts, lows[1:] / 2 - highs[:-1] / 2, max_bins)
+    below, above = highs[ends], lows[ends + 1]
     halfway = below / 2 + above / 2
-    return np.where(halfway < above, halfway, below)
-
-
-def _binned(matrix: np.ndarray, edges: dict[int, np.ndarray]) -> Iterator[tuple]:
-    """One block for each set that has rows in the matrix."""
-    for number in np.unique(matrix[0]).astype(int).tolist():
-        _, labels, hashes, *values = matrix.compress(matrix[0] == number, axis=1)
-        bins = 1 + np.stack([np.searchsorted(*pair) for pair in zip(edges[number], values)])
-        bins[np.isnan(values)] = 0
-        yield number, bins.astype(np.uint8), labels == 1, hashes.astype(np.uint64)
-
-
-def _dealt(block: tuple, n_shards: int) -> Iterator[tuple[int, tuple]]:
-    """A block's rows divided by key, each part with the number of the partition it goes to."""
-    number, *columns = block
-    shards = columns[-1] % n_shards
-    for shard in np.unique(shards).tolist():
-        part = [column.compress(shards == shard, axis=-1) for column in columns]
-        yield number * n_shards + shard, (number, *part)
-
+    edges = np.where(halfway < above, halfway, below)
+    return np.r_[np.nan, lows[0], above], np.r_[np.nan, edges, np.finfo(float).max]
 
-def _rejoined(parts: Iterable[tuple]) -> Iterator[tuple]:
-    """One shard's parts as full blocks."""
-    if parts := list(parts):
-        numbers, *pieces = zip(*parts)
-        columns = [np.concatenate(piece, axis=-1) for piece in pieces]
-        n_blocks = math.ceil(len(columns[-1]) / BLOCK_ROWS)
-        for block in zip(*[np.array_split(column, n_blocks, axis=-1) for column in columns]):
-            yield numbers[0], *map(np.ascontiguousarray, block)
 
+def _bin_ends(counts: np.ndarray, gaps: np.ndarray, max_bins: int) -> np.ndarray:
+    """The buckets after which a bin ends: all of them, if they fit.
 
-def _added(first: dict, second: dict) -> dict:
-    return {name: sums + second[name] for name, sums in first.items()}
-
-
-def _sum_by_key(pairs: Iterable[tuple[Hashable, dict]]) -> Iterator:
-    totals = {}
-    for key, sums in pairs:
-        totals[key] = _added(totals[key], sums) if key in totals else sums
-    return iter(totals.items())
-
-
-def _merged(partials: RDD, n_parts: int, n_partitions: int) -> RDD:
-    """Shuffle partial sums into at most `n_parts` per key."""
-
-    def address(index: int, pairs: Iterable) -> Iterator:
-        return (((key, index % n_parts), sums) for key, sums in pairs)
-
-    merged = partials.mapPartitionsWithIndex(address).reduceByKey(_added, n_partitions)
-    return merged.map(lambda pair: (pair[0][0], pair[1]))
+    Otherwise heavy values get an edge on both sides and the widest gaps get one too, so that rare
+    values beside a common one or far from all others stay apart. The rest is cut into equal shares.
+    """
+    if len(counts) <= max_bins:
+        return np.arange(len(gaps))
+    heaviest = np.argsort(-counts, kind="stable")[: max_bins // 4]
+    heavy = heaviest[counts[heaviest] * max_bins >= counts.sum()]
+    fixed = np.unique(np.r_[heavy - 1, heavy, np.argsort(-gaps, kind="stable")[: max_bins // 16]])
+    light = np.where(np.isin(np.arange(len(counts)), heavy), 0, counts).cumsum()
+    n_shares = max_bins - len(fixed)
+    even = np.searchsorted(light, light[-1] * np.arange(1, n_shares) / n_shares)
+    return np.intersect1d(np.r_[fixed, even], np.arange(len(gaps)))
+
+
+def _partitioned(rows: DataFrame, class_counts: dict[int, tuple[int, int]]) -> DataFrame:
+    partition_rows = int(rows.sparkSession.conf.get(PARTITION_ROWS_SETTING, str(DEFAULT_PARTITION_ROWS)))
+    sizes = [math.ceil(n_rows / partition_rows) for n_rows, _ in class_counts.values()]
+    places = [
+        F.when(F.col(_SET) == number, end - size + F.col(KEY) % size)
+        for number, size, end in zip(class_counts, sizes, accumulate(sizes))
+    ]
+    return rows.repartitionById(sum(sizes), F.coalesce(*places).cast("int"))
+
+
+def _binned(bins: dict[int, Bins], matrix: np.ndarray) -> tuple:
+    set_no = int(matrix[0, 0])
+    return set_no, bins[set_no].numbers(matrix[3:]), matrix[1] == 1, matrix[2].astype(np.uint64)

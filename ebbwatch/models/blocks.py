@@ -25,21 +25,28 @@ def numpy_blocks(rows: DataFrame, columns: Sequence[str]) -> RDD:
     n_columns = len(columns)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = np.empty((n_columns, 0))
         for batch in batches:
-            for start in range(0, batch.num_rows, BLOCK_ROWS):
-                part = batch.slice(start, BLOCK_ROWS)
-                matrix = np.stack([column.to_numpy(zero_copy_only=False) for column in part.columns])
-                yield pa.record_batch({"block": [matrix.tobytes()]})
+            waiting = np.hstack([waiting, [column.to_numpy(zero_copy_only=False) for column in batch.columns]])
+            while waiting.shape[1] >= BLOCK_ROWS:
+                full, waiting = np.hsplit(waiting, [BLOCK_ROWS])
+                yield pa.record_batch({"block": [full.tobytes()]})
+        if waiting.size:
+            yield pa.record_batch({"block": [waiting.tobytes()]})
 
     doubles = rows.selectExpr(*[f"cast({quoted(column)} as double)" for column in columns])
     packed = doubles.mapInArrow(pack, "block binary")
     return packed.rdd.map(lambda row: np.frombuffer(row.block).reshape(n_columns, -1))
 
 
+def aggregation_depth(partials: RDD) -> int:
+    """How many stages a tree aggregation needs for so many partitions."""
+    return max(1, math.ceil(math.log(max(partials.getNumPartitions(), 1), FAN_IN)))
+
+
 def tree_sum(partials: RDD, zero: np.ndarray) -> np.ndarray:
     """The sum of equally shaped arrays, added up in as many stages as their number needs."""
-    depth = max(1, math.ceil(math.log(max(partials.getNumPartitions(), 1), FAN_IN)))
-    return partials.treeAggregate(zero, np.add, np.add, depth)
+    return partials.treeAggregate(zero, np.add, np.add, aggregation_depth(partials))
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

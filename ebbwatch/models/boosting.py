@@ -1,61 +1,35 @@
 """Gradient-boosted trees under log loss, with leaf penalties, a leaf limit and native nulls.
 
-Spark ML's booster has none of those three, and spends several jobs on each tree of one model. Here
-a pass over the rows serves many models and training sets, and finishes a few trees for each.
-
-It can do so because consecutive trees overlap: while one gets its last level, later ones get their
-upper levels. Splits are thus chosen from gradients that are some trees old. Leaf values are set
-last and strictly in order, each as a Newton step that accounts for all earlier trees: exactly for
-those of earlier passes, and to second order for those finished in the same pass.
+Spark ML's booster has none of those three. Trees are grown strictly one after another, each from the
+gradients that all earlier ones leave. A tree takes one pass per level, which many models and training
+sets can share, and its leaf values come from the last of those passes.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, combinations, takewhile
-from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from ebbwatch.models.binning import BinnedRows
 from ebbwatch.models.ensemble import TreeEnsemble
-from ebbwatch.models.growing import (
-    at_leaves,
-    best_splits,
-    grown,
-    histogram,
-    leaf_numbers,
-    leaves_of,
-    new_tree,
-    packed_amounts,
-)
+from ebbwatch.models.growing import Cells, Sapling, TreeRules, grow, leaves_reached, packed_amounts
+from ebbwatch.models.passes import Key, Rows, train_all
 from ebbwatch.operators.weighting import ClassWeights
-from ebbwatch.session import concurrently
-from ebbwatch.sources.scratch import shared_folder
 
 # Gradients are whole multiples of the largest class weight over this number.
 _RESOLUTION = 2.0**22
 _MIN_CURVATURE = 1e-3
 
-# Gradients change fastest at first, so the trees per pass go up by one only after this many trees.
-_RAMP_TREES = 10
-
-# Finished trees are added to the rows' cached log odds once this many have gathered, and every few
-# of those updates are checkpointed, so that a lost executor costs only a short replay.
-_TREES_PER_UPDATE = 20
-_UPDATES_PER_CHECKPOINT = 4
-
 
 @dataclass(frozen=True)
 class BoostSettings:
     """How to boost.
 
-    A `leaver_weight` of None balances the classes. `feature_share` is drawn anew for each tree.
-    `overlap` is how many trees a pass may start while others are unfinished. At 0 this is the
-    textbook algorithm, which takes `max_depth` + 1 passes per tree.
+    A `leaver_weight` of None balances the classes. `feature_share` is drawn anew for each tree. Trees
+    fill level by level, so a small `max_leaves` ends them before `max_depth` does.
     """
 
     rounds: int
@@ -68,171 +42,70 @@ class BoostSettings:
     l2: float = 1.0
     leaver_weight: float | None = None
     seed: int = 42
-    overlap: int = 4
 
     def __post_init__(self) -> None:
         if min(self.rounds, self.max_depth, self.max_leaves, self.min_leaf_rows) < 1:
             raise ValueError("rounds, max_depth, max_leaves and min_leaf_rows must be at least 1")
-        if not 0 < self.feature_share <= 1 or self.rate <= 0 or min(self.l1, self.l2, self.overlap) < 0:
-            raise ValueError("need 0 < feature_share <= 1, a positive rate, and l1, l2 and overlap from 0")
-
+        if not 0 < self.feature_share <= 1 or self.rate <= 0 or min(self.l1, self.l2) < 0:
+            raise ValueError("need 0 < feature_share <= 1, a positive rate, and l1 and l2 from 0")
 
-class _Draft(NamedTuple):
-    """A tree without leaf values yet, and the features it may test."""
-
-    features: np.ndarray
-    tree: np.ndarray
-    is_grown: bool = False
+    def features_of(self, round_no: int, n_features: int) -> np.ndarray:
+        """The positions of the features that a round's tree may test."""
+        order = np.random.default_rng([self.seed, round_no]).permutation(n_features)
+        return np.sort(order[: max(1, round(self.feature_share * n_features))])
 
 
 @dataclass(frozen=True)
 class _Fit:
-    """What a task needs to know about one model on one training set.
-
-    `drafts` are the unfinished trees, oldest first. `recent` are the finished trees that the cached
-    log odds do not include yet.
-    """
+    """One model on one training set."""
 
     settings: BoostSettings
     weights: tuple[float, float]
     prior: float
-    n_features: int
-    n_started: int = 0
-    drafts: tuple[_Draft, ...] = ()
-    recent: tuple[np.ndarray, ...] = ()
-
-    def with_new_drafts(self) -> "_Fit":
-        """Start the trees that are due."""
+    widths: np.ndarray
+
+    @classmethod
+    def of(cls, settings: BoostSettings, n_rows: int, n_leavers: int, widths: np.ndarray) -> "_Fit":
+        if settings.leaver_weight is None:
+            weights = ClassWeights.balanced(n_rows, n_leavers)
+        else:
+            weights = ClassWeights(leaver=settings.leaver_weight)
+        # Half a row stands in for an absent class, to keep the log odds finite.
+        odds = weights.leaver * max(n_leavers, 0.5) / (weights.stayer * max(n_rows - n_leavers, 0.5))
+        return cls(settings, tuple(weights), math.log(odds), widths)
+
+    def sapling(self, round_no: int) -> Sapling:
         settings = self.settings
-        n_due = min(settings.overlap, 1 + self.n_started // _RAMP_TREES) or int(not self.drafts)
-        numbers = range(self.n_started, min(self.n_started + n_due, settings.rounds))
-        n_tried = max(1, round(settings.feature_share * self.n_features))
-        orders = [np.random.default_rng([settings.seed, no]).permutation(self.n_features) for no in numbers]
-        started = [_Draft(np.sort(order[:n_tried]), new_tree()) for order in orders]
-        return replace(self, n_started=numbers.stop, drafts=(*self.drafts, *started))
+        rules = TreeRules(settings.max_depth, settings.max_leaves, settings.min_leaf_rows, self._saving, self._step)
+        return Sapling(Cells(settings.features_of(round_no, len(self.widths)), self.widths), rules)
 
-    def measure(self, bins: np.ndarray, labels: np.ndarray, cached: np.ndarray | float) -> dict:
-        """One block's sums: histograms for the growing trees, and leaf sums for the finishing ones."""
-        log_odds = self.prior + _add_trees(cached, self.recent, bins)
-        probability = 0.5 + 0.5 * np.tanh(log_odds / 2)
-        weight = np.where(labels, self.weights[1], self.weights[0]) / self._unit
-        gradient = np.rint(weight * (probability - labels))
-        curvature = np.rint(weight * probability * (1 - probability))
-
-        sums = {}
-        amounts = packed_amounts(gradient, curvature)
-        if growing := [draft for draft in self.drafts if not draft.is_grown]:
-            parts = [histogram(draft.tree, bins, draft.features, amounts) for draft in growing]
-            sums["histograms"] = np.concatenate(parts, axis=1)
-        reached = [(leaf_numbers(tree, bins), len(leaves_of(tree))) for tree in self._finishing]
-        for no, (leaf, n_leaves) in enumerate(reached):
-            sums[no] = np.stack([np.bincount(leaf, amount, n_leaves) for amount in (gradient, curvature)])
-        for earlier, later in combinations(range(len(reached)), 2):
-            (column, n_columns), (row, n_rows) = reached[earlier], reached[later]
-            shared = np.bincount(row * n_columns + column, curvature, n_rows * n_columns)
-            sums[earlier, later] = shared.reshape(n_rows, n_columns)
-        return {name: values.astype(np.int64, copy=False) for name, values in sums.items()}
-
-    def advance(self, sums: dict) -> tuple[list[np.ndarray], list[tuple]]:
-        """From the sums over all rows: the trees now finished, and the remaining drafts."""
-        finished = self._with_leaf_values(sums)
-        drafts = self._deepened(sums["histograms"]) if "histograms" in sums else self.drafts
-        return finished, [tuple(draft) for draft in drafts[len(finished) :]]
-
-    @property
-    def _unit(self) -> float:
-        return max(self.weights) / _RESOLUTION
-
-    @property
-    def _finishing(self) -> list[np.ndarray]:
-        ready = takewhile(lambda draft: draft.is_grown, self.drafts[: max(1, self.settings.overlap)])
-        return [draft.tree for draft in ready]
-
-    def _newton(self, gradient: np.ndarray, curvature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The penalised Newton step for summed amounts, and twice the loss that it saves."""
-        l1, l2 = self.settings.l1, max(self.settings.l2, _MIN_CURVATURE)
-        gradient = gradient * self._unit
-        pull = np.clip(gradient, -l1, l1) - gradient
-        step = pull / (curvature * self._unit + l2)
-        return step, step * pull
-
-    def _with_leaf_values(self, sums: dict) -> list[np.ndarray]:
-        """Trees finishing in one pass move each other's gradients through the curvature they share."""
-        trees, values = [tree.copy() for tree in self._finishing], []
-        for no, tree in enumerate(trees):
-            gradient, curvature = sums[no]
-            moved = sum((sums[earlier, no] * value).sum(axis=1) for earlier, value in enumerate(values))
-            values.append(self.settings.rate * self._newton(gradient + moved, curvature)[0])
-            tree["value"][leaves_of(tree)] = values[-1]
-        return trees
-
-    def _deepened(self, histograms: np.ndarray) -> list[_Draft]:
-        settings = self.settings
-        max_depth, max_leaves = settings.max_depth, settings.max_leaves
-        splits = best_splits(histograms, lambda sums: self._newton(*sums[1:])[1], settings.min_leaf_rows)
-        sizes = [0 if draft.is_grown else len(leaves_of(draft.tree)) for draft in self.drafts]
-        drafts = []
-        for draft, size, end in zip(self.drafts, sizes, accumulate(sizes)):
-            if not draft.is_grown:
-                own = splits.of_leaves(slice(end - size, end))
-                tree, _ = grown(draft.tree, own, draft.features, max_leaves)
-                is_full = tree["depth"].max() == max_depth or len(leaves_of(tree)) == max_leaves
-                draft = _Draft(draft.features, tree, bool(is_full) or len(tree) == len(draft.tree))
-            drafts.append(draft)
-        return drafts
+    def _pull_and_curvature(self, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The size of the summed gradient less the L1 penalty, and the curvature plus the L2 penalty."""
+        scale = _RESOLUTION / max(self.weights)
+        pull = np.maximum(np.abs(amounts[1]) - scale * self.settings.l1, 0)
+        return pull, amounts[2] + scale * max(self.settings.l2, _MIN_CURVATURE)
 
+    def _step(self, amounts: np.ndarray) -> np.ndarray:
+        pull, curvature = self._pull_and_curvature(amounts)
+        return -self.settings.rate * np.sign(amounts[1]) * pull / curvature
 
-class _LogOdds:
-    """The blocks together with each model's log odds so far, less its prior."""
-
-    def __init__(self, blocks: RDD) -> None:
-        self.blocks = blocks.map(lambda block: (*block[:3], {}))
-        self._superseded = None
-        self._n_updates = 0
-
-    def add(self, trees: dict[tuple[int, int], tuple]) -> None:
-        """Add trees to the models named and forget all others. The next pass does the work."""
-        shared = self.blocks.context.broadcast(trees)
-
-        def update(block: tuple) -> tuple:
-            set_no, bins, labels, cached = block
-            added = {
-                key: _add_trees(cached.get(key, 0.0), recent, bins)
-                for key, recent in shared.value.items()
-                if key[0] == set_no
-            }
-            return set_no, bins, labels, added
-
-        self._superseded = self.blocks
-        self.blocks = self.blocks.map(update).persist(StorageLevel.MEMORY_AND_DISK)
-        self._n_updates += 1
-        if self._n_updates % _UPDATES_PER_CHECKPOINT == 0:
-            self.blocks.checkpoint()
-
-    def release_superseded(self) -> None:
-        if self._superseded is not None:
-            self._superseded.unpersist()
-            self._superseded = None
-
-    def release(self) -> None:
-        self.release_superseded()
-        self.blocks.unpersist()
+    def _saving(self, amounts: np.ndarray) -> np.ndarray:
+        """In proportion to the loss that a full Newton step would save."""
+        pull, curvature = self._pull_and_curvature(amounts)
+        return pull * pull / curvature
 
 
 def boost(binned: BinnedRows, models: Sequence[BoostSettings]) -> dict[int, list[TreeEnsemble]]:
-    """Fit every model on every training set. The ensembles score log odds of leaving.
-
-    If the rows alone cannot occupy all cores, the models are trained in several groups at once.
-    """
-    # Without a folder for checkpoints, fail now rather than many passes in.
-    shared_folder(binned.spark)
-    cores = binned.spark.sparkContext.defaultParallelism
-    n_groups = min(len(models), math.ceil(cores / binned.blocks.getNumPartitions()))
-    numbered = list(enumerate(models))
-    groups = [partial(_boost_group, binned, dict(numbered[no::n_groups])) for no in range(n_groups)]
-    trees = {key: own for group in concurrently(binned.spark, groups) for key, own in group.items()}
+    """Fit every model on every training set. The ensembles score log odds of leaving."""
+    fits = {
+        (set_no, model_no): _Fit.of(settings, *counts, binned.bins[set_no].widths)
+        for set_no, counts in binned.class_counts.items()
+        for model_no, settings in enumerate(models)
+    }
+    n_leaves = max(min(settings.max_leaves, 2**settings.max_depth) for settings in models)
+    trees = train_all(binned, partial(_boost_together, fits), len(models), n_leaves)
     return {
-        set_no: [binned.to_ensemble(set_no, trees[set_no, model_no]) for model_no, _ in numbered]
+        set_no: [binned.to_ensemble(set_no, trees[set_no, model_no]) for model_no in range(len(models))]
         for set_no in binned.class_counts
     }
 
@@ -245,55 +118,37 @@ def fit_boosted(
         return boost(binned, models)[0]
 
 
-def _boost_group(binned: BinnedRows, models: dict[int, BoostSettings]) -> dict[tuple[int, int], list]:
-    """The trees of each (training set, model), with the prior folded into the first."""
-    fits = {
-        (set_no, model_no): _new_fit(settings, *counts, len(binned.features))
-        for set_no, counts in binned.class_counts.items()
-        for model_no, settings in models.items()
-    }
-    priors = {key: fit.prior for key, fit in fits.items()}
-    trees = {key: [] for key in fits}
-    log_odds = _LogOdds(binned.blocks)
-    try:
-        while fits:
-            if any(len(fit.recent) >= _TREES_PER_UPDATE for fit in fits.values()):
-                log_odds.add({key: fit.recent for key, fit in fits.items()})
-                fits = {key: replace(fit, recent=()) for key, fit in fits.items()}
-            for key, (finished, drafts) in _run_pass(binned, log_odds.blocks, fits).items():
-                trees[key] += finished
-                drafts, recent = tuple(map(_Draft._make, drafts)), (*fits[key].recent, *finished)
-                fits[key] = replace(fits[key], drafts=drafts, recent=recent).with_new_drafts()
-            fits = {key: fit for key, fit in fits.items() if fit.drafts}
-            log_odds.release_superseded()
-    finally:
-        log_odds.release()
-    for key, prior in priors.items():
-        trees[key][0]["value"] += prior
+def _boost_together(fits: Mapping[Key, _Fit], rows: Rows, keys: list[Key]) -> dict[Key, list[np.ndarray]]:
+    """The trees of some fits, with the prior folded into the first. Blocks carry each fit's log odds."""
+    trees = {key: [] for key in keys}
+    gradients = partial(_gradients, {key: fits[key].weights for key in keys})
+    rows.update(partial(_at_priors, {key: fits[key].prior for key in keys}))
+    for round_no in range(max(fits[key].settings.rounds for key in keys)):
+        saplings = {key: fits[key].sapling(round_no) for key in keys if round_no < fits[key].settings.rounds}
+        if round_no:
+            rows.update(partial(_after_trees, {key: trees[key][-1] for key in saplings}))
+        for key, tree in grow(rows, saplings, gradients).items():
+            trees[key].append(tree)
+    for key in keys:
+        trees[key][0]["value"] += fits[key].prior
     return trees
 
 
-def _new_fit(settings: BoostSettings, n_rows: int, n_leavers: int, n_features: int) -> _Fit:
-    if settings.leaver_weight is None:
-        weights = ClassWeights.balanced(n_rows, n_leavers)
-    else:
-        weights = ClassWeights(leaver=settings.leaver_weight)
-    # Half a row stands in for an absent class, to keep the log odds finite.
-    odds = weights.leaver * max(n_leavers, 0.5) / (weights.stayer * max(n_rows - n_leavers, 0.5))
-    return _Fit(settings, tuple(weights), math.log(odds), n_features).with_new_drafts()
-
+def _at_priors(priors: Mapping[Key, float], block: tuple) -> tuple:
+    set_no, bins, labels, _ = block
+    return set_no, bins, labels, {key: np.full(len(labels), priors[key]) for key in priors if key[0] == set_no}
 
-def _run_pass(binned: BinnedRows, blocks: RDD, fits: dict[tuple[int, int], _Fit]) -> dict:
-    def measure(block: tuple) -> Iterator:
-        set_no, bins, labels, cached = block
-        for key, fit in fits.items():
-            if key[0] == set_no:
-                yield key, fit.measure(bins, labels, cached.get(key, 0.0))
 
-    return binned.reduce(blocks.flatMap(measure), lambda key, sums: fits[key].advance(sums), len(fits))
+def _after_trees(trees: Mapping[Key, np.ndarray], block: tuple) -> tuple:
+    set_no, bins, labels, log_odds = block
+    own = {key: tree for key, tree in trees.items() if key[0] == set_no}
+    moved = {key: log_odds[key] + tree["value"].take(leaves_reached(tree, bins)) for key, tree in own.items()}
+    return set_no, bins, labels, moved
 
 
-def _add_trees(log_odds: np.ndarray | float, trees: tuple, bins: np.ndarray) -> np.ndarray | float:
-    for tree in trees:
-        log_odds = log_odds + at_leaves(tree, bins, tree["value"])
-    return log_odds
+def _gradients(class_weights: Mapping[Key, tuple], key: Key, block: tuple, rows: np.ndarray) -> np.ndarray:
+    _, _, labels, log_odds = block
+    labels, probability = labels.take(rows), 0.5 + 0.5 * np.tanh(log_odds[key].take(rows) / 2)
+    weight = (np.array(class_weights[key]) * _RESOLUTION / max(class_weights[key])).take(labels)
+    gradient, curvature = weight * (probability - labels), weight * probability * (1 - probability)
+    return packed_amounts(np.rint(gradient), np.rint(curvature))

@@ -1,69 +1,137 @@
-"""The arithmetic of growing a tree by one level, from histograms of binned rows.
+"""The arithmetic of growing trees level by level, from histograms of binned rows.
 
 While a tree grows, its thresholds are bin numbers. All summed amounts are integers, so totals, and
-with them the trees, do not depend on row order, partitioning or task retries.
+with them the trees, do not depend on row order, partitioning or task retries. That also lets a pass
+count only the smaller child of each split: the other is its parent less that one.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
-from ebbwatch.models.binning import WIDTH
 from ebbwatch.models.blocks import BLOCK_ROWS
 from ebbwatch.models.ensemble import LEAF, NODE
+from ebbwatch.models.passes import Key, Rows, Sums
 
 _COUNT_BITS = BLOCK_ROWS.bit_length()
 _ROUNDING_NOISE = 1e-11
 
+# The packed amounts of some rows of a block, for the tree with the given key.
+Amounts = Callable[[Key, tuple, np.ndarray], np.ndarray]
+
+
+class Cells:
+    """A histogram's last axis: the bins of some features, one feature after the other."""
+
+    def __init__(self, features: np.ndarray, all_widths: np.ndarray) -> None:
+        self.features, self.widths = features, all_widths[features]
+        self.starts = self.widths.cumsum() - self.widths
+        self.slots = np.arange(len(features)).repeat(self.widths)
+        self.bins = np.arange(len(self.slots)) - self.starts[self.slots]
+
 
 class Splits(NamedTuple):
-    """The best split of each leaf. `left` and `total` hold the amounts on its left and in all."""
+    """The best split of each node. `left` and `total` hold the amounts on its left and in all."""
 
     gain: np.ndarray
-    feature_slot: np.ndarray
-    last_left_bin: np.ndarray
+    last_left_cell: np.ndarray
     null_left: np.ndarray
     left: np.ndarray
     total: np.ndarray
 
-    def of_leaves(self, which: slice | np.ndarray) -> "Splits":
-        """The splits of some of the leaves."""
-        return Splits(*[field[..., which] for field in self])
-
-
-def new_tree() -> np.ndarray:
-    """A tree that is a single leaf."""
-    tree = np.zeros(1, NODE)
-    tree["feature"] = LEAF
-    return tree
 
+@dataclass(frozen=True)
+class TreeRules:
+    """A tree's limits, what summed amounts are worth, and the value they give a node.
 
-def leaves_of(tree: np.ndarray) -> np.ndarray:
-    """The positions of a tree's leaves."""
-    return (tree["feature"] == LEAF).nonzero()[0]
-
+    From the row counts by node and cell, `tried` says after which cells a split is tried.
+    """
 
-def at_leaves(tree: np.ndarray, bins: np.ndarray, per_node: np.ndarray) -> np.ndarray:
-    """For each binned row, the entry of `per_node` for the leaf that the row reaches."""
+    max_depth: int
+    max_leaves: int
+    min_leaf_rows: int
+    quality: Callable[[np.ndarray], np.ndarray]
+    value: Callable[[np.ndarray], np.ndarray]
+    tried: Callable[[np.ndarray], np.ndarray] | None = None
+
+
+class Sapling:
+    """A growing tree. It needs the histograms of its `counted` nodes, and is grown when there are none."""
+
+    def __init__(self, cells: Cells, rules: TreeRules) -> None:
+        self.cells, self.rules = cells, rules
+        self.tree = np.zeros(1, NODE)
+        self.tree["feature"] = LEAF
+        self.counted = self._open = np.array([0])
+        self._parent_sums = None
+
+    def add_level(self, sums: np.ndarray) -> None:
+        """Make the gainful splits of the newest nodes, best first while leaves remain."""
+        rules, n_nodes = self.rules, len(self.tree)
+        if n_nodes > 1:
+            sums = np.concatenate([sums, self._parent_sums - sums], axis=1)
+        tried = rules.tried(sums[0]) if rules.tried else True
+        splits = best_splits(sums, self.cells, rules.quality, rules.min_leaf_rows, tried)
+        if n_nodes == 1:
+            self.tree["cover"], self.tree["value"] = splits.total[0], rules.value(splits.total)
+
+        room = rules.max_leaves - (n_nodes + 1) // 2
+        order = np.argsort(-splits.gain, kind="stable")[: min(np.count_nonzero(splits.gain > 0), room)]
+        left, right = self._split(self._open[order], Splits(*[field[..., order] for field in splits]))
+
+        cover = self.tree["cover"]
+        smaller, larger = np.where(cover[left] <= cover[right], [left, right], [right, left])
+        goes_on = (cover[larger] >= 2 * rules.min_leaf_rows) & (self.tree["depth"][left] < rules.max_depth)
+        goes_on &= len(order) < room
+        self.counted, self._parent_sums = smaller[goes_on], sums[:, order[goes_on]]
+        self._open = np.concatenate([self.counted, larger[goes_on]])
+
+    def _split(self, parents: np.ndarray, splits: Splits) -> np.ndarray:
+        """Give the parents children, and return the left ones and the right ones."""
+        places = len(self.tree) + np.arange(2 * len(parents))
+        tree = np.zeros(len(self.tree) + len(places), NODE)
+        tree[: len(self.tree)] = self.tree
+        tree["feature"][parents] = self.cells.features[self.cells.slots[splits.last_left_cell]]
+        tree["threshold"][parents] = self.cells.bins[splits.last_left_cell]
+        tree["null_left"][parents] = splits.null_left
+        tree["left"][parents], tree["right"][parents] = sides = places.reshape(2, len(parents))
+
+        amounts = np.concatenate([splits.left, splits.total - splits.left], axis=1)
+        children = tree[len(self.tree) :]
+        children["feature"], children["cover"], children["value"] = LEAF, amounts[0], self.rules.value(amounts)
+        children["left"] = children["right"] = places
+        children["depth"] = self.tree["depth"].max() + 1
+        self.tree = tree
+        return sides
+
+
+def grow(rows: Rows, saplings: Mapping[Key, Sapling], amounts: Amounts) -> dict[Key, np.ndarray]:
+    """Grow all the trees to their end, in one shared pass per level."""
+    while wanted := {
+        key: (sapling.tree, sapling.counted, sapling.cells.features, sapling.cells.widths)
+        for key, sapling in saplings.items()
+        if len(sapling.counted)
+    }:
+        for key, sums in rows.total(partial(_histograms, wanted, amounts)).items():
+            saplings[key].add_level(sums)
+    return {key: sapling.tree for key, sapling in saplings.items()}
+
+
+def leaves_reached(tree: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """For each binned row, the position of its leaf in the tree."""
     n_rows = bins.shape[1]
-    if len(tree) == 1:
-        return np.full(n_rows, per_node[0])
-    goes_left = np.arange(WIDTH) <= tree["threshold"][:, None]
-    goes_left[:, 0] = tree["null_left"]
-    # A row's place is its node times WIDTH, so adding its bin gives its cell in the `onward` table.
-    onward = np.where(goes_left, tree["left"][:, None], tree["right"][:, None]).ravel() * np.intp(WIDTH)
-    start = (np.maximum(tree["feature"], 0) * np.intp(n_rows)).repeat(WIDTH)
-    cells, rows = bins.ravel(), np.arange(n_rows)
-    at = onward.take(bins[tree["feature"][0]])
-    for _ in range(1, tree["depth"].max()):
-        at = onward.take(at + cells.take(start.take(at) + rows))
-    return per_node.repeat(WIDTH).take(at)
-
-
-def leaf_numbers(tree: np.ndarray, bins: np.ndarray, spacing: int = 1) -> np.ndarray:
-    """Which leaf each row reaches, counting only leaves, times `spacing`."""
-    return at_leaves(tree, bins, ((tree["feature"] == LEAF).cumsum() - 1) * spacing)
+    # Where nulls go right, subtracting one wraps their bin around to the largest number.
+    shift = (~tree["null_left"]).astype(bins.dtype)
+    limit = tree["threshold"].astype(bins.dtype) - shift
+    start = np.maximum(tree["feature"], 0) * np.intp(n_rows)
+    children = np.stack([tree["left"], tree["right"]], axis=1).ravel().astype(np.intp)
+    cells, rows, at = bins.ravel(), np.arange(n_rows), np.zeros(1, np.intp)
+    for _ in range(tree["depth"][-1]):
+        at = children.take(2 * at + (cells.take(start.take(at) + rows) - shift.take(at) > limit.take(at)))
+    return np.broadcast_to(at, n_rows)
 
 
 def packed_amounts(signed: np.ndarray, unsigned: np.ndarray | float) -> np.ndarray:
@@ -74,81 +142,67 @@ def packed_amounts(signed: np.ndarray, unsigned: np.ndarray | float) -> np.ndarr
     return signed + 1j * (unsigned * 2.0**_COUNT_BITS + 1)
 
 
-def histogram(tree: np.ndarray, bins: np.ndarray, features: Sequence[int], amounts: np.ndarray) -> np.ndarray:
-    """Sums indexed by amount (rows, signed, unsigned), leaf, feature and bin."""
-    first_cell, n_leaves = leaf_numbers(tree, bins, WIDTH), (len(tree) + 1) // 2
-    packed = np.zeros((len(features), n_leaves * WIDTH), complex)
-    for cells, feature in zip(packed, features):
-        np.add.at(cells, first_cell + bins[feature], amounts)
-    packed = packed.reshape(len(features), n_leaves, WIDTH).swapaxes(0, 1)
-    sums = np.empty((3, *packed.shape), np.int64)
-    sums[1], sums[2] = packed.real, packed.imag
-    sums[0] = sums[2] & (2**_COUNT_BITS - 1)
-    sums[2] >>= _COUNT_BITS
-    return sums
-
-
 def best_splits(
     sums: np.ndarray,
+    cells: Cells,
     quality: Callable[[np.ndarray], np.ndarray],
     min_leaf_rows: int,
     tried: np.ndarray | bool = True,
 ) -> Splits:
-    """For each leaf of a histogram, the split that raises the summed `quality` of its rows the most.
+    """For each node of a histogram, the split that raises the summed `quality` of its rows the most.
 
-    A split follows an occupied bin; `tried` can narrow those down by leaf, feature and bin. Nulls
-    are tried on both sides, and where there are none they will follow the majority.
+    A split follows an occupied bin; `tried` can narrow those down by node and cell. Nulls are tried
+    on both sides, and where there are none they will follow the majority.
     """
-    n_amounts, n_leaves, n_features, _ = sums.shape
-    running = sums.cumsum(axis=-1)
-    total, nulls = running[:, :, 0, -1], sums[..., 0]
-    candidates = (sums[0] > 0) & (np.arange(WIDTH) > 0) & tried
-
-    after = np.full((sums[0].size, 2), -np.inf)
-    for null_left, allowed in enumerate([candidates & (nulls[0] > 0)[..., None], candidates]):
-        cells = np.flatnonzero(allowed)
-        left = running.reshape(n_amounts, -1).take(cells, axis=1)
+    n_amounts, n_nodes, n_cells = sums.shape
+    total, nulls = sums[..., : cells.widths[0]].sum(axis=-1), sums[..., cells.starts]
+    # Every feature's bins add up to the total, so this restarts the running sums at each feature.
+    running = sums.copy()
+    running[..., cells.starts[1:]] -= total[..., None]
+    running.cumsum(axis=-1, out=running)
+    candidates = (sums[0] > 0) & (cells.bins > 0) & tried
+
+    after = np.full((n_nodes * n_cells, 2), -np.inf)
+    n_nulls = nulls[0].repeat(cells.widths, axis=1)
+    for null_left, n_left, allowed in ((0, running[0] - n_nulls, n_nulls > 0), (1, running[0], True)):
+        large_enough = (n_left >= min_leaf_rows) & (n_left <= total[0][:, None] - min_leaf_rows)
+        at = np.flatnonzero(candidates & allowed & large_enough)
+        node, left = at // n_cells, running.reshape(n_amounts, -1).take(at, axis=1)
         if not null_left:
-            left -= nulls.reshape(n_amounts, -1).take(cells // WIDTH, axis=1)
-        right = total.take(cells // (n_features * WIDTH), axis=1) - left
-        large_enough = np.minimum(left[0], right[0]) >= min_leaf_rows
-        after[cells, null_left] = np.where(large_enough, quality(left) + quality(right), -np.inf)
+            left -= nulls.reshape(n_amounts, -1).take(node * len(cells.widths) + cells.slots[at % n_cells], axis=1)
+        after[at, null_left] = quality(left) + quality(total.take(node, axis=1) - left)
 
-    after, leaves, before = after.reshape(n_leaves, -1), np.arange(n_leaves), quality(total)
+    after, nodes, before = after.reshape(n_nodes, -1), np.arange(n_nodes), quality(total)
     best = after.argmax(axis=1)
-    slot, place, null_left = np.unravel_index(best, (n_features, WIDTH, 2))
-    own_nulls = nulls[:, leaves, slot]
-    left = running[:, leaves, slot, place] - own_nulls * (1 - null_left)
+    cell, null_left = np.divmod(best, 2)
+    own_nulls = nulls[:, nodes, cells.slots[cell]]
+    left = running[:, nodes, cell] - own_nulls * (1 - null_left)
     return Splits(
-        gain=after[leaves, best] - before - _ROUNDING_NOISE * np.abs(before),
-        feature_slot=slot,
-        last_left_bin=place,
+        gain=after[nodes, best] - before - _ROUNDING_NOISE * np.abs(before),
+        last_left_cell=cell,
         null_left=np.where(own_nulls[0] > 0, null_left == 1, 2 * left[0] >= total[0]),
         left=left,
         total=total,
     )
 
 
-def grown(
-    tree: np.ndarray, splits: Splits, features: np.ndarray, max_leaves: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The tree after its gainful splits, best first while leaves remain, and the new nodes' amounts."""
-    leaves = leaves_of(tree)
-    n_taken = min(np.count_nonzero(splits.gain > 0), max_leaves - len(leaves))
-    order = np.argsort(-splits.gain, kind="stable")[:n_taken]
-    taken, parents = splits.of_leaves(order), leaves[order]
-    amounts = np.concatenate([taken.left, taken.total - taken.left], axis=1)
-    places = len(tree) + np.arange(2 * n_taken)
-
-    result = np.zeros(len(tree) + 2 * n_taken, NODE)
-    result[: len(tree)] = tree
-    result["cover"][leaves] = splits.total[0]
-    result["feature"][parents] = features[taken.feature_slot]
-    result["threshold"][parents] = taken.last_left_bin
-    result["null_left"][parents] = taken.null_left
-    result["left"][parents], result["right"][parents] = places[:n_taken], places[n_taken:]
-    children = result[len(tree) :]
-    children["feature"], children["cover"] = LEAF, amounts[0]
-    children["left"] = children["right"] = places
-    children["depth"] = np.concatenate(2 * [tree["depth"][parents] + 1])
-    return result, amounts
+def _histograms(wanted: Mapping[Key, tuple], amounts: Amounts, block: tuple) -> Sums:
+    """One block's sums for each tree of its set, by amount (rows, signed, unsigned), node and cell."""
+    (set_no, bins, *_), histograms = block, {}
+    for key, (tree, nodes, features, widths) in wanted.items():
+        if key[0] != set_no:
+            continue
+        node_starts = np.full(len(tree), -1)
+        node_starts[nodes] = np.arange(len(nodes)) * widths.sum()
+        row_starts = node_starts.take(leaves_reached(tree, bins))
+        rows = np.flatnonzero(row_starts >= 0)
+        row_starts, own = row_starts.take(rows), amounts(key, block, rows)
+        packed = np.zeros(len(nodes) * widths.sum(), complex)
+        for feature, start in zip(features, widths.cumsum() - widths):
+            np.add.at(packed[start:], row_starts + bins[feature].take(rows), own)
+        sums = np.empty((3, len(packed)), np.int64)
+        sums[1], sums[2] = packed.real, packed.imag
+        sums[0] = sums[2] & (2**_COUNT_BITS - 1)
+        sums[2] >>= _COUNT_BITS
+        histograms[key] = sums.reshape(3, len(nodes), -1)
+    return histograms

@@ -7,7 +7,7 @@ the search about a thousandfold. Only bucket counts ever leave a task, whereas S
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +23,7 @@ _OCTAVES_BELOW_ONE = 1100
 
 # A later scan reports at most this many buckets, or at least cuts each open one into so many parts.
 _BUCKET_BUDGET = 2**15
-_MIN_PARTS = 64
+_MIN_PARTS = 16
 
 _EXTENT = ["coarse", "n", "low", "high"]
 
@@ -62,15 +62,47 @@ class ValueSummary:
         below, above = self.around([share]).high
         return below + share * (self.n - 1) % 1 * (above - below)
 
+    def band_starts(self, n_bands: int) -> list[float]:
+        """From which value on each later band begins, when equal values go by their middle rank.
 
-def summarise_values(
-    values: DataFrame, by: Sequence[str], shares: Sequence[float], tolerance: float = 0.0
-) -> dict[tuple, ValueSummary]:
+        The shares 1 / n_bands, 2 / n_bands and so on must have been asked for.
+        """
+        counts, starts = self.buckets.n.to_numpy(), []
+        through = counts.cumsum()
+        for band in range(1, n_bands):
+            at = through.searchsorted(band * self.n // n_bands, side="right")
+            value = float(self.buckets.high.iloc[at])
+            belongs = n_bands * (2 * through[at] - counts[at]) >= 2 * band * self.n
+            starts.append(value if belongs else math.nextafter(value, math.inf))
+        return starts
+
+
+def summarise_values(values: DataFrame, by: Sequence[str], shares: Sequence[float]) -> dict[tuple, ValueSummary]:
     """Summarise the finite column `value` in each series, finely enough for the given quantiles.
 
-    Series are named by the `by` columns and must be few, such as columns, cohorts or models. With a
-    `tolerance`, a bucket holding at most that share of its series is fine enough.
+    Series are named by the `by` columns and must be few, such as columns, cohorts or models.
+    """
+    return _refined(values, by, lambda summary: summary.around(shares).drop_duplicates())
+
+
+def fine_buckets(values: DataFrame, by: Sequence[str], n_bins: int) -> dict[tuple, pd.DataFrame]:
+    """Each series' ordered buckets (`n`, `low`, `high`), fine enough to be grouped into so many bins.
+
+    A bucket holds one value, or at most half a bin's share. With no more values than bins, each
+    value has a bucket of its own.
     """
+
+    def too_coarse(summary: ValueSummary) -> pd.DataFrame:
+        buckets = summary.buckets
+        return buckets if len(buckets) <= n_bins else buckets[2 * n_bins * buckets.n > summary.n]
+
+    return {series: summary.buckets for series, summary in _refined(values, by, too_coarse).items()}
+
+
+def _refined(
+    values: DataFrame, by: Sequence[str], too_coarse: Callable[[ValueSummary], pd.DataFrame]
+) -> dict[tuple, ValueSummary]:
+    """Subdivide the buckets that `too_coarse` picks, until each of those holds a single value."""
     magnitude = f"(log2(abs(value)) + {_OCTAVES_BELOW_ONE}) * {_BUCKETS_PER_OCTAVE}"
     coarse = F.expr(f"coalesce(floor(sign(value) * {magnitude}), 0)")
     # Adding zero turns -0.0 into 0.0, so that no bucket's ends depend on which of them came first.
@@ -80,8 +112,8 @@ def summarise_values(
     while True:
         open_buckets = {}
         for series, summary in summaries.items():
-            wanted = summary.around(shares).drop_duplicates()
-            open_buckets[series] = wanted[(wanted.low < wanted.high) & (wanted.n > tolerance * summary.n)]
+            wanted = too_coarse(summary)
+            open_buckets[series] = wanted[wanted.low < wanted.high]
         if all(buckets.empty for buckets in open_buckets.values()):
             return summaries
         for series, parts in _subdivide(bucketed, by, open_buckets).items():

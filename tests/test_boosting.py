@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ebbwatch.models import binning, boosting
-from ebbwatch.models.binning import BinnedRows
+from ebbwatch.models.binning import PARTITION_ROWS_SETTING, BinnedRows
 from ebbwatch.models.blocks import FAN_IN
 from ebbwatch.models.boosting import BoostSettings, boost, fit_boosted
 from ebbwatch.models.ensemble import LEAF
+from ebbwatch.models.passes import ClusterRows
+from ebbwatch.plans.final_model import FINAL_SETTINGS
 from ebbwatch.schema import KEY
 from tests.brute_force import all_splits, rows_by_node, sigmoid, tree_scores
 from tests.made_up import feature_frame, learnable
@@ -24,57 +25,45 @@ def training(spark):
     return feature_frame(spark, VALUES, LABELS)
 
 
-def newton(rows, log_odds, measured_at=None):
-    """The penalised step for some rows and twice the loss it saves, on the loss's parabola at a point."""
-    measured_at = log_odds if measured_at is None else measured_at
-    chance = sigmoid(measured_at)
-    curvatures = WEIGHTS * chance * (1 - chance)
-    gradient = (WEIGHTS * (chance - LABELS) + curvatures * (log_odds - measured_at))[rows].sum()
-    pull = -np.sign(gradient) * max(abs(gradient) - SETTINGS.l1, 0)
-    step = pull / (curvatures[rows].sum() + SETTINGS.l2)
+def newton(settings, rows, log_odds):
+    """The penalised step for some rows, and twice the loss it saves."""
+    chance = sigmoid(log_odds[rows])
+    gradient = WEIGHTS[rows] @ (chance - LABELS[rows])
+    pull = -np.sign(gradient) * max(abs(gradient) - settings.l1, 0)
+    step = pull / (WEIGHTS[rows] @ (chance * (1 - chance)) + settings.l2)
     return step, step * pull
 
 
 def stages(model):
-    """Each tree without the prior, and the log odds that it started from."""
-    trees = [tree.copy() for tree in model.trees]
+    """Each tree without the prior, and the log odds that all earlier trees leave."""
+    trees, log_odds = [tree.copy() for tree in model.trees], np.full(len(LABELS), PRIOR)
     trees[0]["value"] -= PRIOR
-    return [(tree, PRIOR + tree_scores(trees[:no], VALUES)) for no, tree in enumerate(trees)]
+    for tree in trees:
+        yield tree, log_odds
+        log_odds = log_odds + tree_scores([tree], VALUES)
 
 
 def as_bytes(model):
     return [tree.tobytes() for tree in model.trees]
 
 
-def test_without_overlap_every_split_is_the_best_possible(training):
-    (model,) = fit_boosted(*training, [replace(SETTINGS, rounds=3, feature_share=1.0, overlap=0)])
-    for tree, log_odds in stages(model):
-        masks = rows_by_node(tree, VALUES)
-        for at in np.flatnonzero(tree["feature"] != LEAF):
-            options = all_splits(VALUES, masks[at], SETTINGS.min_leaf_rows)
-            best = max(sum(newton(side, log_odds)[1] for side in sides) for sides in options)
-            chosen = sum(newton(masks[tree[side][at]], log_odds)[1] for side in ("left", "right"))
-            assert chosen == pytest.approx(best, rel=1e-5)
-
-
-@pytest.mark.parametrize("overlap", [1, 4])
-def test_leaf_values_are_newton_steps_from_all_earlier_trees(training, overlap):
-    (model,) = fit_boosted(*training, [replace(SETTINGS, overlap=overlap)])
-    history = stages(model)
-    assert len(history) == SETTINGS.rounds
-    for no, (tree, log_odds) in enumerate(history):
-        masks, leaves = rows_by_node(tree, VALUES), np.flatnonzero(tree["feature"] == LEAF)
-        assert all(tree["cover"][at] == rows.sum() >= SETTINGS.min_leaf_rows for at, rows in masks.items())
-        pass_starts = [start for _, start in history[max(0, no + 1 - overlap) : no + 1]]
-        steps = [[newton(masks[at], log_odds, start)[0] for at in leaves] for start in pass_starts]
-        assert pytest.approx(tree["value"][leaves] / SETTINGS.rate, abs=1e-5) in steps
-
-
-def test_overlapping_trees_fit_almost_as_closely_as_consecutive_ones(training):
-    models = fit_boosted(*training, [SETTINGS, replace(SETTINGS, overlap=0)])
-    log_odds = [tree_scores(model.trees, VALUES) for model in models]
-    overlapping, consecutive = (WEIGHTS @ (np.logaddexp(0, odds) - LABELS * odds) for odds in log_odds)
-    assert overlapping <= 1.02 * consecutive
+@pytest.mark.parametrize("settings", [FINAL_SETTINGS, replace(SETTINGS, feature_share=1.0)])
+def test_every_split_and_leaf_is_the_best_given_all_earlier_trees(training, settings):
+    (model,) = fit_boosted(*training, [settings])
+    assert len(model.trees) == settings.rounds
+    for round_no, (tree, log_odds) in enumerate(stages(model)):
+        masks, tried = rows_by_node(tree, VALUES), VALUES[:, settings.features_of(round_no, VALUES.shape[1])]
+        for at, node in enumerate(tree):
+            assert node["cover"] == masks[at].sum() >= settings.min_leaf_rows
+            step, saving = newton(settings, masks[at], log_odds)
+            options = all_splits(tried, masks[at], settings.min_leaf_rows)
+            best = max((sum(newton(settings, side, log_odds)[1] for side in sides) for sides in options), default=0)
+            if node["feature"] == LEAF:
+                assert node["value"] == pytest.approx(settings.rate * step, abs=1e-6)
+                assert node["depth"] == settings.max_depth or best <= saving + 1e-4
+            else:
+                chosen = sum(newton(settings, masks[node[side]], log_odds)[1] for side in ("left", "right"))
+                assert chosen == pytest.approx(best, rel=1e-5)
 
 
 def test_the_limits_on_a_tree_hold(training):
@@ -84,58 +73,54 @@ def test_the_limits_on_a_tree_hold(training):
     assert all(len(set(tree["feature"]) - {LEAF}) <= 2 for tree in model.trees)
 
 
-@pytest.mark.parametrize("n_shards", [3, FAN_IN + 2])
-def test_the_model_is_identical_under_any_partitioning(training, n_shards):
-    rows, names = training
-    settings = replace(SETTINGS, rounds=3)
-    with BinnedRows.of(rows.orderBy(F.desc("x2")), names, n_shards=n_shards) as binned:
-        (sharded,) = boost(binned, [settings])[0]
-    assert as_bytes(sharded) == as_bytes(fit_boosted(rows, names, [settings])[0])
+@pytest.mark.parametrize(("partition_rows", "rounds"), [(300, 4), (len(LABELS) // (FAN_IN + 2), 1)])
+def test_the_model_is_identical_under_any_partitioning(training, configure, partition_rows, rounds):
+    (rows, names), settings = training, replace(FINAL_SETTINGS, rounds=rounds)
+    (whole,) = fit_boosted(rows, names, [settings])
+    configure(PARTITION_ROWS_SETTING, str(partition_rows))
+    assert as_bytes(fit_boosted(rows.orderBy(F.desc("x2")), names, [settings])[0]) == as_bytes(whole)
 
 
-def test_large_inputs_are_trained_on_in_place_with_the_same_result(training, monkeypatch):
+def test_partitions_grow_with_the_rows_without_a_ceiling(training, configure):
     rows, names = training
-    rows = rows.withColumn("half", F.col(KEY) % 2).repartition(3)
+    configure(PARTITION_ROWS_SETTING, "4")
+    for n_rows in (8, 80, 800):
+        with BinnedRows.of(rows.limit(n_rows), names) as binned:
+            assert binned.blocks.getNumPartitions() == n_rows // 4
 
-    def fit():
-        with BinnedRows.of(rows, names, sets="half") as binned:
-            models = boost(binned, [replace(SETTINGS, rounds=3)])
-            return binned.blocks.getNumPartitions(), [as_bytes(model) for (model,) in models.values()]
 
-    _, rearranged = fit()
-    monkeypatch.setattr(binning, "_MAX_REARRANGED_ROWS", 100)
-    assert fit() == (3, rearranged)
-
-
-def test_models_trained_together_equal_those_trained_alone(training):
+def test_models_trained_together_equal_those_trained_alone(training, configure):
     rows, names = training
     models = [replace(SETTINGS, rounds=25), replace(SETTINGS, rounds=4, leaver_weight=None)]
-    with BinnedRows.of(rows.withColumn("half", F.col(KEY) % 2), names, sets="half", n_shards=4) as binned:
-        together = boost(binned, models)
     alone = fit_boosted(rows.where(F.col(KEY) % 2 == 1), names, [replace(SETTINGS, rounds=14), models[1]])
+    configure(PARTITION_ROWS_SETTING, "100")
+    with BinnedRows.of(rows.withColumn("half", F.col(KEY) % 2), names, sets="half") as binned:
+        together = boost(binned, models)
     assert as_bytes(together[1][0].first(14)) == as_bytes(alone[0])
     assert as_bytes(together[1][1]) == as_bytes(alone[1]) != as_bytes(together[0][1])
 
 
-def test_losing_every_cached_block_changes_nothing(spark, training, monkeypatch):
-    settings = replace(SETTINGS, rounds=110, max_depth=2)
+def test_losing_every_cached_block_changes_nothing(spark, training, configure, monkeypatch):
+    settings = replace(SETTINGS, rounds=40, max_depth=2)
     (undisturbed,) = fit_boosted(*training, [settings])
-    run_pass, states = boosting._run_pass, []
+    total, states = ClusterRows.total, []
 
-    def run_after_losses(binned, blocks, fits):
-        states.append(blocks)
-        if len(states) % 5 == 0:
+    def total_after_losses(rows, measure):
+        states.append(rows.blocks)
+        if len(states) % 30 == 0:
             for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
                 cached.unpersist(True)
-        return run_pass(binned, blocks, fits)
+        return total(rows, measure)
 
-    monkeypatch.setattr(boosting, "_run_pass", run_after_losses)
+    configure(PARTITION_ROWS_SETTING, "400")
+    monkeypatch.setattr(ClusterRows, "total", total_after_losses)
     assert as_bytes(fit_boosted(*training, [settings])[0]) == as_bytes(undisturbed)
     assert any(state.isCheckpointed() for state in states)
 
 
-def test_training_leaves_nothing_cached_and_scores_as_the_trees_say(spark, training):
+def test_training_leaves_nothing_cached_and_scores_as_the_trees_say(spark, training, configure):
     rows, names = training
+    configure(PARTITION_ROWS_SETTING, "400")
     n_cached = spark.sparkContext._jsc.getPersistentRDDs().size()
     (model,) = fit_boosted(rows, names, [replace(SETTINGS, rounds=30)])
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= n_cached

@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 
 from ebbwatch.operators import quantiles
-from ebbwatch.operators.quantiles import summarise_values
+from ebbwatch.operators.quantiles import fine_buckets, summarise_values
 
 SHARES = [0.0, 0.01, 0.25, 0.5, 0.75, 1.0]
 
@@ -40,10 +40,13 @@ def test_quantiles_are_exact_however_often_buckets_must_be_split(values, budget,
     assert summaries["both signs",].std == pytest.approx(SERIES["both signs"].std(ddof=1))
 
 
-def test_a_tolerance_bounds_the_size_of_the_deciding_buckets(values):
-    for summary in summarise_values(values, ["series"], SHARES, tolerance=0.05).values():
-        deciding = summary.around(SHARES)
-        assert ((deciding.n <= 0.05 * summary.n) | (deciding.low == deciding.high)).all()
+@pytest.mark.parametrize("n_bins", [10, 200])
+def test_fine_buckets_are_small_or_hold_one_value(values, n_bins):
+    for (name,), buckets in fine_buckets(values, ["series"], n_bins).items():
+        distinct = np.unique(SERIES[name])
+        assert buckets.n.sum() == len(SERIES[name])
+        assert ((2 * n_bins * buckets.n <= len(SERIES[name])) | (buckets.low == buckets.high)).all()
+        assert len(distinct) > n_bins or buckets.low.tolist() == distinct.tolist()
 
 
 @pytest.mark.parametrize("value", [float("nan"), float("inf")])

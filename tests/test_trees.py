@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ebbwatch.models.binning import BinnedRows
+from ebbwatch.models.binning import MAX_BINS_SETTING, PARTITION_ROWS_SETTING, BinnedRows
 from ebbwatch.models.boundaries import tree_regions
 from ebbwatch.models.decision_tree import BASELINE_TREE, DecisionTree
 from ebbwatch.models.ensemble import LEAF, TreeEnsemble
@@ -58,6 +58,32 @@ def test_the_rule_table_counts_the_customers_who_reach_each_node(spark, any_dir)
     assert not reaching
 
 
+def test_rare_values_beside_a_heavy_one_can_be_split_off(spark):
+    labels = (np.arange(20_000) % 50 == 0).astype(int)
+    values = (-1.0 - np.arange(20_000)) * labels
+    tree = DecisionTree.fit(*feature_frame(spark, values[:, None], labels))
+    assert tree.nodes[["cover", "value"]][1:].tolist() == [(400, 1.0), (19_600, 0.0)]
+
+
+def test_values_get_their_own_bins_where_they_fit_and_outliers_always(spark, configure):
+    close, many = 1e6 + np.arange(3000.0) % 255, np.append(0, 350 + np.arange(2999.0) % 600)
+    rows, names = feature_frame(spark, np.column_stack([close, many, many * np.nan]), np.arange(3000) % 2)
+    with BinnedRows.of(rows, names) as binned:
+        numbers = binned.bins[0].numbers(np.stack([close, many, many * np.nan]))
+    assert numbers[0].tolist() == (1 + close - 1e6).tolist() and not numbers[2].any()
+    assert 230 < numbers[1].max() <= 255 and (numbers[1] == 1).sum() == 1
+    configure(MAX_BINS_SETTING, "1000")
+    with BinnedRows.of(rows, names) as binned:
+        assert binned.bins[0].widths.tolist() == [256, 602, 1]
+
+
+def test_random_thresholds_are_even_over_the_range_of_values(spark):
+    values = np.repeat([0.0, 1, 2, 3, 12], 40)
+    settings = replace(EXTRA_TREES, n_trees=400, max_depth=1)
+    forest = fit_forest(*feature_frame(spark, values[:, None], (values > 1).astype(int)), settings)
+    assert np.mean([tree["threshold"][0] > 3 for tree in forest.trees]) == pytest.approx(0.75, abs=0.06)
+
+
 def test_one_class_gives_a_single_leaf(spark):
     rows, names = feature_frame(spark, learnable(100)[0], np.zeros(100))
     tree = DecisionTree.fit(rows, names)
@@ -66,11 +92,12 @@ def test_one_class_gives_a_single_leaf(spark):
 
 
 @pytest.mark.parametrize("settings", [RANDOM_FOREST, EXTRA_TREES])
-def test_forests_do_not_depend_on_partitioning(spark, settings):
+def test_forests_do_not_depend_on_partitioning(spark, configure, settings):
     rows, names = feature_frame(spark, *learnable(900, null_share=0.05))
 
-    def grow(arranged, n_shards):
-        with BinnedRows.of(arranged, names, n_shards=n_shards) as binned:
+    def grow(arranged, n_partitions):
+        configure(PARTITION_ROWS_SETTING, str(900 // n_partitions))
+        with BinnedRows.of(arranged, names) as binned:
             return [tree.tobytes() for tree in grow_forests(binned, settings)[0].trees]
 
     trees = grow(rows, 1)
