@@ -4,6 +4,7 @@ import pytest
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 
 from ebbwatch.functions.vectors import feature_vector
+from ebbwatch.models import linear
 from ebbwatch.models.linear import fit_linear_svm, fit_logistic
 from ebbwatch.operators.weighting import ClassWeights
 from ebbwatch.queries import evaluation, explanation, jobs, modelling
@@ -63,6 +64,12 @@ def test_separable_and_one_class_rows_converge(spark, fit, labels):
     assert [int(row[0]) for row in predicted.collect()] == labels
 
 
+def test_a_support_vector_machine_that_misses_its_gap_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(linear, "_SVM_SMOOTHINGS", (1.0,))
+    with pytest.raises(RuntimeError, match="short of its optimum"):
+        fit_linear_svm(*feature_frame(spark, *learnable(300)))
+
+
 def test_null_features_are_refused(spark):
     rows, names = feature_frame(spark, *learnable(50, null_share=0.1))
     with pytest.raises(ValueError, match="nulls"):
