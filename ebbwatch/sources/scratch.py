@@ -1,22 +1,23 @@
 """Intermediate results, kept in the cluster's shared folder so they outlive any executor."""
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbwatch.session import shuffle_partitions
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may leave it unset."""
+    """The session's checkpoint folder. A local session without one uses its warehouse folder."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="ebbwatch-")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/ebbwatch-scratch"
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -31,3 +32,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage with a reliable checkpoint."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def bucketed(frame: DataFrame, key: str) -> DataFrame:
+    """Store a frame sorted in buckets of its key, so that no join on the key shuffles it again."""
+    spark, name = frame.sparkSession, f"ebbwatch_{uuid.uuid4().hex}"
+    n_buckets = shuffle_partitions(spark)
+    writer = frame.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key)
+    writer.saveAsTable(name, format="parquet", path=new_folder(spark, "buckets"))
+    stored = spark.table(name)
+    # The frame remembers the buckets, and the files of an external table outlive its catalog entry.
+    spark.sql(f"drop table {name}")
+    return stored

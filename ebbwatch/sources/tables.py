@@ -26,13 +26,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(scanned: DataFrame) -> DataFrame:
-    """Use every core for expensive per-row work on a table that comes in very few files.
+    """Use every core for expensive per-row work on a table that is read in very few partitions.
 
-    A table with at least one file per core is returned as it is, so large inputs are never
+    A table with at least one partition per core is returned as it is, so large inputs are never
     shuffled for this.
     """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if 0 < len(scanned.inputFiles()) < cores else scanned
+    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < cores else scanned
 
 
 def arrow_schema(schema: str) -> pa.Schema:

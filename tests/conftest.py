@@ -14,8 +14,9 @@ TEST_SETTINGS = {"spark.driver.memory": "6g", "spark.sql.shuffle.partitions": "8
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session("local[*]", TEST_SETTINGS)
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
+    session = build_session("local[*]", TEST_SETTINGS | warehouse)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
