@@ -9,6 +9,7 @@ from ebbwatch.operators.evaluation import confusion_counts, with_outcomes
 from ebbwatch.operators.scaling import Scaler
 from ebbwatch.operators.updates import without_copies
 from ebbwatch.schema import DECISION_THRESHOLD, KEY, LABEL, NUMERIC_ATTRIBUTES, SCORE_IN_USE
+from ebbwatch.sources.scratch import bucketed
 from ebbwatch.sources.store import ResultStore
 from ebbwatch.streaming.running import start
 from ebbwatch.streaming.tables import StreamedTable
@@ -32,8 +33,12 @@ def weekly_drift(store: ResultStore) -> StreamedTable:
 def track_daily_metrics(
     scores: DataFrame, customers: DataFrame, store: ResultStore, every: str | None = None
 ) -> list[StreamingQuery]:
-    """Keep `daily_metrics` current by matching streamed scores to the customers' outcomes."""
-    matched = with_outcomes(scores, customers.select(KEY, LABEL), filled=["scored_at", SCORE_IN_USE])
+    """Keep `daily_metrics` current by matching streamed scores to the customers' outcomes.
+
+    The outcomes are stored once in buckets, so a batch shuffles only its own scores.
+    """
+    outcomes = bucketed(customers.select(KEY, LABEL), KEY)
+    matched = with_outcomes(scores, outcomes, filled=["scored_at", SCORE_IN_USE])
     dated = matched.withColumn("score_day", F.col("scored_at").cast("date"))
     counts = confusion_counts(dated, predict_above(SCORE_IN_USE, DECISION_THRESHOLD), ["score_day"])
     metrics = counts.select("*", *measures("precision_score", "recall", "f1"))

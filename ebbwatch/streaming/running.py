@@ -1,6 +1,7 @@
 """Reading a folder as a stream, and starting and awaiting the jobs on it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -8,6 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from ebbwatch.schema import TABLE_TYPES, ddl
 from ebbwatch.sources.store import ResultStore
 
+# Records may come however late, so state is never dropped. It is kept on disk, not on the heap, and a
+# batch checkpoints only its changes. A session that sets these itself keeps its own values.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files arriving in a folder, with the declared schema of one of the bank's tables."""
@@ -28,13 +38,14 @@ def start(
     that are there and stops.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        changes.writeStream.outputMode("update")
-        .option("checkpointLocation", store.section("checkpoints").section(name).root)
-        .foreachBatch(write)
-        .trigger(**trigger)
-        .start()
-    )
+    with _defaults(store.spark, STATE_SETTINGS):
+        return (
+            changes.writeStream.outputMode("update")
+            .option("checkpointLocation", store.section("checkpoints").section(name).root)
+            .foreachBatch(write)
+            .trigger(**trigger)
+            .start()
+        )
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -46,3 +57,16 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in running:
             query.stop()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in unset settings for a moment. A stream keeps those that it was started with."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

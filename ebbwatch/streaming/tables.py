@@ -1,5 +1,6 @@
 """Stored tables that a stream changes batch by batch."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,7 +12,8 @@ from ebbwatch.sources.store import ResultStore
 from ebbwatch.sources.tables import small_table
 
 _BATCH = "_batch"
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+_ROWS = "rows"
+_MAX_BATCHES = 2**30
 
 
 @dataclass(frozen=True)
@@ -19,37 +21,51 @@ class StreamedTable:
     """A table kept as one small part per batch, so a batch costs only what it changes.
 
     Without `keys`, the parts' rows simply add up. With them, a key's newest row counts, and it
-    deletes the key if it fails the SQL condition `alive`; every `snapshot_every` batches the
-    current rows are written out whole so that reading stays cheap. A batch that is run again after
-    a stop replaces its own part, so rows are neither lost nor doubled.
+    deletes the key if it fails the SQL condition `alive`. A batch that is run again after a stop
+    replaces its own part, so rows are neither lost nor doubled.
+
+    Parts lie in a tree of folders with `fan_in` children each, and a full folder is compacted into
+    one part. So the folders that a read lists or opens, and the times that a row is rewritten, grow
+    only with the logarithm of the number of batches.
     """
 
     store: ResultStore
     schema: str
     keys: Sequence[str] = ()
     alive: str = "true"
-    snapshot_every: int = 20
+    fan_in: int = 16
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
         """Record one batch's rows; columns that the table does not have are left out."""
-        self._write_part(_CHANGES, changes.to(StructType.fromDDL(self.schema)), batch_id)
-        if self.keys and (batch_id + 1) % self.snapshot_every == 0:
-            self._write_part(_SNAPSHOT, self.read(), batch_id)
+        rows = changes.to(StructType.fromDDL(self.schema)).withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
+        self._folder(batch_id, height=0).write(_ROWS, rows)
+        height = 1
+        while (batch_id + 1) % self.fan_in**height == 0:
+            full = self._folder(batch_id, height)
+            full.write(_ROWS, self._merged(full).hint("rebalance"))
+            height += 1
 
     def read(self) -> DataFrame:
         """The table after all completely written batches."""
-        spark, paths = self.store.spark, []
-        for name in filter(self.store.has, reversed(self.store.names())):
-            paths.append(self.store.path(name))
-            if name.endswith(_SNAPSHOT):
-                break
-        if not paths:
-            return small_table(spark, [], self.schema)
-        rows = spark.read.schema(f"{self.schema}, {_BATCH} bigint").parquet(*paths)
-        if self.keys:
-            rows = rows.groupBy(*self.keys).agg(F.max_by(F.struct("*"), _BATCH).alias("newest"))
-            rows = rows.select("newest.*").where(self.alive)
-        return rows.drop(_BATCH)
-
-    def _write_part(self, kind: str, rows: DataFrame, batch_id: int) -> None:
-        self.store.write(f"{batch_id:012d}_{kind}", rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint")))
+        return self._merged(self.store).where(self.alive).drop(_BATCH)
+
+    def _folder(self, batch_id: int, height: int) -> ResultStore:
+        """The folder so many levels above a batch's own. Each is named after its first batch."""
+        top = math.ceil(math.log(_MAX_BATCHES, self.fan_in))
+        spans = [self.fan_in**level for level in reversed(range(height, top))]
+        return self.store.section("/".join(str(batch_id // span * span) for span in spans))
+
+    def _merged(self, folder: ResultStore) -> DataFrame:
+        """The rows of the parts below a folder; with keys, each key's newest, even if it deletes."""
+        spark, paths, schema = self.store.spark, _parts_below(folder), f"{self.schema}, {_BATCH} bigint"
+        rows = spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, [], schema)
+        if not self.keys:
+            return rows
+        return rows.groupBy(*self.keys).agg(F.max_by(F.struct("*"), _BATCH).alias("newest")).select("newest.*")
+
+
+def _parts_below(folder: ResultStore) -> list[str]:
+    paths = []
+    for child in [folder.section(name) for name in folder.names() if name != _ROWS]:
+        paths += [child.path(_ROWS)] if child.has(_ROWS) else _parts_below(child)
+    return paths

@@ -52,7 +52,11 @@ def feed_with_a_failure(spark, awkward_dir, arrivals, monkeypatch):
             patch.setattr(StreamedTable, "write", write_then_fail)
             await_all(start(read_stream(spark, str(arrivals), table, files_per_batch=1)))
         pq.write_table(arrow_table(table, records[2::3]), arrivals / "2.parquet")
-        await_all(start(read_stream(spark, str(arrivals), table, files_per_batch=1)))
+        queries = start(read_stream(spark, str(arrivals), table, files_per_batch=1))
+        await_all(queries)
+        for query in queries:
+            assert all("rocksdbPutCount" in state.customMetrics for state in query.lastProgress.stateOperators)
+        return queries
 
     return feed
 
@@ -100,9 +104,15 @@ def test_the_streamed_encoding_equals_one_fit(spark, awkward_dir, store, feed_wi
     assert defaults == {fitted.n_leavers / fitted.n_rows}
 
 
-def test_late_scores_count_in_their_own_day(spark, awkward_dir, store, feed_with_a_failure):
+@pytest.mark.usefixtures("no_broadcasts")
+def test_late_scores_count_in_their_own_day(spark, awkward_dir, store, feed_with_a_failure, capsys):
     outcomes = inputs.customers(spark, awkward_dir)
-    feed_with_a_failure("past_scores", lambda scores: monitoring.track_daily_metrics(scores, outcomes, store))
+    (query,) = feed_with_a_failure(
+        "past_scores", lambda scores: monitoring.track_daily_metrics(scores, outcomes, store)
+    )
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan and plan.count(f"Exchange hashpartitioning({KEY}") == 1
     scored = inputs.scored_customers(spark, awkward_dir, ["p_partial", "scored_at"])
     dated = scored.withColumn("score_day", F.to_date("scored_at"))
     assertDataFrameEqual(
@@ -126,12 +136,20 @@ def test_weekly_figures_count_each_update_once(spark, awkward_dir, store, feed_w
     assertDataFrameEqual(ages, spark.createDataFrame(expected))
 
 
-def test_snapshots_keep_the_table_unchanged_and_reading_short(spark, store):
+def test_compaction_keeps_the_table_unchanged_and_reading_short(spark, store):
     schema = "name string, amount int"
-    table = StreamedTable(store, schema, ["name"], alive="amount > 0", snapshot_every=2)
+    table = StreamedTable(store, schema, ["name"], alive="amount > 0", fan_in=2)
     batches = [[("a", 1), ("b", 1), (None, 1)], [("a", 0), (None, 2)], [("c", 3)], [("a", 4)], [("b", 0)]]
     assert table.read().collect() == []
     for batch_id, changes in enumerate(batches):
         table.write(small_table(spark, changes, schema), batch_id)
     assert dict(table.read().collect()) == {"a": 4, "c": 3, None: 2}
-    assert len({path.split("/")[-3] for path in table.read().inputFiles()}) == 2
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+
+
+def test_a_table_without_keys_is_compacted_too(spark, store):
+    table = StreamedTable(store, "id bigint")
+    for batch_id in [*range(16), 15, *range(16, 50)]:
+        table.write(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert sorted(row.id for row in table.read().collect()) == list(range(50))
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 3 + 2
