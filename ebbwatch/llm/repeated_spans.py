@@ -92,7 +92,9 @@ def _shared_passages(pieces: DataFrame, window: int, anchor_words: int, is_refer
     anchors = runs.groupBy("anchor").agg(
         F.count("*").alias("n"), F.min("doc_id").alias("earliest"), F.hash(F.min("doc_id"), block).alias("home")
     )
-    routed = runs.join(sized_for_join(anchors.where("n > 1")), "anchor").withColumn("reference", is_reference)
+    # These grow with the corpus, so they are never broadcast. Checkpointed, their hot keys can be split.
+    repeated = materialize(anchors.where("n > 1")).hint("merge")
+    routed = runs.join(repeated, "anchor").withColumn("reference", is_reference)
     ranges = sized_for_join(_joined_runs(routed), 48 * F.size("ranges"))
 
     def passage(span: Column) -> Column:
