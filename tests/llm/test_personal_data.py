@@ -62,6 +62,8 @@ def test_context_decides_the_loose_formats(spark, detector):
         "Our office: (202) 555-0143.": "Our office: [LOCAL_PHONE].",
         "Ask robin [at] example [dot] org": "Ask [SPELLED_EMAIL]",
         "Ask robin at example dot org": "Ask [SPELLED_EMAIL]",
+        "then +1 (202) 555-0143 4111111111111111 and": "then [LOCAL_PHONE] [OTHER_CARD] and",
+        "then 192.0.2.17 4111111111111111 4111111111111111": "then [IP] [OTHER_CARD] [OTHER_CARD]",
         "SSN 900-12-3456": "SSN [NATIONAL_ID]",
         "Paid with 378282246310005 twice": "Paid with [OTHER_CARD] twice",
         "Send it to DE00 1234 5678 9012 3456 78": "Send it to [IBAN]",
