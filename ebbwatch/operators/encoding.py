@@ -118,9 +118,10 @@ class TargetEncoding:
         level = self.frequency(), F.zeroifnull("level_leavers")
         return _churn_rate(level, (F.lit(self.n_rows), F.lit(self.n_leavers)), trained_on)
 
-    def encode(self, rows: DataFrame, **outputs: Column) -> DataFrame:
+    def encode(self, rows: DataFrame, are_training_rows: bool = False, **outputs: Column) -> DataFrame:
         """Look the rows' values up once, and add the named frequencies and rates."""
-        return self.counts.attach(rows).withColumns(outputs).drop("level_rows", "level_leavers")
+        share = F.col("level_rows") / max(1, self.n_rows) if are_training_rows else None
+        return self.counts.attach(rows, share).withColumns(outputs).drop("level_rows", "level_leavers")
 
 
 def level_outcomes(customers: DataFrame, column: str) -> DataFrame:

@@ -90,7 +90,7 @@ class FeatureBuilder:
 
     def build(self, rows: DataFrame, trained_on: Column | bool = False) -> DataFrame:
         """Add the features. Rows marked by `trained_on` leave their own label out of them."""
-        encoded = self.surnames.encode(rows, surname_enc=self.surnames.rate(trained_on))
+        encoded = self.surnames.encode(rows, trained_on is True, surname_enc=self.surnames.rate(trained_on))
         return with_model_features(encoded, self.rounded)
 
     def training_rows(self, train: DataFrame) -> DataFrame:

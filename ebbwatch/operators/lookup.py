@@ -49,19 +49,25 @@ class Lookup:
         """Whether the table is small enough to be sent to every executor."""
         return self.size_bytes <= broadcast_limit(self.table.sparkSession)
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the table's columns to the rows; they are null for a null or unknown key."""
+    def attach(self, rows: DataFrame, share: Column | None = None) -> DataFrame:
+        """Add the table's columns to the rows; they are null for a null or unknown key.
+
+        If the table itself tells each key's `share` of these rows, they need no scan for hot keys.
+        """
         if self.is_broadcast:
             joined = rows.join(F.broadcast(self.table), self.key, "left")
         else:
-            joined = self._salted_join(rows)
+            joined = self._salted_join(rows, share)
         return joined.select(*rows.columns, *self.table.drop(self.key).columns)
 
-    def _salted_join(self, rows: DataFrame) -> DataFrame:
+    def _salted_join(self, rows: DataFrame, share: Column | None) -> DataFrame:
         """A shuffle join that spreads the rows of hot and null keys over all partitions."""
         n_salts = shuffle_partitions(rows.sparkSession)
         fingerprint = f"xxhash64({quoted(self.key)})"
-        (hot,) = rows.selectExpr(f"{fingerprint} as key").freqItems(["key"], HOT_SHARE).first()
+        if share is None:
+            (hot,) = rows.selectExpr(f"{fingerprint} as key").freqItems(["key"], HOT_SHARE).first()
+        else:
+            hot = [key for (key,) in self.table.where(share > HOT_SHARE).selectExpr(fingerprint).collect()]
         is_hot = F.expr(f"{fingerprint} in ({', '.join(map(str, hot))})" if hot else "false")
 
         salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))

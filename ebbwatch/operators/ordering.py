@@ -73,6 +73,20 @@ def with_rank(
     return ranked.drop("_rows_before", "_rows_total")
 
 
+def sorted_with_rank(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
+    """All rows in order, numbered from 1, with one shuffle. The result is cheap to read again."""
+    sliced = rows.orderBy(*order).withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    sliced = materialize(sliced)
+    rows_before = F.sum("n").over(Window.orderBy(_SLICE)) - F.col("n")
+    shifts = (
+        sliced.groupBy(_SLICE)
+        .agg(F.count("*").alias("n"), F.min(name).alias("first"))
+        .select(_SLICE, (rows_before + 1 - F.col("first")).alias("_shift"))
+    )
+    ranked = sliced.join(F.broadcast(shifts), _SLICE).withColumn(name, F.col(name) + F.col("_shift"))
+    return ranked.drop(*shifts.columns)
+
+
 def first_rows(rows: DataFrame, order: Sequence[str], n: int, number: str) -> DataFrame:
     """The first `n` rows in the given order, numbered from 1 in the column `number`."""
     entry = F.struct(F.struct(*order).alias("place"), F.struct(*rows.columns).alias("record"))

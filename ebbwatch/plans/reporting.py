@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.models.scorer import ChurnScorer
-from ebbwatch.operators.ordering import with_rank
+from ebbwatch.operators.ordering import sorted_with_rank
 from ebbwatch.schema import ATTRIBUTES, KEY, LIST_THRESHOLD
 from ebbwatch.sources.scratch import materialize
 from ebbwatch.sources.store import ResultStore
@@ -13,18 +13,18 @@ LIST_TABLE = "likely_leavers"
 
 
 def rank_likely_leavers(scored: DataFrame, threshold: float = LIST_THRESHOLD) -> DataFrame:
-    """Customers whose probability exceeds the threshold, with their `list_rank` from 1."""
+    """Customers whose probability exceeds the threshold, in the order of their `list_rank` from 1."""
     # Ranking samples its input before it shuffles it, which would score everyone twice.
     listed = materialize(
         scored.where(F.col("probability") > threshold).select(KEY, *ATTRIBUTES, "probability")
     )
-    ranked = with_rank(listed, "list_rank", [F.desc("probability"), KEY])
-    return materialize(ranked.select(KEY, "list_rank", *ATTRIBUTES, "probability"))
+    ranked = sorted_with_rank(listed, "list_rank", [F.desc("probability"), KEY])
+    return ranked.select(KEY, "list_rank", *ATTRIBUTES, "probability")
 
 
 def write_list(ranked: DataFrame, store: ResultStore) -> str:
-    """Replace the CSV list, in rank order, and return its folder."""
-    return store.write_csv(LIST_TABLE, ranked.orderBy("list_rank"))
+    """Replace the CSV list by what `rank_likely_leavers` gave, and return its folder."""
+    return store.write_csv(LIST_TABLE, ranked)
 
 
 def report_likely_leavers(

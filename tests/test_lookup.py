@@ -35,3 +35,12 @@ def test_a_large_table_is_joined_with_the_hot_key_spread_out(spark, lookup, hot_
     assert sorted(row.id for row in rows) == list(range(N_ROWS))
     assert all(row.doubled == known.get(row.name) for row in rows)
     assert len({row.task for row in rows if row.name == hot_key}) > 3
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("hot_key", ["k1", None])
+def test_fitted_counts_name_the_hot_keys_of_their_own_rows(spark, hot_key):
+    rows = rows_with_hot_key(spark, hot_key)
+    joined = Lookup.of(rows.groupBy("name").count(), "name").attach(rows, share=F.col("count") / N_ROWS)
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == N_ROWS and len({row.task for row in found if row.name == hot_key}) > 3
