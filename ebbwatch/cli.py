@@ -2,20 +2,23 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.models.scorer import ChurnScorer
-from ebbwatch.plans import merging, retraining, tuning
+from ebbwatch.plans import merging, retraining, serving, tuning
 from ebbwatch.plans.baselines import compare_baselines
 from ebbwatch.plans.ensembles import experiment_with_ensembles
+from ebbwatch.plans.error_analysis import train_and_analyse_errors
 from ebbwatch.plans.exploration import explore
 from ebbwatch.plans.feature_engineering import engineer_features
 from ebbwatch.plans.final_model import build_final_model, rehearse_deployment
 from ebbwatch.plans.ingestion import ingest_extracts
 from ebbwatch.plans.preparation import prepare_tables
+from ebbwatch.plans.promotion import ModelVersions, retrain_and_promote
 from ebbwatch.plans.reporting import report_likely_leavers
 from ebbwatch.plans.spot_check import spot_check
 from ebbwatch.plans.training_run import run_training
@@ -38,6 +41,7 @@ STAGES: dict[str, Callable[[DataFrame, ResultStore], DataFrame]] = {
     "grid-search": tuning.search_grid,
     "ensembles": experiment_with_ensembles,
     "final-model": build_final_model,
+    "errors": train_and_analyse_errors,
     "rehearsal": rehearse_deployment,
 }
 
@@ -87,6 +91,27 @@ def _report(args: argparse.Namespace, store: ResultStore) -> DataFrame:
     return ranked.orderBy("list_rank")
 
 
+def _score(args: argparse.Namespace, store: ResultStore) -> DataFrame:
+    return serving.score_customers(_scorer(args, store.spark), store.spark.read.parquet(args.input), store)
+
+
+def _explain(args: argparse.Namespace, store: ResultStore) -> DataFrame:
+    return serving.explain_customers(_scorer(args, store.spark), store.spark.read.parquet(args.input), store)
+
+
+def _tune(args: argparse.Namespace, store: ResultStore) -> DataFrame:
+    customers = read_as(store.spark, args.input, "bank_customers")
+    return tuning.tune_for_metrics(customers, store, args.metrics, args.space).where("chosen")
+
+
+def _promote(args: argparse.Namespace, store: ResultStore) -> DataFrame:
+    spark, versions = store.spark, ModelVersions(store)
+    if not versions.has_one_in_use():
+        versions.put_into_use(versions.add(_scorer(args, spark)))
+    compared = retrain_and_promote(_snapshot(args, spark), read_as(spark, args.input, "holdout_customers"), versions)
+    return compared.select("deployed_f1", "retrained_f1", "promoted").limit(1)
+
+
 def _merge(args: argparse.Namespace, store: ResultStore) -> DataFrame:
     if not store.has(merging.TARGET_TABLE):
         merging.store_snapshot(_snapshot(args, store.spark), store)
@@ -129,6 +154,8 @@ def _scorer(args: argparse.Namespace, spark: SparkSession) -> ChurnScorer:
     if args.model is None:
         raise SystemExit("this needs --model")
     saved = ResultStore(spark, args.model)
+    if ModelVersions(saved).has_one_in_use():
+        return ModelVersions(saved).in_use()
     if ChurnScorer.is_saved_in(saved):
         return ChurnScorer.load(saved)
     return ChurnScorer.from_nodes(read_as(spark, args.model, "saved_trees"), _snapshot(args, spark))
@@ -160,14 +187,20 @@ def _parser() -> argparse.ArgumentParser:
     command("stage", _stage, "run one stage of the workflow", "labelled customer table", STAGES)
     command("analyse", _analyse, "run one ready-made analysis", "folder of the tables", ANALYSES)
     report = command("report", _report, "write the ranked list of likely leavers", "customer table")
+    score = command("score", _score, "attach a probability and a prediction to every row", "customer table")
+    explain = command("explain", _explain, "break every score down by feature", "customer table")
+    tune = command("tune", _tune, "choose and save the best model for each metric", "labelled customer table")
+    promote = command("promote", _promote, "retrain, and use the new model if better", "customers labelled since")
     merge = command("merge", _merge, "merge a feed into the stored customer table", "customer feed")
     retrain = command("retrain", _retrain, "add a version of the logistic model", "customers labelled since")
     stream = command("stream", _stream, "run a streaming job", "folder where files arrive", STREAMS)
 
     report.add_argument("--threshold", type=float, default=LIST_THRESHOLD, help="probability to exceed")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-    for takes_model in (report, stream):
+    tune.add_argument("--metrics", nargs="+", choices=tuning.TUNING_METRICS, default=tuning.DEFAULT_METRICS)
+    tune.add_argument("--space", type=json.loads, default=tuning.METRIC_SPACE, help="values to try, as JSON")
+    for takes_model in (report, score, explain, promote, stream):
         takes_model.add_argument("--model", help="saved model folder, or a node table with --snapshot")
-    for takes_snapshot in (report, merge, retrain, stream):
+    for takes_snapshot in (report, score, explain, promote, merge, retrain, stream):
         takes_snapshot.add_argument("--snapshot", help="labelled customer table")
     return parser

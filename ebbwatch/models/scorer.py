@@ -1,5 +1,6 @@
 """A boosted model together with the surname rates it was trained with: the unit that is deployed."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,8 +26,14 @@ class ChurnScorer:
     @classmethod
     def train(cls, customers: DataFrame, settings: BoostSettings) -> "ChurnScorer":
         """Fit the surname rates and the trees on labelled customers."""
+        return cls.train_several(customers, [settings])[0]
+
+    @classmethod
+    def train_several(cls, customers: DataFrame, models: Sequence[BoostSettings]) -> list["ChurnScorer"]:
+        """One scorer for each of the settings, sharing the surname rates and the passes."""
         builder = FeatureBuilder.fit(customers, rounded=True)
-        return cls(builder, *fit_boosted(builder.training_rows(customers), MODEL_FEATURES, [settings]))
+        ensembles = fit_boosted(builder.training_rows(customers), MODEL_FEATURES, models)
+        return [cls(builder, ensemble) for ensemble in ensembles]
 
     @classmethod
     def from_nodes(cls, nodes: DataFrame, snapshot: DataFrame) -> "ChurnScorer":
@@ -47,13 +54,14 @@ class ChurnScorer:
         surnames = TargetEncoding.from_counts(store.read("surnames", manifest.surnames), "surname")
         return cls(FeatureBuilder(surnames, manifest.rounded), ensemble)
 
-    def save(self, store: ResultStore) -> None:
-        """Save a new version. Its manifest goes last, so a stop never pairs unrelated parts."""
+    def save(self, store: ResultStore) -> int:
+        """Save and number a new version. Its manifest goes last, so a stop never pairs unrelated parts."""
         trees = self.ensemble.to_table(store.spark)
         store.write_all({"trees": trees, "surnames": self.builder.surnames.table})
         parts = store.latest_version("trees"), store.latest_version("surnames"), self.builder.rounded
         schema = "trees int, surnames int, rounded boolean"
         store.write("manifest", small_table(store.spark, [parts], schema))
+        return store.latest_version("manifest")
 
     def score(self, records: DataFrame, trained_on: Column | bool = False) -> DataFrame:
         """Add the model features, `probability` and `prediction`."""

@@ -11,6 +11,7 @@ from ebbwatch.operators.ordering import row_at
 from ebbwatch.operators.reshaping import stack_columns
 from ebbwatch.queries.inputs import customers, deployed_scorer, new_customers
 from ebbwatch.schema import KEY, LIST_THRESHOLD, MODEL_FEATURES
+from ebbwatch.sources.scratch import materialize
 from ebbwatch.sources.tables import spread
 
 
@@ -28,6 +29,13 @@ def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.rank_features(features, scorer.ensemble)
 
 
+def attribution_by_feature_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which way each feature pushes the deployed model's score, from its lowest values to its highest."""
+    scorer = deployed_scorer(spark, data_dir)
+    features = materialize(scorer.builder.build(spread(customers(spark, data_dir))).select(*MODEL_FEATURES))
+    return attribution.contributions_by_value(features, scorer.ensemble)
+
+
 def explain_one_customer(spark: SparkSession, data_dir: str, position: int = 8) -> DataFrame:
     """The score of the customer at a position in the export, broken down by feature."""
     scorer = deployed_scorer(spark, data_dir)

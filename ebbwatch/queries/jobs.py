@@ -5,13 +5,16 @@ To choose where the results go, call the functions in `ebbwatch.plans` or use th
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.plans import merging, retraining, tuning
+from ebbwatch.models.scorer import ChurnScorer
+from ebbwatch.plans import merging, retraining, serving, tuning
 from ebbwatch.plans.baselines import compare_baselines
 from ebbwatch.plans.ensembles import experiment_with_ensembles
+from ebbwatch.plans.error_analysis import train_and_analyse_errors
 from ebbwatch.plans.exploration import explore
 from ebbwatch.plans.feature_engineering import engineer_features
-from ebbwatch.plans.final_model import build_final_model, rehearse_deployment
+from ebbwatch.plans.final_model import FINAL_SETTINGS, build_final_model, rehearse_deployment
 from ebbwatch.plans.preparation import prepare_tables
+from ebbwatch.plans.promotion import ModelVersions, retrain_and_promote
 from ebbwatch.plans.reporting import report_likely_leavers
 from ebbwatch.plans.spot_check import spot_check
 from ebbwatch.queries.inputs import customers, deployed_scorer, feed, new_customers
@@ -75,6 +78,33 @@ def train_reload_and_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return rehearse_deployment(customers(spark, data_dir), ResultStore.scratch(spark, "rehearsal"))
 
 
+def error_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final model's validation errors, by cohort and numeric column."""
+    return train_and_analyse_errors(customers(spark, data_dir), ResultStore.scratch(spark, "errors"))
+
+
+def tune_for_metric_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight variants of the final model, and the best of them for F1, for recall and for precision."""
+    results = tuning.tune_for_metrics(customers(spark, data_dir), ResultStore.scratch(spark, "tuning"))
+    return results.drop(*(tuning.RANDOM_SPACE.keys() - tuning.METRIC_SPACE.keys()))
+
+
+def score_and_explain_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New customers' scores, feature by feature, from a model trained on the snapshot, saved and loaded."""
+    store = ResultStore.scratch(spark, "serving")
+    ChurnScorer.train(customers(spark, data_dir), FINAL_SETTINGS).save(store.section("model"))
+    scorer, arrived = ChurnScorer.load(store.section("model")), new_customers(spark, data_dir)
+    serving.score_customers(scorer, arrived, store)
+    return serving.explain_customers(scorer, arrived, store)
+
+
+def retrain_and_promote_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deployed and a retrained model on the new customers, and whichever is in use afterwards."""
+    versions = ModelVersions(ResultStore.scratch(spark, "promotion"))
+    versions.put_into_use(versions.add(deployed_scorer(spark, data_dir)))
+    return retrain_and_promote(customers(spark, data_dir), new_customers(spark, data_dir), versions)
+
+
 def incremental_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic coefficients before and after the new customers' labels are added."""
     original, store = customers(spark, data_dir), ResultStore.scratch(spark, "retraining")

@@ -1,4 +1,5 @@
 import csv
+import os
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -27,6 +28,7 @@ from ebbwatch.queries import inputs
 from ebbwatch.schema import CONTINUOUS_FEATURES, KEY, LABEL, MODEL_FEATURES
 from ebbwatch.sources.extracts import HEADER
 from ebbwatch.sources.scratch import materialize
+from ebbwatch.sources.store import ResultStore
 from tests.brute_force import roc_area
 from tests.comparison import run_sql
 from tests.made_up import frame
@@ -151,6 +153,11 @@ def test_all_five_ensemble_candidates_rank_validation_customers_well(many_custom
     assert results.roc_auc["averaged"] == pytest.approx(roc_area(averaged, val[LABEL]))
     assert results.tp["averaged"] == val[LABEL][averaged >= 0.5].sum()
 
+    train = store.read("probabilities").where(in_split("train")).toPandas()
+    pairs = store.read("train_correlations").collect()
+    expected = [train[f"p_{pair.model_a}"].corr(train[f"p_{pair.model_b}"]) for pair in pairs]
+    assert len(pairs) == 3 and [pair.correlation for pair in pairs] == pytest.approx(expected)
+
 
 def test_the_final_model_is_good_and_scores_the_same_after_loading(many_customers, store):
     val = build_final_model(many_customers, store).orderBy(KEY).toPandas()
@@ -226,6 +233,17 @@ def test_a_stopped_training_run_resumes_and_ends_as_an_unbroken_one(spark, small
         monkeypatch.setattr(training_run, finished, power_cut)
     assert run("resumed").equals(unbroken)
 
+    summary = ResultStore(spark, str(tmp_path / "unbroken" / "summary"))
+    plain = summary.read("plain_quality_by_split").orderBy("split").toPandas()
+    assert (plain.roc_auc != unbroken.roc_auc).tolist() == [False, True, False]
+
+    overwritten = next(delivery.iterdir())
+    before, same_size = overwritten.stat(), overwritten.read_bytes().replace(b"Spain", b"Italy")
+    overwritten.write_bytes(same_size)
+    with pytest.raises(ValueError, match="other files"):
+        run("resumed")
+
+    os.utime(overwritten, ns=(before.st_atime_ns, before.st_mtime_ns))
     (delivery / "late.csv").write_text(HEADER)
     with pytest.raises(ValueError, match="other files"):
         run("resumed")
