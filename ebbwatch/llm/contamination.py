@@ -13,8 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.frames import row_identity, sized_for_join, text_or_empty
-from ebbwatch.llm.words import lower_ascii
+from ebbwatch.llm.frames import lower_ascii, row_identity, sized_for_join, text_or_empty
 from ebbwatch.sources.scratch import materialize
 
 # ASCII letters and digits, and everything beyond ASCII.

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.arithmetic import quoted
 from ebbwatch.llm.digests import FILTER_BITS, digest_texts, likeness
-from ebbwatch.llm.frames import map_slices, text_or_empty
+from ebbwatch.llm.frames import text_or_empty
+from ebbwatch.llm.slices import map_slices
 
 
 def fingerprint_texts(

@@ -1,20 +1,14 @@
-"""DataFrame steps that the corpus operators share."""
+"""Column expressions and DataFrame steps that the corpus operators share."""
 
-from collections.abc import Callable, Iterator, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.operators.lookup import broadcast_limit
 from ebbwatch.sources.scratch import materialize
-from ebbwatch.sources.tables import arrow_schema
-
-# Python works on about this much text at a time, or on one longer text.
-SLICE_BYTES = 2**20
 
+_WORD = r"[^\x20\x09-\x0D]+"
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -23,6 +17,16 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def split_words(text: Column | str) -> Column:
+    """The runs between ASCII white space, unchanged."""
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+
+def lower_ascii(text: Column | str) -> Column:
+    """Lower-case A to Z and leave every other character as it is."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """Only `doc_id` and a `text` that is never null."""
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
@@ -54,36 +58,3 @@ def without_repeated_rows(docs: DataFrame) -> DataFrame:
     same_id = docs["doc_id"].eqNullSafe(recurring["id"])
     once = docs.join(recurring, same_id, "semi").dropDuplicates(["doc_id", "text"])
     return docs.join(recurring, same_id, "anti").union(once)
-
-
-def map_slices(frame: DataFrame, function: Callable[[pa.RecordBatch], Sequence], schema: str) -> DataFrame:
-    """Apply a function from rows to result columns, on slices that keep its arrays small."""
-    columns = arrow_schema(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in _slices(batch):
-                yield pa.record_batch(list(function(rows)), schema=columns)
-
-    return frame.mapInArrow(run, schema)
-
-
-def map_text_column(name: str, function: Callable[[pa.Array], np.ndarray]) -> Column:
-    """A number for each text, computed on the same small slices."""
-
-    def run(texts: pa.Array) -> pa.Array:
-        parts = [function(rows[0]) for rows in _slices(pa.record_batch([texts], names=["text"]))]
-        return pa.array(np.concatenate([[], *parts]))
-
-    # Marked nondeterministic only so that using the number twice does not compute it twice.
-    return F.arrow_udf(run, "double").asNondeterministic()(text_or_empty(name))
-
-
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    sizes = np.full(batch.num_rows, _ROW_OVERHEAD_BYTES)
-    for column in batch.columns:
-        if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
-            sizes += pc.binary_length(column).fill_null(0).to_numpy()
-    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES, prepend=-1))
-    for start, length in zip(starts, np.diff(starts, append=batch.num_rows)):
-        yield batch.slice(start, length)

@@ -12,9 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.frames import row_identity, sized_for_join, text_or_empty, without_repeated_rows
+from ebbwatch.llm.frames import row_identity, sized_for_join, split_words, text_or_empty, without_repeated_rows
 from ebbwatch.llm.knapsack import fit_budget
-from ebbwatch.llm.words import split_words
 from ebbwatch.operators.ordering import running_totals, with_rank
 from ebbwatch.sources.scratch import materialize
 

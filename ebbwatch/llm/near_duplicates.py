@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.components import connected_components
-from ebbwatch.llm.frames import map_slices, sized_for_join, texts_of, without_repeated_rows
+from ebbwatch.llm.frames import sized_for_join, texts_of, without_repeated_rows
 from ebbwatch.llm.minhash import OnePermutationHasher, shingle_sets
+from ebbwatch.llm.slices import map_slices
 from ebbwatch.sources.scratch import materialize
 
 

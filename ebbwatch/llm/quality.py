@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.fitting import evidence, logistic, minimise
-from ebbwatch.llm.frames import map_text_column
+from ebbwatch.llm.slices import map_text_column
 from ebbwatch.llm.sparse import N_FEATURES, SampleBound, SparseRows, labelled_sample
 from ebbwatch.llm.words import Words, hash_grams, scramble
 

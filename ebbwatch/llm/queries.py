@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.contamination import benchmark_overlap
+from ebbwatch.llm.frames import split_words
 from ebbwatch.llm.mixing import cycling_weights, plan_mix
 from ebbwatch.llm.near_duplicates import near_duplicate_groups
 from ebbwatch.llm.personal_data import CERTAIN_KINDS, KINDS, PersonalDataDetector
@@ -13,7 +14,6 @@ from ebbwatch.llm.repeated_spans import remove_repeated_spans
 from ebbwatch.llm.sparse import is_held_out
 from ebbwatch.llm.toxicity import ToxicityModel
 from ebbwatch.llm.url_rules import ALLOW, BLOCK, judge_urls, rule_table
-from ebbwatch.llm.words import split_words
 from ebbwatch.sources.tables import table_path
 
 # The crawl policy: verdict, host, path.
@@ -27,7 +27,7 @@ URL_RULES = (
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One of `documents`, `labels`, `benchmark` and `pages`."""
+    """A table of the folder, such as `documents`, `labels`, `benchmark` or `pages`."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -38,7 +38,8 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def span_list(spans: Column) -> Column:
     """Spans as `kind:start:end`, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(entries, ",")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,9 +25,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.frames import map_slices, sized_for_join, texts_of
+from ebbwatch.llm.frames import sized_for_join, split_words, texts_of
+from ebbwatch.llm.slices import map_slices
 from ebbwatch.llm.suffix_automaton import SuffixAutomaton
-from ebbwatch.llm.words import Words, hash_grams, split_words
+from ebbwatch.llm.words import Words, hash_grams
 from ebbwatch.sources.scratch import materialize
 from ebbwatch.sources.tables import arrow_schema
 

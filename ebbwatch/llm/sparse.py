@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.frames import map_slices, sized_for_join, texts_of
+from ebbwatch.llm.frames import sized_for_join, texts_of
+from ebbwatch.llm.slices import map_slices
 from ebbwatch.sources.scratch import materialize
 
 FEATURE_BITS = 20

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.fitting import evidence, logistic, minimise
-from ebbwatch.llm.frames import map_slices, texts_of
+from ebbwatch.llm.frames import texts_of
+from ebbwatch.llm.slices import map_slices
 from ebbwatch.llm.sparse import N_FEATURES, SampleBound, SparseRows, labelled_sample
 from ebbwatch.llm.words import Words, hash_strings, scramble
 

@@ -10,8 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.frames import sized_for_join, text_or_empty
-from ebbwatch.llm.words import lower_ascii
+from ebbwatch.llm.frames import lower_ascii, sized_for_join, text_or_empty
 from ebbwatch.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"

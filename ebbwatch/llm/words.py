@@ -1,16 +1,11 @@
-"""Words, the runs between ASCII white space: as Spark columns, and as arrays inside a task."""
+"""Words, the runs between ASCII white space, as arrays inside a task, and their hashes."""
 
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-WORD = r"[^\x20\x09-\x0D]+"
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -18,16 +13,6 @@ _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
 
-def split_words(text: Column | str) -> Column:
-    """The words of a text, unchanged."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
-
-
-def lower_ascii(text: Column | str) -> Column:
-    """Lower-case A to Z and leave every other character as it is."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
-
-
 @dataclass(frozen=True)
 class Words:
     """The words of several texts, end to end. Text `i` has `codes[bounds[i]:bounds[i + 1]]`."""
