@@ -26,7 +26,8 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest one."""
-    onward = _lowest_neighbours(edges).toDF("low", "lowest")
+    # Checkpointed, so that the join can split the edges of a node with very many larger neighbours.
+    onward = materialize(_lowest_neighbours(edges).toDF("low", "lowest"))
     return edges.join(onward, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
 
 

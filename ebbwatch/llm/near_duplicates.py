@@ -12,7 +12,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.components import connected_components
@@ -59,7 +59,7 @@ def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     sets = materialize(_full_sets(involved, rule))
 
     rays = materialize(_rays(members))
-    in_reach = rays.where(rule.links(F.col("centre.size"), F.col("centre.size"), F.col("size")))
+    in_reach = rays.where(rule.links(F.least("centre.size", "size"), F.col("centre.size"), F.col("size")))
     groups = connected_components(_confirmed(in_reach.select("centre.doc_id", "doc_id"), sets, rule))
     unsettled = sets.join(sized_for_join(_unsettled_members(rays, groups)), "doc_id")
     missed = _confirmed(_pairs_across_groups(unsettled, rule), sets, rule)
@@ -105,20 +105,24 @@ def _full_sets(texts: DataFrame, rule: Resemblance) -> DataFrame:
 def _later_copies(sketches: DataFrame) -> DataFrame:
     """The documents whose very set an `original` with a smaller id has too."""
     firsts = sketches.groupBy("set_key").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
-    copies = sketches.join(firsts.where("n > 1"), "set_key").where("doc_id > original")
+    repeated = sized_for_join(firsts.where("n > 1"), F.length("set_key"))
+    copies = sketches.join(repeated, "set_key").where("doc_id > original")
     return sized_for_join(copies.select("doc_id", "set_key", "original"), F.length("set_key"))
 
 
 def _members_of_shared_buckets(sketches: DataFrame) -> DataFrame:
+    """Bucket members, each with its `company`: the summed sizes of all the buckets that it is in."""
     members = sketches.select(F.explode("buckets").alias("bucket"), "doc_id", "size")
-    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    return materialize(members.join(sized_for_join(shared), "bucket", "semi"))
+    shared = sized_for_join(members.groupBy("bucket").count().where("count > 1"))
+    company = F.sum("count").over(Window.partitionBy("doc_id"))
+    return materialize(members.join(shared, "bucket").select("bucket", "doc_id", "size", company.alias("company")))
 
 
 def _rays(members: DataFrame) -> DataFrame:
-    """Each member but the centre, with its `centre`: the smallest set, as nearest to what all share."""
-    centres = members.groupBy("bucket").agg(F.min(F.struct("size", "doc_id")).alias("centre"))
-    return members.join(centres, "bucket").where(F.struct("size", "doc_id") != F.col("centre"))
+    """Each member but the centre, with its `centre`: the one with most company, as the most typical."""
+    standing = F.struct((-F.col("company")).alias("rank"), "size", "doc_id")
+    centres = sized_for_join(members.groupBy("bucket").agg(F.min(standing).alias("centre")), 32)
+    return members.join(centres, "bucket").where(standing != F.col("centre"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
@@ -139,7 +143,7 @@ def _unsettled_members(rays: DataFrame, groups: DataFrame) -> DataFrame:
     placed = rays.join(groups, "doc_id", "left").select(
         "bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("group")
     )
-    mixed = placed.groupBy("bucket").agg(_spans_groups()).where("spans_groups")
+    mixed = sized_for_join(placed.groupBy("bucket").agg(_spans_groups()).where("spans_groups"))
     return placed.join(mixed, "bucket", "semi").select("doc_id", "group").distinct()
 
 
@@ -156,9 +160,8 @@ def _pairs_across_groups(sets: DataFrame, rule: Resemblance) -> DataFrame:
     """
     prefixes = materialize(_prefixes(sets, rule))
     smallest = prefixes.groupBy("shingle").agg(F.min(F.struct("size", "group")).alias("smallest"))
-    hopeful = prefixes.join(smallest, "shingle").where(
-        rule.links(F.col("left"), F.col("size"), F.col("smallest.size"))
-    )
+    reaches_smallest = rule.links(F.col("left"), F.col("size"), F.col("smallest.size"))
+    hopeful = materialize(prefixes.join(sized_for_join(smallest, 24), "shingle").where(reaches_smallest))
     one, other = hopeful.where("group != smallest.group").alias("one"), hopeful.alias("other")
     return (
         one.join(other, "shingle")
@@ -175,7 +178,7 @@ def _prefixes(sets: DataFrame, rule: Resemblance) -> DataFrame:
     )
     bridges = postings.groupBy("shingle").agg(F.count("*").alias("n"), _spans_groups()).where("spans_groups")
     ranked = (
-        postings.join(bridges, "shingle")
+        postings.join(materialize(bridges).hint("merge"), "shingle")
         .groupBy("doc_id", "group", "size")
         .agg(F.sort_array(F.collect_set(F.struct("n", "shingle")))["shingle"].alias("by_rarity"))
     )
