@@ -6,8 +6,8 @@ quadratic, so text is first routed to the one shard that can match it:
 1. A window's anchor is its smallest-hashing run of a few words, so equal windows have equal anchors.
    Windows whose anchor occurs once are unique. The others form passages, and all passages with one
    anchor have the same home shard.
-2. A crowded anchor would overfill its shard. Its windows are anchored again by their whole hash,
-   and only their earliest document joins the reference.
+2. A crowded anchor would overfill its shard. Of its equal passages only the earliest goes on. Their
+   windows are anchored again by their whole hash, and only the earliest document joins the reference.
 3. Each shard becomes a suffix automaton. The most wanted ones are broadcast, up to a fixed size; the
    others are built where their passages are sent, in portions of bounded size.
 4. Passages stream through their automaton, and the matching statistics give the spans to remove.
@@ -29,6 +29,7 @@ from ebbwatch.llm.frames import sized_for_join, split_words, texts_of
 from ebbwatch.llm.slices import map_slices
 from ebbwatch.llm.suffix_automaton import SuffixAutomaton
 from ebbwatch.llm.words import Words, hash_grams
+from ebbwatch.operators.reshaping import union_all
 from ebbwatch.sources.scratch import materialize
 from ebbwatch.sources.tables import arrow_schema
 
@@ -81,9 +82,23 @@ def _passages(texts: DataFrame, window: int, sharding: Sharding) -> DataFrame:
     whole = texts.where("doc_id is not null").withColumn("start", F.lit(0))
     is_rare = F.col("n") <= sharding.crowded
     shared = _shared_passages(whole, window, min(sharding.anchor_words, window), is_rare)
-    crowded = shared.where("not reference").select(whole.columns)
+    crowded = _homed_by_text(shared.where("not reference"))
+    copied, distinct = crowded.where("has_copies").drop("has_copies"), crowded.where("reference")
     is_earliest = F.col("doc_id") == F.col("earliest")
-    return shared.where("reference").union(_shared_passages(crowded, window, window, is_earliest))
+    by_window = _shared_passages(distinct.select(whole.columns), window, window, is_earliest)
+    return union_all([shared.where("reference"), copied, by_window])
+
+
+def _homed_by_text(passages: DataFrame) -> DataFrame:
+    """Give equal passages one home, where the earliest is the reference for the others."""
+    place, digest = F.struct("doc_id", "start"), F.unhex(F.sha2("text", 256)).alias("digest")
+    originals = passages.groupBy(digest).agg(F.min(place).alias("original"), F.count("*").alias("n")).where("n > 1")
+    return (
+        passages.select("*", digest)
+        .join(sized_for_join(originals, 56), "digest", "left")
+        .withColumns({"home": F.hash("digest"), "reference": place == F.coalesce("original", place)})
+        .select(*passages.columns, F.isnotnull("original").alias("has_copies"))
+    )
 
 
 def _shared_passages(pieces: DataFrame, window: int, anchor_words: int, is_reference: Column) -> DataFrame:
