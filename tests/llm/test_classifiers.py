@@ -41,7 +41,8 @@ def test_quality_on_held_out_labels(spark, medium_dir):
 
 
 def test_toxicity_on_held_out_labels(spark, large_dir):
-    counts = held_out_counts(spark, queries.toxicity_grades(spark, large_dir), large_dir, "scored.toxic", "labels.toxic = 1")
+    graded = queries.toxicity_grades(spark, large_dir)
+    counts = held_out_counts(spark, graded, large_dir, "scored.toxic", "labels.toxic = 1")
     assert counts[True, False] <= 0.01 * counts[False, False]
     assert counts[True, True] >= 0.85 * (counts[True, True] + counts[False, True])
 

@@ -42,7 +42,8 @@ def plain_redaction(text: str, spans: list) -> str:
 
 def test_strict_spans_match_plain_regular_expressions(spark, detector):
     draw = random.Random(13)
-    pieces = ["a@b.c", "_", "@", ".", " ", "-", "+1 (23) 456", "78", "1.2", "0255", "256", "4111111111111111", "\U0001f600é"]
+    pieces = ["a@b.c", "_", "@", ".", " ", "-", "\U0001f600é"]
+    pieces += ["+1 (23) 456", "78", "1.2", "0255", "256", "4111111111111111"]
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", *["".join(draw.choices(pieces, k=25)) for _ in range(600)]]
     for row in detector.detect(documents(spark, enumerate(texts))).collect():
         text = texts[row.doc_id]

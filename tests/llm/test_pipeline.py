@@ -32,7 +32,8 @@ def planted_dir(medium_dir, tmp_path):
         PRIVATE: f"{others[2]} robin@example.org",
     }
     rows = [{"doc_id": doc_id, "text": text, "source": "src1", "n_chars": len(text)} for doc_id, text in texts.items()]
-    tables["documents"] = pa.concat_tables([tables["documents"], pa.Table.from_pylist(rows, tables["documents"].schema)])
+    planted = pa.Table.from_pylist(rows, tables["documents"].schema)
+    tables["documents"] = pa.concat_tables([tables["documents"], planted])
     for name, table in tables.items():
         pq.write_table(table, table_path(str(tmp_path), name))
     return str(tmp_path)

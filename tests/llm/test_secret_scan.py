@@ -69,9 +69,11 @@ def test_training_needs_both_labels(spark):
 
 
 def test_trees_as_sql_score_like_spark_ml(spark):
-    points = spark.range(200).selectExpr("array(double(id % 7), double(id % 5) - 2) as features", "id % 7 > id % 4 as label")
+    features = "array(double(id % 7), double(id % 5) - 2) as features"
+    points = spark.range(200).selectExpr(features, "id % 7 > id % 4 as label")
     parameters = {"maxIter": 3, "maxDepth": 2, "stepSize": 0.5, "seed": 1}
-    rows = points.select(F.struct("features").alias("candidate"), array_to_vector("features").alias("features"), F.col("label").cast("double"))
+    rows = points.selectExpr("struct(features) as candidate", "double(label) as label", "features")
+    rows = rows.withColumn("features", array_to_vector("features"))
     scored = GBTClassifier(**parameters).fit(rows).transform(rows)
     for expected, found in scored.selectExpr("probability", boosted_probability(points, 200, **parameters)).collect():
         assert found == pytest.approx(expected[1])
