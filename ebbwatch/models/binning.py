@@ -22,9 +22,11 @@ from ebbwatch.schema import KEY, LABEL
 MAX_BINS_SETTING = "spark.ebbwatch.maxBins"
 DEFAULT_MAX_BINS = 255
 
-# A training set gets one partition for every so many rows, which are about 3 MB once binned.
+# A training set gets one partition for every so many rows, which are about 3 MB once binned. When
+# every core has one, partitions first grow to several times that, and then more are added.
 PARTITION_ROWS_SETTING = "spark.ebbwatch.trainingRowsPerPartition"
 DEFAULT_PARTITION_ROWS = 2**17
+_MAX_PARTITION_GROWTH = 8
 
 _SET = "_training_set"
 
@@ -142,7 +144,9 @@ def _bin_ends(counts: np.ndarray, gaps: np.ndarray, max_bins: int) -> np.ndarray
 
 def _partitioned(rows: DataFrame, class_counts: dict[int, tuple[int, int]]) -> DataFrame:
     partition_rows = int(rows.sparkSession.conf.get(PARTITION_ROWS_SETTING, str(DEFAULT_PARTITION_ROWS)))
-    sizes = [math.ceil(n_rows / partition_rows) for n_rows, _ in class_counts.values()]
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    wanted = [n_rows / partition_rows for n_rows, _ in class_counts.values()]
+    sizes = [math.ceil(max(min(own, cores), own / _MAX_PARTITION_GROWTH)) for own in wanted]
     places = [
         F.when(F.col(_SET) == number, end - size + F.col(KEY) % size)
         for number, size, end in zip(class_counts, sizes, accumulate(sizes))

@@ -73,7 +73,7 @@ def test_the_limits_on_a_tree_hold(training):
     assert all(len(set(tree["feature"]) - {LEAF}) <= 2 for tree in model.trees)
 
 
-@pytest.mark.parametrize(("partition_rows", "rounds"), [(300, 4), (len(LABELS) // (FAN_IN + 2), 1)])
+@pytest.mark.parametrize(("partition_rows", "rounds"), [(300, 4), (2, 1)])
 def test_the_model_is_identical_under_any_partitioning(training, configure, partition_rows, rounds):
     (rows, names), settings = training, replace(FINAL_SETTINGS, rounds=rounds)
     (whole,) = fit_boosted(rows, names, [settings])
@@ -82,11 +82,12 @@ def test_the_model_is_identical_under_any_partitioning(training, configure, part
 
 
 def test_partitions_grow_with_the_rows_without_a_ceiling(training, configure):
-    rows, names = training
-    configure(PARTITION_ROWS_SETTING, "4")
-    for n_rows in (8, 80, 800):
+    (rows, names), n_partitions = training, []
+    configure(PARTITION_ROWS_SETTING, "2")
+    for n_rows in (4, 40, 400, 800):
         with BinnedRows.of(rows.limit(n_rows), names) as binned:
-            assert binned.blocks.getNumPartitions() == n_rows // 4
+            n_partitions.append(binned.blocks.getNumPartitions())
+    assert n_partitions == sorted(set(n_partitions)) and n_partitions[0] == 2 and n_partitions[-1] > FAN_IN
 
 
 def test_models_trained_together_equal_those_trained_alone(training, configure):
