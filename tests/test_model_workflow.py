@@ -89,7 +89,9 @@ def test_a_saved_model_scores_and_explains_unlabelled_rows(spark, customers, awk
     assert sigmoid(parts.contribution.sum() + parts.base_value.max()).tolist() == pytest.approx(scores.probability)
 
 
-def test_only_a_strictly_better_model_is_promoted_and_a_stop_keeps_the_old(spark, customers, small_dir, store, monkeypatch):
+def test_only_a_strictly_better_model_is_promoted_and_a_stop_keeps_the_old(
+    spark, customers, small_dir, store, monkeypatch
+):
     def power_cut(*arguments):
         raise InterruptedError
 
