@@ -11,7 +11,7 @@ from collections.abc import Sequence
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from ebbwatch.llm.words import hash_rows
+from ebbwatch.llm.words import hash_rows, sliding_argmin
 
 WINDOW_BYTES = 32
 NEIGHBOURHOOD = 32
@@ -28,7 +28,6 @@ FILLER_ENTROPY = 1.0
 _FIXED_POINT = 1024
 _FILLER_RANK = 2**20
 _NO_WINDOW = _FILLER_RANK + 1
-_PLACE_BITS = 32
 _BLOCK_BYTES = 2**16
 
 
@@ -104,11 +103,9 @@ def _popular_windows(data: np.ndarray, opens_window: np.ndarray) -> np.ndarray:
     ranks = _FILLER_RANK - 1 - (np.abs(entropies - TYPICAL_ENTROPY) * _FIXED_POINT).astype(np.int64)
     ranks[entropies < FILLER_ENTROPY] = _FILLER_RANK
     ranks[~opens_window[: len(ranks)]] = _NO_WINDOW
-    best, reach = ranks << _PLACE_BITS | np.arange(len(ranks)), 1
-    while reach < NEIGHBOURHOOD:
-        best, reach = np.minimum(best[:-reach], best[reach:]), 2 * reach
-    turns = np.flatnonzero(np.append(True, best[1:] != best[:-1]))
-    elected = best[turns[np.diff(turns, append=len(best)) >= MIN_VOTES]] & (2**_PLACE_BITS - 1)
+    votes = sliding_argmin(ranks, NEIGHBOURHOOD)
+    turns = np.flatnonzero(np.append(True, votes[1:] != votes[:-1]))
+    elected = votes[turns[np.diff(turns, append=len(votes)) >= MIN_VOTES]]
     return elected[opens_window[elected]]
 
 

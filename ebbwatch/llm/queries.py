@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.contamination import benchmark_overlap
-from ebbwatch.llm.frames import split_words
 from ebbwatch.llm.mixing import cycling_weights, plan_mix
 from ebbwatch.llm.near_duplicates import near_duplicate_groups
 from ebbwatch.llm.personal_data import CERTAIN_KINDS, KINDS, PersonalDataDetector
@@ -49,9 +48,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier 20-word runs, and a digest of the rest."""
-    cleaned = remove_repeated_spans(read_corpus_table(spark, data_dir))
-    kept = F.array_join(split_words("text"), " ")
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+    cleaned = remove_repeated_spans(read_corpus_table(spark, data_dir), keep_spacing=False)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

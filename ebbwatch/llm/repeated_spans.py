@@ -17,18 +17,18 @@ import math
 import pickle
 import re
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import partial
+from itertools import accumulate, compress
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.frames import sized_for_join, split_words, texts_of
 from ebbwatch.llm.slices import map_slices
 from ebbwatch.llm.suffix_automaton import SuffixAutomaton
-from ebbwatch.llm.words import Words, hash_grams
+from ebbwatch.llm.words import Words, hash_grams, sliding_argmin
 from ebbwatch.operators.reshaping import union_all
 from ebbwatch.sources.scratch import materialize
 from ebbwatch.sources.tables import arrow_schema
@@ -58,14 +58,17 @@ class Sharding:
     broadcast_words: int = 500_000
 
 
-def remove_repeated_spans(docs: DataFrame, window: int = 20, sharding: Sharding = Sharding()) -> DataFrame:
+def remove_repeated_spans(
+    docs: DataFrame, window: int = 20, sharding: Sharding = Sharding(), keep_spacing: bool = True
+) -> DataFrame:
     """Cut every word inside a run of `window` words that also starts earlier in the input.
 
     Earlier means in a smaller `doc_id`, or further up the same document. Returns per row `doc_id`,
     the remaining `text`, `n_words` before the cut, `n_removed`, and the maximal removed `spans` in
-    words, end exclusive. Kept words keep the white space that followed them.
+    words, end exclusive. Kept words keep the white space that followed them or, without
+    `keep_spacing`, are joined by single spaces.
 
-    A text shorter than the window stays as it is, and so does a row without an id. Rows that share
+    A text shorter than the window loses nothing, and neither does a row without an id. Rows that share
     an id are one document: they are not earlier than each other, and lose the same positions.
     """
     if window < 2:
@@ -74,7 +77,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 20, sharding: Sharding
     spans = _matched_spans(_passages(texts, window, sharding), window, sharding)
     by_document = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     marked = texts.join(sized_for_join(by_document, 32 * F.size("spans")), "doc_id", "left")
-    return map_slices(marked, _cut_out, _CLEANED)
+    return map_slices(marked, partial(_cut_out, keep_spacing), _CLEANED)
 
 
 def _passages(texts: DataFrame, window: int, sharding: Sharding) -> DataFrame:
@@ -140,7 +143,7 @@ def _anchored_runs(pieces: DataFrame, window: int, anchor_words: int) -> DataFra
         if not len(starts):
             return ([],) * 5
         grams = hash_grams(words.hashes(), anchor_words)
-        chosen = starts + sliding_window_view(grams, choices).argmin(axis=1)[starts]
+        chosen = sliding_argmin(grams >> 32, choices)[starts]
         opening = np.flatnonzero(np.diff(chosen, prepend=-1))
         owner = owners[starts[opening]]
         first = starts[opening] - words.bounds[owner]
@@ -236,17 +239,18 @@ def _one_batch(table: pa.Table) -> pa.RecordBatch:
     return table.combine_chunks().to_batches()[0]
 
 
-def _cut_out(rows: pa.RecordBatch) -> tuple:
+def _cut_out(keep_spacing: bool, rows: pa.RecordBatch) -> tuple:
     texts = rows["text"].cast(pa.binary()).to_pylist()
-    return rows["doc_id"], *zip(*map(_without_spans, texts, rows["spans"].to_pylist()))
+    return rows["doc_id"], *zip(*map(partial(_without_spans, keep_spacing), texts, rows["spans"].to_pylist()))
 
 
-def _without_spans(text: bytes, spans: list[dict] | None) -> tuple[bytes, int, int, list[tuple]]:
+def _without_spans(keep_spacing: bool, text: bytes, spans: list[dict] | None) -> tuple[bytes, int, int, list]:
+    words = _WORD_AND_SPACE.findall(text) if spans and keep_spacing else text.split()
     if not spans:
-        return text, len(text.split()), 0, []
-    words = np.array(_WORD_AND_SPACE.findall(text), object)
+        return text if keep_spacing else b" ".join(words), len(words), 0, []
     removed = np.zeros(len(words), bool)
     for span in spans:
         removed[span["start"] : span["end"]] = True
     turns = np.flatnonzero(np.diff(removed, prepend=False, append=False)).tolist()
-    return b"".join(words[~removed]), len(words), int(removed.sum()), list(zip(turns[0::2], turns[1::2]))
+    kept = (b"" if keep_spacing else b" ").join(compress(words, (~removed).tolist()))
+    return kept, len(words), int(removed.sum()), list(zip(turns[0::2], turns[1::2]))

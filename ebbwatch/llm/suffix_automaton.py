@@ -1,6 +1,7 @@
 """A suffix automaton over the words of some passages, which knows where each window first occurs."""
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +42,9 @@ class SuffixAutomaton:
         docs, places = (np.insert(values, words.bounds[1:], 0) for values in _places(passages, words))
         edges, links, depths, ends = _build(np.insert(words.codes, words.bounds[1:], _BETWEEN_PASSAGES))
 
-        moves = np.array([state << _SYMBOL_BITS | word for state, out in enumerate(edges) for word in out])
-        targets = np.array([target for out in edges for target in out.values()], np.int32)
+        sources = np.arange(len(edges)).repeat(np.fromiter(map(len, edges), np.int64))
+        moves = sources << _SYMBOL_BITS | np.fromiter(chain.from_iterable(edges), np.int64)
+        targets = np.fromiter(chain.from_iterable(map(dict.values, edges)), np.int32)
         order = moves.argsort()
         first = ends[_window_states(links, depths, window)]
         return cls(

@@ -72,3 +72,12 @@ def hash_grams(hashes: np.ndarray, width: int) -> np.ndarray:
         grams *= _GOLDEN_RATIO
         grams[:-shift] += hashes[shift:]
     return scramble(grams)
+
+
+def sliding_argmin(ranks: np.ndarray, width: int) -> np.ndarray:
+    """For every `width` consecutive ranks, which are below 2^32, the position of the leftmost smallest."""
+    best, reach = ranks.astype(np.uint64) << 32 | np.arange(len(ranks), dtype=np.uint64), 1
+    while reach < width:
+        step = min(reach, width - reach)
+        best, reach = np.minimum(best[:-step], best[step:]), reach + step
+    return (best & (2**32 - 1)).view(np.int64)
