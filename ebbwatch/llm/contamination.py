@@ -133,6 +133,11 @@ def _postings(docs: DataFrame, widths: list[int], window_words: int) -> DataFram
 
 
 def _search(postings: DataFrame, windows: DataFrame) -> DataFrame:
+    """Join the prefixes, bound the candidates, and verify the rest.
+
+    A shingle's offset fixes where its window would have to start, and the window's length where it
+    would have to end. A candidate that fails either bound is dropped before any word is compared.
+    """
     start, length = F.col("position") - F.col("offset"), F.size("window")
     in_bounds = (start >= 0) & (start < _SECTION_WORDS) & (start + length <= F.size("words"))
     stretch = F.slice("words", start + 1, length)
