@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 import numpy as np
 
+_COLUMNS_AT_ONCE = 2**15
 _MEMORY = 10
 _MAX_STEPS = 5000
 _RELATIVE_GAIN = 1e-9
@@ -16,14 +17,17 @@ def logistic(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0.0, -log_odds))
 
 
-def evidence(ones: np.ndarray, others: np.ndarray, n_ones: float, n_others: float) -> np.ndarray:
-    """How unevenly counts fall on two classes of the given sizes, in standard errors (the root of G)."""
-    rate = (ones + others) / max(1, n_ones + n_others)
-    statistic = np.zeros(len(rate))
-    for counts, size in ((ones, n_ones), (others, n_others)):
-        seen = counts > 0
-        statistic[seen] += 2 * counts[seen] * np.log(counts[seen] / (size * rate[seen]))
-    return np.sqrt(np.maximum(statistic, 0))
+def uneven_columns(
+    ones: np.ndarray, others: np.ndarray, n_ones: float, n_others: float, min_evidence: float
+) -> np.ndarray:
+    """Where counts fall on two classes of the given sizes unevenly, by so many standard errors (a G-test)."""
+    found = []
+    for first in range(0, len(ones), _COLUMNS_AT_ONCE):
+        counts = np.stack([part[first : first + _COLUMNS_AT_ONCE] for part in (ones, others)])
+        expected = np.outer([n_ones, n_others], counts.sum(axis=0) / max(1, n_ones + n_others))
+        surprise = np.log(np.divide(counts, expected, out=np.ones(counts.shape), where=counts > 0))
+        found.append(first + np.flatnonzero(2 * (counts * surprise).sum(axis=0) >= min_evidence**2))
+    return np.concatenate(found)
 
 
 def minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.fitting import evidence, logistic, minimise
+from ebbwatch.llm.fitting import logistic, minimise, uneven_columns
 from ebbwatch.llm.slices import map_text_column
 from ebbwatch.llm.sparse import N_FEATURES, SampleBound, SparseRows, labelled_sample
 from ebbwatch.llm.words import Words, hash_grams, scramble
@@ -62,7 +62,7 @@ class QualityModel:
         With one class only, or no labels at all, every text gets the same smoothed share of good ones.
         """
         labels = labels.select("doc_id", F.col("quality").alias("label"))
-        features, grades = labelled_sample(docs, labels, ngram_features, settings.sample)
+        features, grades = labelled_sample(docs, labels, ngram_features, settings.sample, indicators=True)
         return cls.fit(features, grades > 0, settings)
 
     @classmethod
@@ -116,9 +116,12 @@ def log_count_ratios(
     """How much likelier each n-gram is in good rows than in bad ones; 0 where chance explains it."""
     n_good, n_bad = (chosen & is_good).sum(), (chosen & ~is_good).sum()
     good, bad = features.rows_with(chosen & is_good), features.rows_with(chosen & ~is_good)
-    smoothing = settings.smoothing
-    ratios = np.log((good + smoothing) / (n_good + smoothing) * (n_bad + smoothing) / (bad + smoothing))
-    return np.where(evidence(good, bad, n_good, n_bad) >= settings.min_evidence, ratios, 0.0)
+    telling = uneven_columns(good, bad, n_good, n_bad, settings.min_evidence)
+    in_good = (good[telling] + settings.smoothing) / (n_good + settings.smoothing)
+    in_bad = (bad[telling] + settings.smoothing) / (n_bad + settings.smoothing)
+    ratios = np.zeros(N_FEATURES)
+    ratios[telling] = np.log(in_good / in_bad)
+    return ratios
 
 
 def hinge_descent(

@@ -1,11 +1,11 @@
-"""Running Python over a text column in slices of bounded size, however large Spark's batches are."""
+"""Running Python over a text column in slices of bounded size."""
 
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.frames import text_or_empty
@@ -14,11 +14,16 @@ from ebbwatch.sources.tables import arrow_schema
 # Python works on about this much text at a time, or on one longer text.
 SLICE_BYTES = 2**20
 
+# Spark's default batches, of up to 64 MB, are held several times over between the JVM and Python.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * SLICE_BYTES
+
 _ROW_OVERHEAD_BYTES = 32
 
 
 def map_slices(frame: DataFrame, function: Callable[[pa.RecordBatch], Sequence], schema: str) -> DataFrame:
     """Apply a function from rows to result columns, on slices that keep its arrays small."""
+    _prefer_small_batches(frame.sparkSession)
     columns = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -31,6 +36,7 @@ def map_slices(frame: DataFrame, function: Callable[[pa.RecordBatch], Sequence],
 
 def map_text_column(name: str, function: Callable[[pa.Array], np.ndarray]) -> Column:
     """A number for each text, computed on the same small slices."""
+    _prefer_small_batches(SparkSession.active())
 
     def run(texts: pa.Array) -> pa.Array:
         parts = [function(rows[0]) for rows in _slices(pa.record_batch([texts], names=["text"]))]
@@ -40,6 +46,12 @@ def map_text_column(name: str, function: Callable[[pa.Array], np.ndarray]) -> Co
     return F.arrow_udf(run, "double").asNondeterministic()(text_or_empty(name))
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches from now on, unless it has a limit of its own."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     sizes = np.full(batch.num_rows, _ROW_OVERHEAD_BYTES)
     for column in batch.columns:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,8 +72,9 @@ class SparseRows:
 
     def rows_with(self, chosen: np.ndarray) -> np.ndarray:
         """For each column, how many of the chosen rows have it."""
-        counts = np.zeros(N_FEATURES)
-        np.add.at(counts, self.columns[self.per_entry(chosen)], 1.0)
+        counts = np.zeros(N_FEATURES, np.int32)
+        for row in np.flatnonzero(chosen):
+            counts[self.columns[self.bounds[row] : self.bounds[row + 1]]] += 1
         return counts
 
 
@@ -96,12 +98,13 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, featurize: Featurizer, bound: SampleBound
+    docs: DataFrame, labels: DataFrame, featurize: Featurizer, bound: SampleBound, indicators: bool = False
 ) -> tuple[SparseRows, np.ndarray]:
     """Features and labels of a bounded sample, given a table of `doc_id` and an integer `label`.
 
     Null labels and ids are skipped. An id with several labels has the highest, and an id with several
-    texts one of them. The sample and its order do not depend on partitioning.
+    texts one of them. The sample and its order do not depend on partitioning. With `indicators`, every
+    value is 1, and none has to be fetched.
     """
     order = [F.xxhash64("doc_id"), "doc_id"]
     texts = texts_of(docs)
@@ -117,14 +120,20 @@ def labelled_sample(
     fitting = sizes.withColumn("bytes", F.sum("bytes").over(Window.orderBy(*order)))
     fitting = materialize(fitting.where(F.col("bytes") <= bound.max_bytes))
     sample = texts.join(F.broadcast(fitting), "doc_id").where(content == F.col("content"))
+    parts = {"columns": "int"} if indicators else {"columns": "int", "values": "float"}
 
     def describe(rows: pa.RecordBatch) -> tuple:
         features = featurize(rows["text"])
-        lists = [pa.ListArray.from_arrays(features.bounds, part) for part in (features.columns, features.values)]
-        return rows["label"], *lists
+        return rows["label"], *[pa.ListArray.from_arrays(features.bounds, getattr(features, part)) for part in parts]
 
     in_order = materialize(sample.dropDuplicates(["doc_id"]).select("doc_id", "label", "text")).orderBy(*order)
-    table = map_slices(in_order, describe, "label int, columns array<int>, values array<float>").toArrow()
-    columns, values = table["columns"].combine_chunks(), table["values"].combine_chunks()
-    features = SparseRows(columns.flatten().to_numpy(), values.flatten().to_numpy(), columns.offsets.to_numpy())
-    return features, table["label"].to_numpy()
+    schema = ", ".join(["label int", *[f"{part} array<{kind}>" for part, kind in parts.items()]])
+    table = map_slices(in_order, describe, schema).toArrow()
+    columns = _end_to_end(table["columns"], np.int32)
+    values = np.broadcast_to(np.float32(1), len(columns)) if indicators else _end_to_end(table["values"], np.float32)
+    bounds = np.append(0, pc.list_value_length(table["columns"]).to_numpy().cumsum())
+    return SparseRows(columns, values, bounds), table["label"].to_numpy().copy()
+
+
+def _end_to_end(lists: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([np.empty(0, kind), *[chunk.flatten().to_numpy() for chunk in lists.chunks]])

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.fitting import evidence, logistic, minimise
+from ebbwatch.llm.fitting import logistic, minimise, uneven_columns
 from ebbwatch.llm.frames import texts_of
 from ebbwatch.llm.slices import map_slices
 from ebbwatch.llm.sparse import N_FEATURES, SampleBound, SparseRows, labelled_sample
@@ -165,6 +165,8 @@ def _markers(
     """For features clearly more common in the chosen toxic rows, the log of how much more; otherwise 0."""
     toxic, clean = features.rows_with(chosen & is_toxic), features.rows_with(chosen & ~is_toxic)
     n_toxic, n_clean = toxic.sum(), clean.sum()
-    expected = (toxic + clean) * n_toxic / max(1, n_toxic + n_clean)
-    is_clear = (toxic > expected) & (evidence(toxic, clean, n_toxic, n_clean) >= settings.min_evidence)
-    return is_clear * np.log((toxic + 1) / (clean * n_toxic / max(1, n_clean) + 1))
+    telling = uneven_columns(toxic, clean, n_toxic, n_clean, settings.min_evidence)
+    as_if_clean = clean[telling] * (n_toxic / max(1, n_clean))
+    markers = np.zeros(N_FEATURES)
+    markers[telling] = np.maximum(0, np.log((toxic[telling] + 1) / (as_if_clean + 1)))
+    return markers
