@@ -72,8 +72,7 @@ class QualityModel:
         weights, bias, margins = np.zeros(N_FEATURES), 0.0, np.zeros(len(features))
         for fold in range(settings.n_folds):
             ratios = log_count_ratios(features, is_good, folds != fold, settings)
-            used = features.only_columns(ratios != 0)
-            scaled = SparseRows(used.columns, ratios[used.columns], used.bounds)
+            scaled = features.scaled(ratios)
             plane, offset = hinge_descent(scaled, is_good, np.flatnonzero(folds != fold), settings)
             margins += (folds == fold) * (scaled.dot(plane) + offset)
             weights += plane * ratios / settings.n_folds
@@ -83,8 +82,7 @@ class QualityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """How likely each text is to be good."""
-        features = ngram_features(texts, self.weights != 0)
-        return logistic(features.row_sums(self.weights[features.columns]) + self.bias)
+        return logistic(ngram_features(texts, self.weights != 0).dot(self.weights) + self.bias)
 
     def score(self, text: str = "text") -> Column:
         """From 0 to 1 for the whole of each text. Null and empty texts have the score of the bias."""
@@ -96,7 +94,7 @@ class QualityModel:
 
 
 def ngram_features(texts: pa.Array, wanted: np.ndarray | None = None) -> SparseRows:
-    """The n-grams of words, with A to Z lowered, and of shapes; of the `wanted` columns, if given."""
+    """Indicators for n-grams of words, with A to Z lowered, and of shapes; of the `wanted` columns, if given."""
     words = Words.of(pc.ascii_lower(texts))
     rows, spelled = words.rows(), words.hashes()
     shaped = scramble(Words.of(_shapes(texts)).hashes() + _SHAPE_TAG)
@@ -107,7 +105,8 @@ def ngram_features(texts: pa.Array, wanted: np.ndarray | None = None) -> SparseR
         for hashes, widths in ((spelled, _WORD_GRAMS), (shaped, _SHAPE_GRAMS))
         for width in widths
     ]
-    return SparseRows.tally(grams, len(texts), wanted)
+    counts = SparseRows.tally(grams, len(texts), wanted)
+    return SparseRows(counts.columns, np.ones_like(counts.values), counts.bounds)
 
 
 def log_count_ratios(

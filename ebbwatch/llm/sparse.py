@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -58,17 +59,23 @@ class SparseRows:
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
         """Each row times a vector with one weight per column."""
-        return self.row_sums(self.values * weights[self.columns])
+        products = weights[self.columns]
+        products *= self.values
+        return self.row_sums(products)
 
     def only_rows(self, chosen: np.ndarray) -> "SparseRows":
         """The marked rows."""
         kept = self.per_entry(chosen)
         return SparseRows(self.columns[kept], self.values[kept], np.append(0, np.diff(self.bounds)[chosen].cumsum()))
 
-    def only_columns(self, wanted: np.ndarray) -> "SparseRows":
-        """Without the entries whose column is not marked."""
-        kept = np.flatnonzero(wanted[self.columns])
-        return SparseRows(self.columns[kept], self.values[kept], np.searchsorted(kept, self.bounds))
+    def scaled(self, factors: np.ndarray) -> "SparseRows":
+        """Each column times its factor, without the columns whose factor is 0."""
+        kept = (factors != 0)[self.columns]
+        columns = self.columns[kept]
+        values = factors.astype(np.float32)[columns]
+        values *= self.values[kept]
+        n_kept = [np.count_nonzero(kept[start:end]) for start, end in pairwise(self.bounds)]
+        return SparseRows(columns, values, np.cumsum([0, *n_kept]))
 
     def rows_with(self, chosen: np.ndarray) -> np.ndarray:
         """For each column, how many of the chosen rows have it."""
@@ -106,8 +113,11 @@ def labelled_sample(
     texts one of them. The sample and its order do not depend on partitioning. With `indicators`, every
     value is 1, and none has to be fetched.
     """
+    return _fetched(_drawn(texts_of(docs), labels, bound), featurize, indicators)
+
+
+def _drawn(texts: DataFrame, labels: DataFrame, bound: SampleBound) -> DataFrame:
     order = [F.xxhash64("doc_id"), "doc_id"]
-    texts = texts_of(docs)
     known = labels.where("label is not null").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     drawn = known.join(texts, "doc_id", "semi").orderBy(*order).limit(bound.max_documents)
     content = F.xxhash64("text").alias("content")
@@ -120,15 +130,18 @@ def labelled_sample(
     fitting = sizes.withColumn("bytes", F.sum("bytes").over(Window.orderBy(*order)))
     fitting = materialize(fitting.where(F.col("bytes") <= bound.max_bytes))
     sample = texts.join(F.broadcast(fitting), "doc_id").where(content == F.col("content"))
+    return materialize(sample.dropDuplicates(["doc_id"]).select("doc_id", "label", "text")).orderBy(*order)
+
+
+def _fetched(sample: DataFrame, featurize: Featurizer, indicators: bool) -> tuple[SparseRows, np.ndarray]:
     parts = {"columns": "int"} if indicators else {"columns": "int", "values": "float"}
 
     def describe(rows: pa.RecordBatch) -> tuple:
         features = featurize(rows["text"])
         return rows["label"], *[pa.ListArray.from_arrays(features.bounds, getattr(features, part)) for part in parts]
 
-    in_order = materialize(sample.dropDuplicates(["doc_id"]).select("doc_id", "label", "text")).orderBy(*order)
     schema = ", ".join(["label int", *[f"{part} array<{kind}>" for part, kind in parts.items()]])
-    table = map_slices(in_order, describe, schema).toArrow()
+    table = map_slices(sample, describe, schema).toArrow()
     columns = _end_to_end(table["columns"], np.int32)
     values = np.broadcast_to(np.float32(1), len(columns)) if indicators else _end_to_end(table["values"], np.float32)
     bounds = np.append(0, pc.list_value_length(table["columns"]).to_numpy().cumsum())

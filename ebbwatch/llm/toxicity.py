@@ -81,8 +81,7 @@ class ToxicityModel:
         weights, latent = np.zeros(N_FEATURES), np.zeros(len(features))
         for fold in range(settings.n_folds):
             markers = _markers(features, grades > 0, folds != fold, settings)
-            used = features.only_columns(markers > 0)
-            scaled = SparseRows(used.columns, used.values * markers[used.columns], used.bounds)
+            scaled = features.scaled(markers)
             fitted, _ = ordinal_regression(scaled.only_rows(folds != fold), grades[folds != fold], settings.penalty)
             latent += (folds == fold) * scaled.dot(fitted)
             weights += fitted * markers / settings.n_folds
@@ -126,8 +125,7 @@ def grades_by_density(
 ) -> np.ndarray:
     """0 for clean rows, and 1 to `top_grade` for toxic ones by their share of marker words."""
     markers = _markers(features, is_toxic, np.ones_like(is_toxic), settings)
-    used = features.only_columns(markers > 0)
-    densities = used.row_sums(used.values**2 * markers[used.columns])
+    densities = SparseRows(features.columns, features.values**2, features.bounds).dot(markers)
     ordered = np.sort(densities[is_toxic])
     return is_toxic * (1 + top_grade * np.searchsorted(ordered, densities) // max(1, len(ordered)))
 
