@@ -1,16 +1,20 @@
 """A folder of result tables in which writing a table replaces it all at once."""
 
+import hashlib
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from ebbwatch.session import concurrently
 from ebbwatch.sources.scratch import new_folder
+from ebbwatch.sources.tables import small_table
 
 _VERSION = re.compile(r"v(\d+)")
+_RUN = "run"
 
 # RFC 4180 quoting. Outer spaces are kept, a null is an empty field and an empty text is "".
 CSV_OPTIONS = {
@@ -91,6 +95,21 @@ class ResultStore:
         _marking_writer(frame).options(**CSV_OPTIONS).csv(path)
         return path
 
+    def claim(self, inputs: Sequence[str], settings: object) -> None:
+        """Note what a resumable run is about, and refuse to continue one on other files or settings.
+
+        The inputs are files or folders. A file counts as another if its name, size or modification
+        time has changed. Settings are compared by their `repr`.
+        """
+        listing = self.spark.read.load(list(inputs), format="binaryFile", recursiveFileLookup=True)
+        files = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+        fingerprint = hashlib.sha256(repr((tuple(files), settings)).encode()).hexdigest()
+        if not self.has(_RUN):
+            described = [(list(inputs), fingerprint)]
+            self.write(_RUN, small_table(self.spark, described, "inputs array<string>, fingerprint string"))
+        elif self.read(_RUN).first().fingerprint != fingerprint:
+            raise ValueError(f"{self.root} holds a run on other files or settings; use a new output folder")
+
     def _next_path(self, name: str) -> str:
         return self.path(name, max(self._started_versions(name), default=0) + 1)
 
