@@ -2,7 +2,9 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
+from typing import Generic
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +17,7 @@ from ebbwatch.llm.personal_formats import starter_examples
 from ebbwatch.llm.quality import QualityModel
 from ebbwatch.llm.queries import read_corpus_table
 from ebbwatch.llm.repeated_spans import remove_repeated_spans
+from ebbwatch.llm.saving import Model, load_model, save_model
 from ebbwatch.llm.secret_scan import SecretScanner, common_words
 from ebbwatch.llm.toxicity import ToxicityModel
 from ebbwatch.llm.url_rules import judge_urls
@@ -24,49 +27,74 @@ from ebbwatch.sources.store import ResultStore
 Reader = Callable[[str], DataFrame]
 
 
-def _quality(read: Reader) -> DataFrame:
-    docs = read("documents")
-    return docs.select("doc_id", QualityModel.train(docs, read("labels")).score().alias("score"))
+@dataclass(frozen=True)
+class Learned(Generic[Model]):
+    """An operator that applies a model of some `kind` to the documents, and how that model is trained."""
 
+    kind: type[Model]
+    train: Callable[[Reader], Model]
+    apply: Callable[[Model, DataFrame], DataFrame]
 
-def _toxicity(read: Reader) -> DataFrame:
-    docs, labels = read("documents"), read("labels")
-    train = ToxicityModel.train if "grade" in labels.columns else ToxicityModel.train_on_flags
-    return train(docs, labels).grade(docs)
-
-
-def _personal_data(read: Reader) -> DataFrame:
-    docs = read("documents")
-    return PersonalDataDetector.train(starter_examples(docs.sparkSession)).detect(docs)
 
-
-def _secrets(read: Reader) -> DataFrame:
-    docs = read("documents")
-    scanner = SecretScanner.train(read("findings"), common_words(docs))
-    return scanner.scan(docs, "path" if "path" in docs.columns else None)
+def _train_toxicity(read: Reader) -> ToxicityModel:
+    labels = read("labels")
+    train = ToxicityModel.train if "grade" in labels.columns else ToxicityModel.train_on_flags
+    return train(read("documents"), labels)
 
 
-OPERATORS: dict[str, Callable[[Reader], DataFrame]] = {
+PLAIN: dict[str, Callable[[Reader], DataFrame]] = {
     "near-duplicates": lambda read: near_duplicate_groups(read("documents")),
     "repeated-spans": lambda read: remove_repeated_spans(read("documents")),
     "fingerprints": lambda read: fingerprint_texts(read("documents")),
     "contamination": lambda read: benchmark_overlap(read("documents"), read("benchmark")),
-    "quality": _quality,
-    "toxicity": _toxicity,
-    "personal-data": _personal_data,
-    "secrets": _secrets,
     "urls": lambda read: judge_urls(read("pages"), read("rules")),
     "mix": lambda read: mix_sources(read("documents"), read("weights")),
 }
 
+LEARNED: dict[str, Learned] = {
+    "quality": Learned(
+        QualityModel,
+        lambda read: QualityModel.train(read("documents"), read("labels")),
+        lambda model, docs: docs.select("doc_id", model.score().alias("score")),
+    ),
+    "toxicity": Learned(ToxicityModel, _train_toxicity, ToxicityModel.grade),
+    "personal-data": Learned(
+        PersonalDataDetector,
+        lambda read: PersonalDataDetector.train(starter_examples(read("documents").sparkSession)),
+        PersonalDataDetector.detect,
+    ),
+    "secrets": Learned(
+        SecretScanner,
+        lambda read: SecretScanner.train(read("findings"), common_words(read("documents"))),
+        lambda model, docs: model.scan(docs, "path" if "path" in docs.columns else None),
+    ),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one operator on the tables of a folder, and write its result under its own name."""
+    """Run one operator on the tables of a folder, and write its result under its own name.
+
+    An operator that learns also saves its model there, so that later corpora need no labels.
+    """
     parser = argparse.ArgumentParser("ebbwatch.llm", description=main.__doc__)
-    parser.add_argument("operator", choices=OPERATORS)
+    parser.add_argument("operator", choices=[*PLAIN, *LEARNED])
     parser.add_argument("--input", required=True, help="folder with documents.parquet and the other tables")
     parser.add_argument("--output", required=True, help="folder for the results")
+    parser.add_argument("--model", help="output folder of an earlier run, whose model is used instead of training")
     args = parser.parse_args(argv)
+    if args.model and args.operator in PLAIN:
+        parser.error(f"{args.operator} uses no model")
+
     spark = build_session()
-    result = OPERATORS[args.operator](partial(read_corpus_table, spark, args.input))
-    ResultStore(spark, args.output).write(args.operator, result).show()
+    read, store = partial(read_corpus_table, spark, args.input), ResultStore(spark, args.output)
+    if args.operator in PLAIN:
+        result = PLAIN[args.operator](read)
+    else:
+        operator, model_name = LEARNED[args.operator], f"{args.operator}-model"
+        if args.model:
+            model = load_model(ResultStore(spark, args.model), model_name, operator.kind)
+        else:
+            model = operator.train(read)
+            save_model(store, model_name, model)
+        result = operator.apply(model, read("documents"))
+    store.write(args.operator, result).show()

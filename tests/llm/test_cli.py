@@ -1,7 +1,24 @@
+import pytest
+
 from ebbwatch.llm.cli import main
 from ebbwatch.llm.queries import read_corpus_table
+from ebbwatch.sources.tables import table_path
 
 
 def test_an_operator_writes_its_result_under_its_own_name(spark, small_dir, store):
     main(["fingerprints", "--input", small_dir, "--output", store.root])
     assert store.read("fingerprints").count() == read_corpus_table(spark, small_dir).count()
+
+
+def test_a_saved_model_scores_a_folder_without_labels_the_same(spark, small_dir, store, tmp_path):
+    unlabelled, later = str(tmp_path / "unlabelled"), store.section("later")
+    read_corpus_table(spark, small_dir).write.parquet(table_path(unlabelled, "documents"))
+    main(["quality", "--input", small_dir, "--output", store.root])
+    main(["quality", "--input", unlabelled, "--output", later.root, "--model", store.root])
+    assert sorted(later.read("quality").collect()) == sorted(store.read("quality").collect())
+
+
+def test_a_model_is_refused_where_none_is_used(small_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["urls", "--input", small_dir, "--output", str(tmp_path), "--model", str(tmp_path)])
+    assert "urls uses no model" in capsys.readouterr().err
