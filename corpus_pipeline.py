@@ -8,6 +8,7 @@ columns pass through wherever a stage does not reject them, and an empty table s
 """
 
 import argparse
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from ebbwatch.llm.quality import QualityModel
 from ebbwatch.llm.queries import read_corpus_table, training_labels
 from ebbwatch.session import build_session
 from ebbwatch.sources.store import ResultStore
+from ebbwatch.sources.tables import table_path
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,11 +66,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet and read by the next stage.
 
-    The tables go under `output`, or else into the session's shared checkpoint folder.
+    The tables go under `output`, or else into the session's shared checkpoint folder. Running again
+    with the same `output` resumes at the first stage whose table is incomplete, and is refused if the
+    input files have changed.
     """
-    store = ResultStore(spark, output) if output else ResultStore.scratch(spark, "corpus")
-    docs = read_corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
+    if output:
+        store = ResultStore(spark, output)
+        store.claim([table_path(sf_dir, name) for name in INPUT_TABLES], [name for name, _ in STAGES])
+    else:
+        store = ResultStore.scratch(spark, "corpus")
+    finished = list(takewhile(store.has, [name for name, _ in STAGES]))
+    docs = store.read(finished[-1]) if finished else read_corpus_table(spark, sf_dir)
+    for name, stage in STAGES[len(finished) :]:
         docs = store.write(name, stage(spark, docs, sf_dir))
     return docs
 

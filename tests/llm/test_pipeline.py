@@ -6,6 +6,7 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -57,6 +58,29 @@ def test_each_stage_does_its_part_and_leaves_the_rest_alone(spark, planted_dir,
     assert n_words[0] == pytest.approx(n_words[1], rel=1e-3)
 
 
+def test_a_stopped_run_resumes_unless_its_input_has_changed(spark, planted_dir, store, monkeypatch):
+    calls = []
+
+    def planted(spark, docs, sf_dir):
+        calls.append("planted")
+        return docs.where(F.col("doc_id") >= CLEAN)
+
+    def failing_once(spark, docs, sf_dir):
+        calls.append("failing_once")
+        return docs.withColumn("text", F.raise_error("stopped").cast("string")) if len(calls) == 2 else docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("planted", planted), ("failing_once", failing_once)])
+    with pytest.raises(PySparkException, match="stopped"):
+        corpus_pipeline.run(spark, planted_dir, store.root)
+    assert corpus_pipeline.run(spark, planted_dir, store.root).count() == 6
+    assert calls == ["planted", "failing_once", "failing_once"]
+
+    labels = table_path(planted_dir, "labels")
+    pq.write_table(pq.read_table(labels).slice(1), labels)
+    with pytest.raises(ValueError, match="other files"):
+        corpus_pipeline.run(spark, planted_dir, store.root)
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
 def test_a_stage_takes_odd_rows_and_an_empty_table(spark, medium_dir, name, stage):
     long = prose(random.Random(17), 30_000).translate(str.maketrans("0123456789", "aeioutnshr"))
