@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.frames import lower_ascii, row_identity, sized_for_join, text_or_empty
+from ebbwatch.llm.frames import join_findings, lower_ascii, row_identity, sized_for_join, text_or_empty
 from ebbwatch.sources.scratch import materialize
 
 # ASCII letters and digits, and everything beyond ASCII.
@@ -68,8 +68,9 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Ove
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
     """The rows, with all their columns, in which no window of the benchmark occurs."""
-    found = sized_for_join(_hit_words(docs, benchmark, rule).select("identity").distinct(), 24)
-    return docs.join(found, row_identity() == found["identity"], "anti")
+    found = _hit_words(docs, benchmark, rule).select("identity").distinct()
+    keyed = docs.select(row_identity().alias("identity"), F.struct("*").alias("row"))
+    return join_findings(keyed, found, "identity", "anti", 24, doc_id="identity.id").select("row.*")
 
 
 def _hit_words(docs: DataFrame, benchmark: DataFrame, rule: Overlap) -> DataFrame:

@@ -11,6 +11,9 @@ from ebbwatch.sources.scratch import materialize
 _WORD = r"[^\x20\x09-\x0D]+"
 _ROW_OVERHEAD_BYTES = 32
 
+# The fixed size of one of Spark's bitmaps.
+_BITMAP_BITS = 2**15
+
 
 def text_or_empty(name: str = "text") -> Column:
     """A text column with null read as the empty text."""
@@ -44,11 +47,39 @@ def sized_for_join(table: DataFrame, variable_bytes: Column | int = 0) -> DataFr
     keys of the merge join.
     """
     table = materialize(table)
-    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns)) + F.zeroifnull(F.lit(variable_bytes))
-    size = table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+    _, size = _rows_and_bytes(table, variable_bytes)
     return F.broadcast(table) if size <= broadcast_limit(table.sparkSession) else table.hint("merge")
 
 
+def join_findings(
+    docs: DataFrame,
+    findings: DataFrame,
+    on: str | list[str],
+    how: str,
+    variable_bytes: Column | int = 0,
+    doc_id: str = "doc_id",
+) -> DataFrame:
+    """An inner, left, semi or anti join with what was found about some documents, moving few texts.
+
+    Small findings are broadcast. Of larger ones only the ids are, as bitmaps folded to the broadcast
+    limit, and just the documents that these mark are shuffled. With more findings than bits, nearly
+    all would be, so the bitmaps are left out. `doc_id` is where the key holds the id, on both sides.
+    """
+    findings, limit = materialize(findings), broadcast_limit(docs.sparkSession)
+    n_findings, size = _rows_and_bytes(findings, variable_bytes)
+    if size <= limit:
+        return docs.join(F.broadcast(findings), on, how)
+    n_bits = max(1, 8 * limit // _BITMAP_BITS) * _BITMAP_BITS
+    if n_findings > n_bits:
+        return docs.join(findings.hint("merge"), on, how)
+
+    bitmaps, is_marked = _bitmaps(findings, F.pmod(F.zeroifnull(F.col(doc_id).cast("long")), F.lit(n_bits)))
+    joined = docs.join(bitmaps, is_marked, "semi").join(findings.hint("merge"), on, how)
+    if how in ("inner", "semi"):
+        return joined
+    return joined.unionByName(docs.join(bitmaps, is_marked, "anti"), allowMissingColumns=True)
+
+
 def without_repeated_rows(docs: DataFrame) -> DataFrame:
     """One of the rows that agree in `doc_id` and `text`. Only rows whose id recurs are shuffled."""
     recurring = docs.groupBy(F.col("doc_id").alias("id")).count().where("count > 1").select("id")
@@ -58,3 +89,19 @@ def without_repeated_rows(docs: DataFrame) -> DataFrame:
     same_id = docs["doc_id"].eqNullSafe(recurring["id"])
     once = docs.join(recurring, same_id, "semi").dropDuplicates(["doc_id", "text"])
     return docs.join(recurring, same_id, "anti").union(once)
+
+
+def _rows_and_bytes(table: DataFrame, variable_bytes: Column | int) -> tuple[int, int]:
+    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns)) + F.zeroifnull(F.lit(variable_bytes))
+    return tuple(table.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first())
+
+
+def _bitmaps(rows: DataFrame, position: Column) -> tuple[DataFrame, Column]:
+    """A broadcast table that marks the rows' positions, and the condition that joins it to a marked one."""
+    page, bit = F.floor(position / _BITMAP_BITS), position % _BITMAP_BITS
+    # Shuffled before they are aggregated, or every task would send a whole set of bitmaps.
+    by_page = rows.select(page.alias("page"), bit.alias("bit")).repartition("page").groupBy("page")
+    bitmaps = F.broadcast(materialize(by_page.agg(F.bitmap_construct_agg("bit").alias("bitmap"))))
+    byte = F.substring(bitmaps["bitmap"], (bit / 8).cast("int") + 1, F.lit(1))
+    is_set = F.bit_get(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
+    return bitmaps, (page == bitmaps["page"]) & is_set

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.components import connected_components
-from ebbwatch.llm.frames import sized_for_join, texts_of, without_repeated_rows
+from ebbwatch.llm.frames import join_findings, sized_for_join, texts_of, without_repeated_rows
 from ebbwatch.llm.minhash import OnePermutationHasher, shingle_sets
 from ebbwatch.llm.slices import map_slices
 from ebbwatch.sources.scratch import materialize
@@ -55,7 +55,7 @@ def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     originals = linkable.join(copies, ["doc_id", "set_key"], "anti")
 
     members = _members_of_shared_buckets(originals)
-    involved = texts.join(sized_for_join(members.select("doc_id").distinct()), "doc_id", "semi")
+    involved = join_findings(texts, members.select("doc_id").distinct(), "doc_id", "semi")
     sets = materialize(_full_sets(involved, rule))
 
     rays = materialize(_rays(members))
@@ -76,7 +76,7 @@ def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance()) ->
 def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
     """The documents, with all their columns, that have the smallest id of their group; each once."""
     dropped = near_duplicate_groups(docs, rule).where("not kept").select("doc_id")
-    return without_repeated_rows(docs).join(sized_for_join(dropped), "doc_id", "anti").to(docs.schema)
+    return join_findings(without_repeated_rows(docs), dropped, "doc_id", "anti").to(docs.schema)
 
 
 def _sketches(texts: DataFrame, rule: Resemblance) -> DataFrame:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.frames import sized_for_join, split_words, texts_of
+from ebbwatch.llm.frames import join_findings, sized_for_join, split_words, texts_of
 from ebbwatch.llm.slices import map_slices
 from ebbwatch.llm.suffix_automaton import SuffixAutomaton
 from ebbwatch.llm.words import Words, hash_grams, sliding_argmin
@@ -76,7 +76,7 @@ def remove_repeated_spans(
     texts = texts_of(docs)
     spans = _matched_spans(_passages(texts, window, sharding), window, sharding)
     by_document = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    marked = texts.join(sized_for_join(by_document, 32 * F.size("spans")), "doc_id", "left")
+    marked = join_findings(texts, by_document, "doc_id", "left", 32 * F.size("spans"))
     return map_slices(marked, partial(_cut_out, keep_spacing), _CLEANED)
 
 
@@ -114,7 +114,7 @@ def _shared_passages(pieces: DataFrame, window: int, anchor_words: int, is_refer
     # These grow with the corpus, so they are never broadcast. Checkpointed, their hot keys can be split.
     repeated = materialize(anchors.where("n > 1")).hint("merge")
     routed = runs.join(repeated, "anchor").withColumn("reference", is_reference)
-    ranges = sized_for_join(_joined_runs(routed), 48 * F.size("ranges"))
+    marked = join_findings(pieces, _joined_runs(routed), ["doc_id", "start"], "inner", 48 * F.size("ranges"))
 
     def passage(span: Column) -> Column:
         n_words = span["last"] - span["first"] + window
@@ -126,9 +126,7 @@ def _shared_passages(pieces: DataFrame, window: int, anchor_words: int, is_refer
             span["reference"].alias("reference"),
         )
 
-    split = pieces.join(ranges, ["doc_id", "start"]).select(
-        "doc_id", "start", "ranges", split_words("text").alias("words")
-    )
+    split = marked.select("doc_id", "start", "ranges", split_words("text").alias("words"))
     return materialize(split.select("doc_id", F.inline_outer(F.transform("ranges", passage))))
 
 

@@ -15,7 +15,7 @@ ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "one", "É é\u00a0x \U0001f600 \x00
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "id identity size count key words start first rank n group bucket shingle window position copies "
-    "score spans value range stack host path weight component_id kept label found"
+    "score spans value range stack host path weight component_id kept label found page bitmap row draw passes"
 ).split()
 
 
