@@ -22,7 +22,7 @@ from itertools import accumulate, compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.frames import join_findings, sized_for_join, split_words, texts_of
@@ -96,7 +96,7 @@ def _homed_by_text(passages: DataFrame) -> DataFrame:
     """Give equal passages one home, where the earliest is the reference for the others."""
     place, digest = F.struct("doc_id", "start"), F.unhex(F.sha2("text", 256)).alias("digest")
     originals = passages.groupBy(digest).agg(F.min(place).alias("original"), F.count("*").alias("n")).where("n > 1")
-    return (
+    return materialize(
         passages.select("*", digest)
         .join(sized_for_join(originals, 56), "digest", "left")
         .withColumns({"home": F.hash("digest"), "reference": place == F.coalesce("original", place)})
@@ -153,16 +153,25 @@ def _anchored_runs(pieces: DataFrame, window: int, anchor_words: int) -> DataFra
 
 
 def _joined_runs(routed: DataFrame) -> DataFrame:
-    """Per piece, its `ranges`: neighbouring runs with the same destination joined together."""
-    along = Window.partitionBy("doc_id", "start").orderBy("first")
-    destination = F.struct("home", "reference", F.floor(F.col("first") / _PASSAGE_WINDOWS))
-    adjoins = F.lag("last").over(along) + 1 >= F.col("first")
-    opens = F.when(adjoins & (F.lag(destination).over(along) == destination), 0).otherwise(1)
+    """Per piece, its `ranges`: neighbouring runs with the same destination joined together.
+
+    A range may also end where a slice of the sorted runs does. Its windows are routed the same.
+    """
+
+    def join(runs: pa.RecordBatch) -> tuple:
+        *destination, first, last = (column.to_numpy(zero_copy_only=False) for column in runs.columns)
+        keys = np.stack([*destination, first // _PASSAGE_WINDOWS])
+        continues = (keys[:, 1:] == keys[:, :-1]).all(axis=0) & (first[1:] <= last[:-1] + 1)
+        opening = np.flatnonzero(np.append(True, ~continues))
+        return *runs.drop_columns("last").take(opening).columns, np.maximum.reduceat(last, opening)
+
+    ordered = (
+        routed.select("doc_id", "start", "home", "reference", "first", "last")
+        .repartition("doc_id", "start")
+        .sortWithinPartitions("doc_id", "start", "first")
+    )
     return (
-        routed.withColumn("opens", opens)
-        .withColumn("number", F.sum("opens").over(along))
-        .groupBy("doc_id", "start", "number", "home", "reference")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        map_slices(ordered, join, "doc_id long, start int, home int, reference boolean, first int, last int")
         .groupBy("doc_id", "start")
         .agg(F.collect_list(F.struct("first", "last", "home", "reference")).alias("ranges"))
     )
