@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 
@@ -50,6 +52,12 @@ def test_a_deep_index_is_exact_with_ties_twins_and_a_crowded_cell(spark):
     assert len(shortened) == len(found) and (shortened.distance <= 2 * found.distance + 1e-9).all()
 
 
+def test_a_search_shuffles_its_queries_but_not_the_points(spark, capsys):
+    rows, names = feature_frame(spark, *learnable(1000))
+    NeighbourIndex.build(rows, names, 3, CellLimits(points=200)).search(rows).explain()
+    assert len(re.findall(r"Exchange hashpartitioning\(cell", capsys.readouterr().out)) == 1
+
+
 def test_fewer_points_than_neighbours_are_all_returned(spark):
     rows, names = feature_frame(spark, *learnable(3))
     assert NeighbourIndex.build(rows, names, 11).search(rows).count() == 9
