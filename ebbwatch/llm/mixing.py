@@ -17,6 +17,8 @@ from ebbwatch.llm.knapsack import fit_budget
 from ebbwatch.operators.ordering import running_totals, with_rank
 from ebbwatch.sources.scratch import materialize
 
+_DRAW_BYTES = 48
+
 
 @dataclass(frozen=True)
 class Budget:
@@ -47,35 +49,46 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget: Budget = Budget()) ->
     does a document without words. Rows equal in id and text are one document. The choice depends
     only on the seed and the documents, not on their order or partitioning.
     """
-    return _plan(without_repeated_rows(docs), weights, budget).drop("identity")
+    plan = _plan(without_repeated_rows(docs), weights, budget)
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return plan.select("doc_id", "source", "size", "source_size", "target", "copies", taken)
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, budget: Budget = Budget()) -> DataFrame:
-    """The rows that `plan_mix` takes, once per copy, numbered from 1 in `copy` (which is replaced)."""
+    """The rows that `plan_mix` takes, once per copy, numbered from 1 in `copy` (which is replaced).
+
+    Among the documents of one source and length, those with the lowest draws are taken once more. So
+    the texts need only the last such draw, from a table that is no larger than the histograms.
+    """
     docs = without_repeated_rows(docs).drop("copy")
-    plan = _plan(docs, weights, budget).where("copies > 0")
-    taken = sized_for_join(plan.select("identity", "copies"), 24)
-    return docs.join(taken, row_identity() == taken["identity"]).select(
-        docs["*"], F.explode(F.sequence(F.lit(1), taken["copies"])).alias("copy")
-    )
+    last_draw = F.max(F.when(F.col("copies") > F.col("passes"), F.col("draw"))).alias("last_draw")
+    cutoffs = _plan(docs, weights, budget).where("copies > 0").groupBy("key", "size", "passes").agg(last_draw)
+    cutoffs = sized_for_join(cutoffs, F.octet_length("key") + _DRAW_BYTES)
+
+    once_more = F.when(_draw(budget) <= cutoffs["last_draw"], 1).otherwise(0)
+    numbers = F.slice(F.sequence(F.lit(1), cutoffs["passes"] + 1), 1, cutoffs["passes"] + once_more)
+    same_class = (_source_key() == cutoffs["key"]) & (_size() == cutoffs["size"])
+    return docs.join(cutoffs, same_class).select(docs["*"], F.explode(numbers).alias("copy"))
 
 
 def _plan(docs: DataFrame, weights: DataFrame, budget: Budget) -> DataFrame:
-    size = F.size(split_words(text_or_empty())).cast("long")
-    sized = materialize(
-        docs.select("doc_id", row_identity().alias("identity"), "source", _source_key(), size.alias("size"))
-    )
+    sized = materialize(docs.select("doc_id", "source", _source_key(), _size(), _draw(budget)))
     histogram = materialize(sized.groupBy("key", "size").count())
     quotas = _quotas(histogram.join(_targets(histogram, weights, budget), "key"), budget)
 
-    drawn = sized.withColumn("draw", F.xxhash64(F.lit(budget.seed), "identity"))
-    ranked = with_rank(drawn, "rank", ["draw", "identity"], by=["key", "size"])
+    ranked = with_rank(sized, "rank", ["draw"], by=["key", "size"])
     copies = F.col("passes") + (F.col("rank") <= F.col("quota")).cast("int")
-    return (
-        ranked.join(sized_for_join(quotas, F.octet_length("key")), ["key", "size"])
-        .select("identity", "doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
-        .withColumn("taken", F.col("copies") * F.col("size"))
-    )
+    return ranked.join(sized_for_join(quotas, F.octet_length("key")), ["key", "size"]).withColumn("copies", copies)
+
+
+def _size() -> Column:
+    return F.size(split_words(text_or_empty())).cast("long").alias("size")
+
+
+def _draw(budget: Budget) -> Column:
+    """A seeded random order of the documents, without ties."""
+    number = F.xxhash64(F.lit(budget.seed), row_identity())
+    return F.struct(number.alias("number"), row_identity().alias("identity")).alias("draw")
 
 
 def _source_key() -> Column:

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from itertools import product
 
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 
 from ebbwatch.llm.knapsack import fit_budget, nearest_subset
 from ebbwatch.llm.mixing import Budget, cycling_weights, mix_sources, plan_mix
+from ebbwatch.sources.scratch import materialize
 from ebbwatch.sources.tables import small_table
 from tests.llm.corpora import ODD_TEXTS, documents, words_of
 
@@ -67,6 +69,17 @@ def test_the_mix_repeats_rows_and_leaves_out_unweighted_sources(spark, no_broadc
     assert sorted((row.text, row.copy) for row in mixed.collect()) == [("a b", 1), ("a b", 2), ("c", 1), ("c", 2)]
 
 
+@pytest.mark.parametrize("share", [0.3, 1.0])
+def test_the_mix_takes_what_the_plan_says_without_shuffling_texts(spark, many_partitions, capsys, share):
+    docs = documents(spark, [*uneven_rows(), (None, "w " * 7, "big")], SOURCED)
+    docs, weights, budget = materialize(docs), cycling_weights(docs), Budget(share)
+    mixed = mix_sources(docs, weights, budget)
+    planned = {row.doc_id: row.copies for row in plan_mix(docs, weights, budget).where("copies > 0").collect()}
+    assert Counter(row.doc_id for row in mixed.collect()) == planned
+    mixed.explain()
+    assert not re.search(r"\bExchange", capsys.readouterr().out)
+
+
 def test_an_empty_table_mixes_to_nothing(spark):
     docs = documents(spark, [], SOURCED)
     assert mix_sources(docs, cycling_weights(docs)).collect() == []
