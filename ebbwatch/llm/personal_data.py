@@ -73,7 +73,8 @@ class PersonalDataDetector:
             stepSize=settings.rate,
             seed=settings.seed,
         )
-        judged = proposals.where(calibrates).selectExpr("candidate.kind", "label", f"{score_sql} as score")
+        # Scored inside an array, as in `detect`: inlined, the trees outgrow the JVM's limit for one method.
+        judged = proposals.where(calibrates).select("label", F.inline_outer(scored("array(candidate)", score_sql)))
         return cls(score_sql, _calibrated_thresholds(judged, settings.min_precision))
 
     def detect(self, docs: DataFrame) -> DataFrame:
