@@ -5,12 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbwatch.models.binning import PARTITION_ROWS_SETTING, BinnedRows
-from ebbwatch.models.blocks import FAN_IN
+from ebbwatch.models.blocks import BLOCK_ROWS, FAN_IN
 from ebbwatch.models.boosting import BoostSettings, boost, fit_boosted
 from ebbwatch.models.ensemble import LEAF
 from ebbwatch.models.passes import ClusterRows
 from ebbwatch.plans.final_model import FINAL_SETTINGS
-from ebbwatch.schema import KEY
+from ebbwatch.schema import KEY, LABEL
 from tests.brute_force import all_splits, rows_by_node, sigmoid, tree_scores
 from tests.made_up import feature_frame, learnable
 
@@ -66,6 +66,30 @@ def test_every_split_and_leaf_is_the_best_given_all_earlier_trees(training, sett
                 assert chosen == pytest.approx(best, rel=1e-5)
 
 
+def test_a_long_block_is_summed_as_exactly_as_short_ones(spark, configure):
+    keys = spark.range(5 * BLOCK_ROWS).select(F.col("id").alias(KEY))
+    columns = {f"x{n}": F.nullif(F.pmod(F.hash(KEY, F.lit(n)), n), F.lit(0)) for n in (1, 3, 5, 60, 256)}
+    rows = keys.withColumns(columns).withColumn(LABEL, F.expr("if(x3 * x60 + x256 > 60 * x5, 1, 0)"))
+    settings = replace(FINAL_SETTINGS, rounds=2, feature_share=1.0)
+    with BinnedRows.of(rows, list(columns)) as binned:
+        assert binned.blocks.count() == 1
+        (whole,) = boost(binned, [settings])[0]
+    values = rows.select(*columns).toPandas().to_numpy(float)
+    for tree in whole.trees:
+        assert all(tree["cover"][at] == mask.sum() for at, mask in rows_by_node(tree, values).items())
+    configure(PARTITION_ROWS_SETTING, str(BLOCK_ROWS // 10))
+    assert as_bytes(fit_boosted(rows, list(columns), [settings])[0]) == as_bytes(whole)
+
+
+def test_a_tree_of_more_nodes_than_a_byte_can_number_counts_its_rows(spark):
+    values, labels = learnable(4000, null_share=0.1)
+    deep = BoostSettings(rounds=2, max_depth=12, max_leaves=400, min_leaf_rows=1, feature_share=1.0, l2=0.0)
+    (model,) = fit_boosted(*feature_frame(spark, values, labels), [deep])
+    for tree in model.trees:
+        assert len(tree) > 256
+        assert all(tree["cover"][at] == mask.sum() for at, mask in rows_by_node(tree, values).items())
+
+
 def test_the_limits_on_a_tree_hold(training):
     limited = replace(SETTINGS, rounds=12, max_depth=9, max_leaves=7, feature_share=0.5)
     (model,) = fit_boosted(*training, [limited])
