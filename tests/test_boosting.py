@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ebbwatch.models.binning import PARTITION_ROWS_SETTING, BinnedRows
 from ebbwatch.models.blocks import BLOCK_ROWS, FAN_IN
 from ebbwatch.models.boosting import BoostSettings, boost, fit_boosted
+from ebbwatch.models.cross_validation import Folds
 from ebbwatch.models.ensemble import LEAF
 from ebbwatch.models.passes import ClusterRows
 from ebbwatch.plans.final_model import FINAL_SETTINGS
@@ -114,6 +115,16 @@ def test_partitions_grow_with_the_rows_without_a_ceiling(training, configure):
     assert n_partitions == sorted(set(n_partitions)) and n_partitions[0] == 2 and n_partitions[-1] > FAN_IN
 
 
+def test_folds_fill_their_partitions_before_they_get_more(customers, configure):
+    folds, n_partitions, fitted = Folds.of(customers), [], []
+    for partition_rows in ("200", "40"):
+        configure(PARTITION_ROWS_SETTING, partition_rows)
+        with folds.binned() as binned:
+            n_partitions.append(binned.blocks.getNumPartitions())
+            fitted.append([as_bytes(model) for (model,) in boost(binned, [replace(SETTINGS, rounds=2)]).values()])
+    assert n_partitions == [5, 15] and fitted[0] == fitted[1]
+
+
 def test_models_trained_together_equal_those_trained_alone(training, configure):
     rows, names = training
     models = [replace(SETTINGS, rounds=25), replace(SETTINGS, rounds=4, leaver_weight=None)]
