@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ebbwatch.models import boosting
 from ebbwatch.models.binning import PARTITION_ROWS_SETTING, BinnedRows
 from ebbwatch.models.blocks import BLOCK_ROWS, FAN_IN
 from ebbwatch.models.boosting import BoostSettings, boost, fit_boosted
@@ -26,6 +27,20 @@ def training(spark):
     return feature_frame(spark, VALUES, LABELS)
 
 
+@pytest.fixture
+def rounds_grown(monkeypatch):
+    """The length of each fit that is handed to the cluster, in order."""
+    train_all, lengths = boosting.train_all, []
+
+    def recording(binned, train, *sizes):
+        trees = train_all(binned, train, *sizes)
+        lengths.extend(len(trees[key]) for key in sorted(trees))
+        return trees
+
+    monkeypatch.setattr(boosting, "train_all", recording)
+    return lengths
+
+
 def newton(settings, rows, log_odds):
     """The penalised step for some rows, and twice the loss it saves."""
     chance = sigmoid(log_odds[rows])
@@ -136,6 +151,11 @@ def test_models_trained_together_equal_those_trained_alone(training, configure):
     assert as_bytes(together[1][1]) == as_bytes(alone[1]) != as_bytes(together[0][1])
 
 
+def test_long_fits_start_first_and_come_back_in_the_given_order(training, rounds_grown):
+    fitted = fit_boosted(*training, [replace(SETTINGS, rounds=n, seed=n) for n in (2, 9, 5)])
+    assert rounds_grown == [9, 5, 2] and [len(model.trees) for model in fitted] == [2, 9, 5]
+
+
 def test_losing_every_cached_block_changes_nothing(spark, training, configure, monkeypatch):
     settings = replace(SETTINGS, rounds=40, max_depth=2)
     (undisturbed,) = fit_boosted(*training, [settings])
