@@ -1,3 +1,4 @@
+import math
 from dataclasses import replace
 
 import numpy as np
@@ -123,6 +124,15 @@ def test_bootstrap_draws_are_poisson_and_differ_between_trees():
     assert abs(np.corrcoef(first, second)[0, 1]) < 0.02
 
 
+def test_bootstrap_draws_take_a_byte_each_and_keep_the_rare_high_counts():
+    hashes = np.random.default_rng(0).integers(2**53, size=500_000, dtype=np.uint64)
+    salt, multiplier = np.random.default_rng([42, 3]).integers(2**64, size=2, dtype=np.uint64)
+    chances = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(16)])
+    expected = np.searchsorted(chances, (hashes ^ salt) * (multiplier | np.uint64(1)) / 2.0**64)
+    draws = bootstrap_draws(hashes, 42, 3)
+    assert draws.itemsize == 1 and draws.max() > 6 and draws.tolist() == expected.tolist()
+
+
 def test_elimination_ranks_by_order_of_dropping():
     strengths = {"a": 3.0, "c": 1.0, "b": 1.0, "d": 2.0}
     selection = eliminate(list(strengths), lambda remaining: strengths, n_kept=2)
