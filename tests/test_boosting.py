@@ -156,6 +156,13 @@ def test_long_fits_start_first_and_come_back_in_the_given_order(training, rounds
     assert rounds_grown == [9, 5, 2] and [len(model.trees) for model in fitted] == [2, 9, 5]
 
 
+def test_models_that_differ_only_in_length_share_their_trees(training, rounds_grown):
+    models = [replace(SETTINGS, rounds=3), replace(SETTINGS, rounds=8), replace(SETTINGS, rounds=3, l2=9.0)]
+    together = fit_boosted(*training, models)
+    assert rounds_grown == [8, 3]
+    assert list(map(as_bytes, together)) == [as_bytes(fit_boosted(*training, [own])[0]) for own in models]
+
+
 def test_losing_every_cached_block_changes_nothing(spark, training, configure, monkeypatch):
     settings = replace(SETTINGS, rounds=40, max_depth=2)
     (undisturbed,) = fit_boosted(*training, [settings])
