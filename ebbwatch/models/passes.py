@@ -8,6 +8,7 @@ identical either way.
 """
 
 import math
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
 from functools import partial, reduce
@@ -17,7 +18,7 @@ import numpy as np
 from pyspark import RDD, StorageLevel
 
 from ebbwatch.models.binning import BinnedRows
-from ebbwatch.models.blocks import aggregation_depth, picked, row_slices
+from ebbwatch.models.blocks import FAN_IN, picked, row_slices
 from ebbwatch.sources.scratch import shared_folder
 
 # A training set's number, and that of a model or tree.
@@ -30,6 +31,10 @@ Amounts = Callable[[Key, tuple, np.ndarray | slice], np.ndarray]
 # Models share an aggregation while their histograms have at most this many cells, some 12 MB.
 _CELLS_PER_PASS = 2**19
 
+# A pass brings at most this many partial sums to the application, however many partitions there are.
+# More are first added up on the executors, which takes a shuffle.
+_MAX_COLLECTED = 4
+
 # A lost executor costs the replay of at most this many updates.
 _UPDATES_PER_CHECKPOINT = 25
 
@@ -82,7 +87,12 @@ class ClusterRows:
         self._n_updates = 0
 
     def total(self, measure: Callable[[tuple], Sums]) -> Sums:
-        sums = self.blocks.map(measure).treeReduce(_added, aggregation_depth(self.blocks))
+        partials = self.blocks.map(measure).mapPartitions(_added_up)
+        while partials.getNumPartitions() > _MAX_COLLECTED:
+            numbered = partials.mapPartitionsWithIndex(lambda number, own: ((number, sums) for sums in own))
+            gathered = numbered.partitionBy(math.ceil(partials.getNumPartitions() / FAN_IN))
+            partials = gathered.values().mapPartitions(_added_up)
+        (sums,) = _added_up(map(_expanded, partials.map(_compressed).collect()))
         while len(self._cached) > 1:
             self._cached.pop(0).unpersist()
         return sums
@@ -134,3 +144,27 @@ def _train_side_by_side(binned: BinnedRows, train: Callable[[Rows, list[Key]], d
 
 def _added(first: Sums, second: Sums) -> Sums:
     return first | {key: first[key] + sums if key in first else sums for key, sums in second.items()}
+
+
+def _added_up(partials: Iterable[Sums]) -> list[Sums]:
+    return [reduce(_added, partials, {})]
+
+
+def _compressed(sums: Sums) -> dict[Key, tuple]:
+    """Most sums are small, so with the sign in the lowest bit, their high bytes form long runs of zeros."""
+    compressed = {}
+    for key, own in sums.items():
+        folded = ((own << 1) ^ (own >> 63)).ravel()
+        deflater = zlib.compressobj(1, strategy=zlib.Z_RLE)
+        planes = folded.view(np.uint8).reshape(-1, folded.itemsize).T.tobytes()
+        compressed[key] = own.shape, deflater.compress(planes) + deflater.flush()
+    return compressed
+
+
+def _expanded(compressed: dict[Key, tuple]) -> Sums:
+    sums = {}
+    for key, (shape, deflated) in compressed.items():
+        planes = np.frombuffer(zlib.decompress(deflated), np.uint8).reshape(-1, math.prod(shape))
+        folded = np.stack(planes, axis=1).view(np.int64).reshape(shape)
+        sums[key] = (folded >> 1) ^ -(folded & 1)
+    return sums

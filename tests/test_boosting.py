@@ -1,7 +1,9 @@
+import pickle
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from ebbwatch.models import boosting
@@ -163,6 +165,24 @@ def test_models_that_differ_only_in_length_share_their_trees(training, rounds_gr
     assert list(map(as_bytes, together)) == [as_bytes(fit_boosted(*training, [own])[0]) for own in models]
 
 
+@pytest.mark.parametrize("n_partitions", [3, 12, FAN_IN + 8])
+def test_a_pass_collects_less_than_two_histograms_from_any_number_of_partitions(spark, monkeypatch, n_partitions):
+    histogram = np.random.default_rng(0).integers(-(2**20), 2**20, (3, 4, 500))
+    histogram[0, 0, :2] = 2**55, -(2**55)
+    collect, sizes = RDD.collect, []
+
+    def measuring(rdd):
+        collected = collect(rdd)
+        sizes.append(len(pickle.dumps(collected)))
+        return collected
+
+    monkeypatch.setattr(RDD, "collect", measuring)
+    rows = ClusterRows(spark.sparkContext.parallelize(range(n_partitions - 1), n_partitions))
+    sums = rows.total(lambda block: {(0, 0): histogram})
+    assert sums[0, 0].tolist() == ((n_partitions - 1) * histogram).tolist()
+    assert 0 < sum(sizes) < 2 * histogram.nbytes
+
+
 def test_losing_every_cached_block_changes_nothing(spark, training, configure, monkeypatch):
     settings = replace(SETTINGS, rounds=40, max_depth=2)
     (undisturbed,) = fit_boosted(*training, [settings])
