@@ -58,6 +58,14 @@ def test_a_search_shuffles_its_queries_but_not_the_points(spark, capsys):
     assert len(re.findall(r"Exchange hashpartitioning\(cell", capsys.readouterr().out)) == 1
 
 
+def test_a_query_is_shuffled_once_for_all_the_sibling_cells_it_visits(spark, capsys):
+    rows, names = feature_frame(spark, np.random.default_rng(0).random((3000, 4)), np.zeros(3000))
+    index = NeighbourIndex.build(rows, names, 3, CellLimits(points=100, children=8))
+    assert len(index.levels) == 2
+    index.search(rows).explain()
+    assert capsys.readouterr().out.count("FlatMapCoGroupsInArrow") == 1
+
+
 def test_fewer_points_than_neighbours_are_all_returned(spark):
     rows, names = feature_frame(spark, *learnable(3))
     assert NeighbourIndex.build(rows, names, 11).search(rows).count() == 9
