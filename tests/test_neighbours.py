@@ -1,9 +1,11 @@
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ebbwatch.models.neighbours import CellLimits, NeighbourIndex
+from ebbwatch.models.neighbours import CellLimits, NeighbourIndex, _closest_child, _visits
 from ebbwatch.queries import modelling
 from ebbwatch.schema import DISTANCE_SCALED_FEATURES, KEY
 from tests.brute_force import features_by_sql, split_label
@@ -66,6 +68,17 @@ def test_a_query_is_shuffled_once_for_all_the_sibling_cells_it_visits(spark, cap
     assert capsys.readouterr().out.count("FlatMapCoGroupsInArrow") == 1
 
 
+def test_many_queries_find_their_boxes_in_little_memory():
+    corners = np.random.default_rng(0).random((300, 17))
+    homes = np.arange(10_000) % len(corners)
+    probes = pa.table({"vector": list(corners[homes] + 0.01), "radius": np.ones(len(homes))})
+    tracemalloc.start()
+    _, boxes = _visits(probes, corners, corners + 0.02, _closest_child)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert boxes.tolist() == homes.tolist() and peak < 2**21
+
+
 def test_fewer_points_than_neighbours_are_all_returned(spark):
     rows, names = feature_frame(spark, *learnable(3))
     assert NeighbourIndex.build(rows, names, 11).search(rows).count() == 9
