@@ -1,5 +1,8 @@
 """Training rows for tree models, with each feature reduced to the number of its bin."""
 
+# Annotations travel with the tasks. Evaluated, they would make every Python worker load pandas.
+from __future__ import annotations
+
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass

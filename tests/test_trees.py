@@ -3,6 +3,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from ebbwatch.models.binning import MAX_BINS_SETTING, PARTITION_ROWS_SETTING, BinnedRows
@@ -78,6 +79,11 @@ def test_values_get_their_own_bins_where_they_fit_and_outliers_always(spark, con
         assert binned.bins[0].widths.tolist() == [256, 602, 1]
 
 
+def test_bins_travel_to_the_tasks_without_pandas(spark):
+    with BinnedRows.of(*feature_frame(spark, *learnable(100))) as binned:
+        assert b"pandas" not in cloudpickle.dumps(binned.bins)
+
+
 def test_random_thresholds_are_even_over_the_range_of_values(spark):
     values = np.repeat([0.0, 1, 2, 3, 12], 40)
     settings = replace(EXTRA_TREES, n_trees=400, max_depth=1)
